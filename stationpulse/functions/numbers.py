@@ -13,12 +13,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Optional sign, digits, optional fraction; white space around is allowed.
-DECIMAL_TEXT = r"^\s*([+-]?[0-9]+(\.[0-9]+)?)\s*$"
+# At most 300 integer digits, so every match is a finite double.
+DECIMAL_TEXT = r"^\s*([+-]?[0-9]{1,300}(\.[0-9]+)?)\s*$"
 # Optional sign and digits only: an integer numeral.
 INTEGER_TEXT = r"^\s*([+-]?[0-9]+)\s*$"
 
-_INF = float("inf")
-
 
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -26,15 +25,14 @@ def _col(c: Column | str) -> Column:
 
 def is_decimal_text(c: Column | str) -> Column:
     """True when the text is a usable finite decimal number (null stays null)."""
-    value = F.regexp_extract(_col(c), DECIMAL_TEXT, 1).try_cast("double")
-    return _col(c).rlike(DECIMAL_TEXT) & (F.abs(value) < F.lit(_INF))
+    return _col(c).rlike(DECIMAL_TEXT)
 
 
 def decimal_value(c: Column | str) -> Column:
     """The double value of decimal text, or null when the text is unusable."""
     text = _col(c)
-    value = F.regexp_extract(text, DECIMAL_TEXT, 1).try_cast("double")
-    return F.when(text.rlike(DECIMAL_TEXT) & (F.abs(value) < F.lit(_INF)), value)
+    return F.when(text.rlike(DECIMAL_TEXT),
+                  F.regexp_extract(text, DECIMAL_TEXT, 1).try_cast("double"))
 
 
 def integer_value(c: Column | str) -> Column:

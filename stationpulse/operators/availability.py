@@ -35,11 +35,13 @@ def scored_readings(readings: DataFrame, rule: str = "open_only",
     """One row per distinct reading with ``town`` and ``ratio`` (plus extra
     columns). The ratio is computed before the dedup so only
     ``(reading_id, town, ratio, extra)`` is shuffled."""
-    scored = readings.select(
-        "reading_id",
-        F.col("commune").alias("town"),
-        ratio_rule(rule, F.col("status"), decimal_value("available_bikes"),
-                   decimal_value("available_bike_stands")).alias("ratio"),
+    parsed = readings.select(
+        "reading_id", F.col("commune").alias("town"), "status",
+        decimal_value("available_bikes").alias("_bikes"),
+        decimal_value("available_bike_stands").alias("_free"), *extra)
+    scored = parsed.select(
+        "reading_id", "town",
+        ratio_rule(rule, F.col("status"), F.col("_bikes"), F.col("_free")).alias("ratio"),
         *extra)
     return scored.dropDuplicates(["reading_id"])
 
