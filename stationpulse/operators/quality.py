@@ -23,17 +23,18 @@ QUARANTINE_REASONS = ["missing_commune", "bad_status", "bad_bikes", "bad_stands"
 
 
 def reading_quality_report(readings: DataFrame) -> DataFrame:
-    """Per raw text column: rows, nulls, 'None', empty text, values padded
+    """Per raw text column other than the station code: rows, nulls, 'None', empty text, values padded
     with white space and distinct non-null values.
 
     Distinct readings are unpivoted to ``(column, value)`` and counted per
     value first (map-side combined), so even a value held by a third of all
     rows is one partial count per task; the per-column profile is then an
     aggregate over the distinct values."""
-    rows = distinct_readings(readings, *STATION_FIELDS)
+    profiled = [c for c in STATION_FIELDS if c != "number"]
+    rows = distinct_readings(readings, *profiled)
     stacked = rows.select(F.explode(F.array(*[
         F.struct(F.lit(c).alias("column_name"), F.col(c).alias("value"))
-        for c in STATION_FIELDS])).alias("kv")).select("kv.*")
+        for c in profiled])).alias("kv")).select("kv.*")
     per_value = stacked.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n"))
     v = F.col("value")
     return per_value.groupBy("column_name").agg(
