@@ -29,15 +29,15 @@ def is_decimal_text(c: Column | str) -> Column:
 
 
 def decimal_value(c: Column | str) -> Column:
-    """The double value of decimal text, or null when the text is unusable."""
-    text = _col(c)
-    return F.when(text.rlike(DECIMAL_TEXT),
-                  F.regexp_extract(text, DECIMAL_TEXT, 1).try_cast("double"))
+    """The double value of decimal text, or null when the text is unusable.
+    One regex evaluation: the extract is '' exactly when the text does not
+    match, since a match always holds a digit."""
+    found = F.regexp_extract(_col(c), DECIMAL_TEXT, 1)
+    return F.when(found != F.lit(""), found.try_cast("double"))
 
 
 def integer_value(c: Column | str) -> Column:
     """The bigint value of an integer numeral (``'12'``, ``' 7'``, ``'-1'``);
     null for fractions such as ``'3.0'``, for ``'None'``, ``''`` and null."""
-    text = _col(c)
-    return F.when(text.rlike(INTEGER_TEXT),
-                  F.regexp_extract(text, INTEGER_TEXT, 1).try_cast("bigint"))
+    found = F.regexp_extract(_col(c), INTEGER_TEXT, 1)
+    return F.when(found != F.lit(""), found.try_cast("bigint"))

@@ -33,17 +33,19 @@ def with_counts(df: DataFrame) -> DataFrame:
 def scored_readings(readings: DataFrame, rule: str = "open_only",
                     extra: Sequence[str] = ()) -> DataFrame:
     """One row per distinct reading with ``town`` and ``ratio`` (plus extra
-    columns). The ratio is computed before the dedup so only
-    ``(reading_id, town, ratio, extra)`` is shuffled."""
-    parsed = readings.select(
-        "reading_id", F.col("commune").alias("town"), "status",
+    columns). The raw texts are deduplicated first and parsed after the
+    shuffle, so copies are never parsed and the parsing runs spread over the
+    post-shuffle tasks."""
+    raw = distinct_readings(readings, F.col("commune").alias("town"), "status",
+                            "available_bikes", "available_bike_stands", *extra)
+    parsed = raw.select(
+        "reading_id", "town", "status",
         decimal_value("available_bikes").alias("_bikes"),
         decimal_value("available_bike_stands").alias("_free"), *extra)
-    scored = parsed.select(
+    return parsed.select(
         "reading_id", "town",
         ratio_rule(rule, F.col("status"), F.col("_bikes"), F.col("_free")).alias("ratio"),
         *extra)
-    return scored.dropDuplicates(["reading_id"])
 
 
 def operating_stands(readings: DataFrame) -> DataFrame:

@@ -52,13 +52,14 @@ def read_readings(spark: SparkSession, path: str) -> DataFrame:
 def distinct_readings(readings: DataFrame, *columns: str | Column) -> DataFrame:
     """One row per ``reading_id``, keeping only the listed columns.
 
-    Copies of one delivery are identical rows, so any copy may stand for the
-    reading. Projecting first keeps the dedup shuffle narrow: only the columns
-    a job needs cross the network, and the partial aggregate drops copies
-    that meet on the map side before the shuffle.
+    Copies of one delivery are identical rows (the store promises that rows
+    sharing ``reading_id`` are copies), so a ``distinct`` over the projected
+    columns leaves exactly one row per reading. It runs as a hash aggregate
+    with the keys only, combined on the map side, and projecting first keeps
+    the shuffle narrow: only the columns a job needs cross the network.
     """
     cols = [c for c in columns if not (isinstance(c, str) and c == "reading_id")]
-    return readings.select("reading_id", *cols).dropDuplicates(["reading_id"])
+    return readings.select("reading_id", *cols).distinct()
 
 
 def station_series(readings: DataFrame, *columns: str) -> DataFrame:
