@@ -117,12 +117,16 @@ def _scored_with_day(readings: DataFrame, rule: str) -> DataFrame:
 
 def availability_by_town_daily(readings: DataFrame, rule: str = "open_only") -> DataFrame:
     """Percent availability per UTC day and town, with the readings and
-    distinct snapshots behind it."""
-    scored = _scored_with_day(readings, rule)
-    return (scored.groupBy("day", "town")
-            .agg((F.avg("ratio") * F.lit(100.0)).alias("percent"),
-                 F.count(F.lit(1)).alias("readings"),
-                 F.countDistinct("snapshot_id").alias("snapshots")))
+    distinct snapshots behind it. Two combinable aggregation levels (per
+    snapshot, then per day) count the snapshots without the row expansion
+    of a distinct aggregate."""
+    per_snapshot = (_scored_with_day(readings, rule)
+                    .groupBy("day", "town", "snapshot_id")
+                    .agg(F.sum("ratio").alias("s"), F.count(F.lit(1)).alias("n")))
+    return (per_snapshot.groupBy("day", "town")
+            .agg((F.sum("s") / F.sum("n") * F.lit(100.0)).alias("percent"),
+                 F.sum("n").cast("bigint").alias("readings"),
+                 F.count(F.lit(1)).alias("snapshots")))
 
 
 def availability_by_town_hour_of_day(readings: DataFrame,

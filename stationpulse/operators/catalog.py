@@ -126,9 +126,8 @@ def readings_with_catalog(readings: DataFrame, catalog: DataFrame) -> DataFrame:
     best = F.max(F.when(F.col("version_id").isNotNull(),
                         F.struct("valid_from", "version_id", "catalog_name", "catalog_commune",
                                  "capacity")))
-    return (joined.groupBy("reading_id")
-            .agg(F.first("number").alias("number"), F.first("fetched_at").alias("fetched_at"),
-                 best.alias("b"))
+    return (joined.groupBy("reading_id", "number", "fetched_at")
+            .agg(best.alias("b"))
             .select("reading_id", "number", "fetched_at", F.col("b.version_id").alias("version_id"),
                     F.col("b.catalog_name").alias("catalog_name"),
                     F.col("b.catalog_commune").alias("catalog_commune"),

@@ -152,9 +152,11 @@ def snapshot_completeness(readings: DataFrame) -> DataFrame:
     missed and repeated listings. ``known`` is a scalar subquery."""
     rows = distinct_readings(readings, "snapshot_id", "fetched_at", "number")
     known = readings.select(F.countDistinct("number")).scalar()
-    per = rows.groupBy("snapshot_id").agg(
-        F.max("fetched_at").alias("fetched_at"), F.count(F.lit(1)).alias("readings"),
-        F.countDistinct("number").alias("reported"))
+    per_station = rows.groupBy("snapshot_id", "number").agg(
+        F.max("fetched_at").alias("fetched_at"), F.count(F.lit(1)).alias("n"))
+    per = per_station.groupBy("snapshot_id").agg(
+        F.max("fetched_at").alias("fetched_at"), F.sum("n").cast("bigint").alias("readings"),
+        F.count(F.lit(1)).alias("reported"))
     return per.select("snapshot_id", "fetched_at", "readings", "reported",
                       (known - F.col("reported")).alias("missing"),
                       (F.col("readings") - F.col("reported")).alias("repeated"))

@@ -22,18 +22,32 @@ _LEVELS = 4  # 4 x 16 bits covers any offset below 2^63
 
 
 def nearest_rank_percentiles(df: DataFrame, keys: Sequence[str], value: str,
-                             probs: Sequence[float], names: Sequence[str]) -> DataFrame:
+                             probs: Sequence[float], names: Sequence[str],
+                             checkpoint: bool = True) -> DataFrame:
     """For each group of ``keys``, the smallest ``value`` (a bigint column)
     such that at least ``p`` of the group's values are at most it, for each
     ``p`` in ``probs``; returned as columns ``names``. Null values are
-    ignored."""
+    ignored.
+
+    With ``checkpoint`` (the default) the narrow ``(keys, value)`` table is
+    written once to the checkpoint folder, so the counting passes read it
+    instead of recomputing the input, and only as many 16-bit passes run as
+    the widest group's value range needs."""
     keys = list(keys)
     base = (df.select(*keys, F.col(value).cast("bigint").alias("_v"))
             .where(F.col("_v").isNotNull()))
+    if checkpoint:
+        base = base.checkpoint()
     stats = (base.groupBy(*keys)
              .agg(F.count(F.lit(1)).alias("_n"), F.min("_v").alias("_lo"),
                   F.max("_v").alias("_hi"))
              .withColumn("_bits", F.length(F.bin(F.col("_hi") - F.col("_lo"))).cast("int")))
+    if checkpoint:
+        stats = stats.checkpoint()
+        widest = stats.agg(F.max("_bits")).first()[0] or 1
+        levels = max(1, -(-widest // _DIGIT_BITS))
+    else:
+        levels = _LEVELS
     wanted = F.array(*[F.struct(F.lit(i).alias("_pi"), F.lit(float(p)).alias("_p"))
                        for i, p in enumerate(probs)])
     state = (stats.select(*keys, "_n", "_lo", "_bits", F.inline(wanted))
@@ -41,7 +55,7 @@ def nearest_rank_percentiles(df: DataFrame, keys: Sequence[str], value: str,
                      F.greatest(F.lit(1), F.ceil(F.col("_p") * F.col("_n"))).cast("bigint").alias("_rank"),
                      F.lit(0).cast("bigint").alias("_prefix"),
                      F.lit(63).alias("_prev_shift")))
-    for level in range(_LEVELS):
+    for level in range(levels):
         shift = F.greatest(F.col("_bits") - F.lit(_DIGIT_BITS * (level + 1)), F.lit(0)).cast("int")
         cand = (base.join(state, keys)
                 .withColumn("_u", F.col("_v") - F.col("_lo"))

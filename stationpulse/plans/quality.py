@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from stationpulse.functions.times import utc_date
 from stationpulse.operators import quality as q
 from stationpulse.plans.common import readings
-from stationpulse.session import job_dir
+from stationpulse.session import job_dir, shared_dir
 
 
 def reading_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -56,6 +56,7 @@ def late_readings(spark: SparkSession, tables_dir: str, threshold: float = 3600.
 
 
 def delivery_latency_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    shared_dir(spark)
     return q.delivery_latency_stats(readings(spark, tables_dir))
 
 
