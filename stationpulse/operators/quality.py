@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from stationpulse.functions.numbers import DECIMAL_TEXT, decimal_value
 from stationpulse.functions.times import parse_feed_time, seconds_between, utc_date
 from stationpulse.operators.quantiles import nearest_rank_percentiles
-from stationpulse.sources.readings import STATION_FIELDS, distinct_readings
+from stationpulse.sources.readings import STATION_FIELDS, distinct_readings, is_unique
 
 # Digits only, white space around allowed: a whole, non-negative count.
 COUNT_TEXT = r"^\s*[0-9]+\s*$"
@@ -64,7 +64,7 @@ def quarantine_reason(df: DataFrame) -> DataFrame:
 
 def validated_readings(readings: DataFrame) -> DataFrame:
     """Distinct readings, all columns, with their quarantine reason."""
-    return quarantine_reason(readings.dropDuplicates(["reading_id"]))
+    return quarantine_reason(readings if is_unique(readings) else readings.distinct())
 
 
 def capacity_mismatch(readings: DataFrame) -> DataFrame:

@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 from stationpulse.sources.readings import read_readings, table_path
 
 
-def readings(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_readings(spark, table_path(tables_dir, "station_readings"))
+def readings(spark: SparkSession, tables_dir: str, deduplicated: bool = False) -> DataFrame:
+    """The readings table of ``tables_dir``; ``deduplicated`` declares that it
+    holds each reading once (see :func:`read_readings`)."""
+    return read_readings(spark, table_path(tables_dir, "station_readings"), deduplicated)
 
 
 def busiest_town(readings_df: DataFrame) -> str | None:

@@ -39,6 +39,13 @@ def quarantine_counts(quarantined: DataFrame) -> DataFrame:
     return quarantined.groupBy("reason").agg(F.count(F.lit(1)).alias("readings"))
 
 
+def reading_quarantine_counts(spark: SparkSession, tables_dir: str,
+                              output_dir: str | None = None) -> DataFrame:
+    """Runs the validation and reports the quarantined readings per reason,
+    from the stored quarantine partition."""
+    return quarantine_counts(reading_quarantine(spark, tables_dir, output_dir))
+
+
 def capacity_mismatch(spark: SparkSession, tables_dir: str) -> DataFrame:
     return q.capacity_mismatch(readings(spark, tables_dir))
 

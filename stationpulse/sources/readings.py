@@ -44,9 +44,28 @@ def table_path(tables_dir: str, name: str) -> str:
     return os.path.join(tables_dir, f"{name}.parquet")
 
 
-def read_readings(spark: SparkSession, path: str) -> DataFrame:
-    """Scan stored readings with the explicit schema (no inference)."""
-    return spark.read.schema(READINGS_SCHEMA).parquet(path)
+# Column metadata marking ``reading_id`` as already unique in a DataFrame.
+UNIQUE_KEY = "stationpulse.unique"
+
+
+def read_readings(spark: SparkSession, path: str, deduplicated: bool = False) -> DataFrame:
+    """Scan stored readings with the explicit schema (no inference).
+
+    ``deduplicated=True`` declares that the store holds each reading once,
+    as the table written by the streaming ingest does; jobs then skip the
+    dedup shuffle. The declaration travels as metadata on ``reading_id``."""
+    df = spark.read.schema(READINGS_SCHEMA).parquet(path)
+    return mark_unique(df) if deduplicated else df
+
+
+def mark_unique(df: DataFrame) -> DataFrame:
+    """Declares ``reading_id`` unique in ``df`` (each reading appears once)."""
+    return df.withColumn("reading_id", F.col("reading_id").alias("reading_id",
+                                                                 metadata={UNIQUE_KEY: True}))
+
+
+def is_unique(df: DataFrame) -> bool:
+    return bool(df.schema["reading_id"].metadata.get(UNIQUE_KEY, False))
 
 
 def distinct_readings(readings: DataFrame, *columns: str | Column) -> DataFrame:
@@ -59,7 +78,8 @@ def distinct_readings(readings: DataFrame, *columns: str | Column) -> DataFrame:
     the shuffle narrow: only the columns a job needs cross the network.
     """
     cols = [c for c in columns if not (isinstance(c, str) and c == "reading_id")]
-    return readings.select("reading_id", *cols).distinct()
+    projected = readings.select("reading_id", *cols)
+    return projected if is_unique(readings) else projected.distinct()
 
 
 def station_series(readings: DataFrame, *columns: str) -> DataFrame:
