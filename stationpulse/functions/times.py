@@ -48,8 +48,16 @@ def seconds_between(later: Column | str, earlier: Column | str) -> Column:
     return (F.unix_micros(_col(later)) - F.unix_micros(_col(earlier))) / F.lit(1e6)
 
 
+# (start, length) of year, month, day, hour, minute and second in the
+# fixed-width text 'YYYY-MM-DD HH:MM:SS'.
+_FEED_TIME_FIELDS = [(1, 4), (6, 2), (9, 2), (12, 2), (15, 2), (18, 2)]
+
+
 def _feed_part(text: Column, i: int) -> Column:
-    return F.regexp_extract(text, FEED_TIME_TEXT, i).cast("int")
+    """Field ``i`` (1 = year ... 6 = second) of a text already known to match
+    the fixed-width feed time, cut by position rather than by regex."""
+    start, length = _FEED_TIME_FIELDS[i - 1]
+    return F.substring(text, start, length).cast("int")
 
 
 def parse_feed_time(c: Column | str) -> Column:
