@@ -27,6 +27,16 @@ def station_count(readings: DataFrame) -> DataFrame:
             .select("snapshot_id", "fetched_at", "stations"))
 
 
+def stations_repartition(readings: DataFrame, partitions: int = 2) -> DataFrame:
+    """Spreads the distinct readings over ``partitions`` partitions by a hash
+    of ``reading_id`` and reports the rows of every non-empty partition.
+    Results of the other jobs do not depend on this layout; it exists to
+    size and inspect the spread before an expensive job."""
+    spread = distinct_readings(readings).repartition(partitions, "reading_id")
+    return (spread.groupBy(F.spark_partition_id().alias("partition"))
+            .agg(F.count(F.lit(1)).alias("readings")))
+
+
 def field_factors(readings: DataFrame, field: str) -> DataFrame:
     """Distinct values of one declared feed field, null included. An
     undeclared name gives an empty result rather than an error, and stays

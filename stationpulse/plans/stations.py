@@ -12,6 +12,10 @@ def station_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     return st.station_count(readings(spark, tables_dir))
 
 
+def stations_repartition(spark: SparkSession, tables_dir: str, partitions: int = 2) -> DataFrame:
+    return st.stations_repartition(readings(spark, tables_dir), partitions)
+
+
 def field_factors(spark: SparkSession, tables_dir: str, field: str = "commune") -> DataFrame:
     return st.field_factors(readings(spark, tables_dir), field)
 
