@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import os
-import time
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,6 +10,7 @@ from pyspark.sql import functions as F
 from stationpulse.operators import catalog as ca
 from stationpulse.plans.common import readings
 from stationpulse.session import job_dir
+from stationpulse.versions import latest_version_dir, new_version_dir
 from stationpulse.sources.catalog import read_catalog
 from stationpulse.sources.readings import table_path
 
@@ -54,26 +54,16 @@ def town_capacity_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def publish_register(register: DataFrame, root: str) -> str:
     """Writes a complete register as a new version folder below ``root``.
-    Readers take the newest folder whose write committed (``_SUCCESS``), so
-    they see the old register or the new one, never a half-written one."""
-    path = os.path.join(root, f"v={int(time.time() * 1000):013d}")
+    Readers take the newest committed version, so they see the old register
+    or the new one, never a half-written one."""
+    path = new_version_dir(root)
     register.write.mode("errorifexists").parquet(path)
     return path
 
 
 def latest_register_path(spark: SparkSession, root: str) -> str | None:
     """The newest committed register version below ``root``, if any."""
-    jvm = spark.sparkContext._jvm
-    base = jvm.org.apache.hadoop.fs.Path(root)
-    fs = base.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(base):
-        return None
-    versions = sorted(str(s.getPath().getName()) for s in fs.listStatus(base)
-                      if s.isDirectory() and str(s.getPath().getName()).startswith("v="))
-    for name in reversed(versions):
-        if fs.exists(jvm.org.apache.hadoop.fs.Path(os.path.join(root, name, "_SUCCESS"))):
-            return os.path.join(root, name)
-    return None
+    return latest_version_dir(spark, root)
 
 
 def merge_into_register(spark: SparkSession, readings_df: DataFrame, root: str,

@@ -11,6 +11,7 @@ from stationpulse.functions.times import utc_date
 from stationpulse.operators import quality as q
 from stationpulse.plans.common import readings
 from stationpulse.session import job_dir, shared_dir
+from stationpulse.versions import new_version_dir
 
 
 def reading_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -19,16 +20,17 @@ def reading_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def reading_quarantine(spark: SparkSession, tables_dir: str,
                        output_dir: str | None = None) -> DataFrame:
-    """Validates every distinct reading and writes them once, partitioned by
-    outcome ('clean' or 'quarantine') and fetch day: the clean partition is
-    the validated table, the quarantine partition keeps all columns and the
-    reason. Returns the quarantined readings read back from storage."""
-    target = output_dir or os.path.join(job_dir(spark, "reading_quarantine"), "readings")
+    """Validates every distinct reading and writes them once, as a new version
+    below ``output_dir``, partitioned by outcome ('clean' or 'quarantine') and
+    fetch day: the clean partition is the validated table, the quarantine
+    partition keeps all columns and the reason. Returns the quarantined
+    readings read back from storage."""
+    target = new_version_dir(output_dir or os.path.join(job_dir(spark, "reading_quarantine"), "readings"))
     validated = (q.validated_readings(readings(spark, tables_dir))
                  .withColumn("outcome", F.when(F.col("reason").isNull(), "clean")
                              .otherwise("quarantine"))
                  .withColumn("day", utc_date("fetched_at")))
-    validated.write.mode("overwrite").partitionBy("outcome", "day").parquet(target)
+    validated.write.mode("errorifexists").partitionBy("outcome", "day").parquet(target)
     stored = spark.read.parquet(target)
     return (stored.where(F.col("outcome") == "quarantine")
             .select("reading_id", "number", "reason"))
