@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from stationpulse.functions.numbers import DECIMAL_TEXT, decimal_value
 from stationpulse.functions.times import parse_feed_time, seconds_between, utc_date
 from stationpulse.operators.quantiles import nearest_rank_percentiles
+from stationpulse.session import shared_dir
 from stationpulse.sources.readings import STATION_FIELDS, distinct_readings, is_unique
 
 # Digits only, white space around allowed: a whole, non-negative count.
@@ -119,17 +120,25 @@ def late_readings(readings: DataFrame, threshold_seconds: float = 3600.0) -> Dat
             .select("reading_id", "number", "fetched_at", "received_at", "delay_seconds"))
 
 
-def delivery_latency_stats(readings: DataFrame, late_seconds: float = 3600.0) -> DataFrame:
+def delivery_latency_stats(readings: DataFrame, late_seconds: float = 3600.0,
+                           materialize: bool = True) -> DataFrame:
     """Per UTC fetch day: readings, nearest-rank median and 99th percentile
-    delay, the greatest delay and readings later than ``late_seconds``."""
+    delay, the greatest delay and readings later than ``late_seconds``.
+
+    With ``materialize`` the narrow (day, delay) table of distinct readings
+    is checkpointed once; the summary and every percentile pass read it."""
     rows = (distinct_readings(readings, "fetched_at", "received_at")
             .select(utc_date("fetched_at").alias("day"),
                     (F.unix_micros("received_at") - F.unix_micros("fetched_at")).alias("delay_us")))
+    if materialize:
+        shared_dir(readings.sparkSession)
+        rows = rows.checkpoint()
     summary = rows.groupBy("day").agg(
         F.count(F.lit(1)).alias("readings"),
         (F.max("delay_us") / F.lit(1e6)).alias("max_delay"),
         F.count(F.when(F.col("delay_us") > F.lit(int(late_seconds * 1e6)), 1)).alias("late"))
-    pct = nearest_rank_percentiles(rows, ["day"], "delay_us", [0.5, 0.99], ["p50_us", "p99_us"])
+    pct = nearest_rank_percentiles(rows, ["day"], "delay_us", [0.5, 0.99], ["p50_us", "p99_us"],
+                                   checkpoint=not materialize)
     return (summary.join(pct, "day")
             .select("day", "readings", (F.col("p50_us") / F.lit(1e6)).alias("p50"),
                     (F.col("p99_us") / F.lit(1e6)).alias("p99"), "max_delay", "late"))

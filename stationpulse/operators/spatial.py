@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from stationpulse.functions.numbers import DECIMAL_TEXT, decimal_value
 from stationpulse.functions.ratios import open_only_ratio
+from stationpulse.session import shared_dir
 from stationpulse.sources.readings import distinct_readings
 
 EARTH_RADIUS_KM = 6371.0088
@@ -25,22 +26,31 @@ def haversine_km(lat1: Column, lng1: Column, lat2: Column, lng2: Column) -> Colu
     return F.lit(2 * EARTH_RADIUS_KM) * F.asin(F.least(F.lit(1.0), F.sqrt(a)))
 
 
-def station_positions(readings: DataFrame) -> DataFrame:
+def station_positions(readings: DataFrame, materialize: bool = False) -> DataFrame:
     """One position and town per station: its most frequent usable
     (lat, lng) text pair (ties to the smaller texts) and its most frequent
     town (ties to the smaller name), with its reading count. A position is
-    usable when both texts are decimal numbers and not both 0."""
-    rows = distinct_readings(readings, "number", "lat", "lng", "commune")
+    usable when both texts are decimal numbers and not both 0.
+
+    The readings are reduced once to counts per (station, lat, lng, town),
+    a station-sized table; with ``materialize`` it is checkpointed so the
+    three summaries below read it instead of scanning the readings three
+    times."""
+    combos = (distinct_readings(readings, "number", "lat", "lng", "commune")
+              .groupBy("number", "lat", "lng", "commune").agg(F.count(F.lit(1)).alias("n")))
+    if materialize:
+        shared_dir(readings.sparkSession)
+        combos = combos.checkpoint()
     usable = (F.col("lat").rlike(DECIMAL_TEXT) & F.col("lng").rlike(DECIMAL_TEXT)
               & ~((decimal_value("lat") == 0) & (decimal_value("lng") == 0)))
-    pos = (rows.where(usable).groupBy("number", "lat", "lng").agg(F.count(F.lit(1)).alias("n"))
+    pos = (combos.where(usable).groupBy("number", "lat", "lng").agg(F.sum("n").alias("n"))
            .groupBy("number").agg(F.min(F.struct((-F.col("n")).alias("neg"), "lat", "lng")).alias("p"))
            .select("number", decimal_value("p.lat").alias("lat"), decimal_value("p.lng").alias("lng")))
-    town = (rows.where(F.col("commune").isNotNull()).groupBy("number", "commune")
-            .agg(F.count(F.lit(1)).alias("n"))
+    town = (combos.where(F.col("commune").isNotNull()).groupBy("number", "commune")
+            .agg(F.sum("n").alias("n"))
             .groupBy("number").agg(F.min(F.struct((-F.col("n")).alias("neg"), "commune")).alias("c"))
             .select("number", F.col("c.commune").alias("commune")))
-    counts = rows.groupBy("number").agg(F.count(F.lit(1)).alias("readings"))
+    counts = combos.groupBy("number").agg(F.sum("n").cast("bigint").alias("readings"))
     return (pos.join(town, "number", "left").join(counts, "number")
             .select("number", "lat", "lng", "commune", "readings"))
 

@@ -10,25 +10,22 @@ from stationpulse.plans.common import readings
 from stationpulse.session import shared_dir
 
 
-def _positions(spark: SparkSession, tables_dir: str, materialize: bool = False) -> DataFrame:
-    pos = sp.station_positions(readings(spark, tables_dir))
-    if materialize:
-        shared_dir(spark)
-        return pos.checkpoint()
-    return pos
+def _positions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Station positions, checkpointed (station-sized) for reuse."""
+    shared_dir(spark)
+    return sp.station_positions(readings(spark, tables_dir), materialize=True).checkpoint()
 
 
 def station_positions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _positions(spark, tables_dir)
+    return sp.station_positions(readings(spark, tables_dir), materialize=True)
 
 
 def nearest_stations(spark: SparkSession, tables_dir: str, k: int = 3) -> DataFrame:
-    return sp.nearest_stations(_positions(spark, tables_dir, materialize=True), k)
+    return sp.nearest_stations(_positions(spark, tables_dir), k)
 
 
 def station_grid_density(spark: SparkSession, tables_dir: str) -> DataFrame:
-    df = readings(spark, tables_dir)
-    return sp.station_grid_density(df, sp.station_positions(df))
+    return sp.station_grid_density(readings(spark, tables_dir), _positions(spark, tables_dir))
 
 
 def town_centroids(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -36,4 +33,4 @@ def town_centroids(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def station_clusters(spark: SparkSession, tables_dir: str, k: int = 8) -> DataFrame:
-    return sp.station_clusters(_positions(spark, tables_dir, materialize=True), k)
+    return sp.station_clusters(_positions(spark, tables_dir), k)
