@@ -141,6 +141,20 @@ def availability_by_town_hour_of_day(readings: DataFrame,
                  F.count(F.lit(1)).alias("readings")))
 
 
+def availability_by_town_weekday_hour(readings: DataFrame, rule: str = "open_only") -> DataFrame:
+    """Percent per town, ISO weekday (1 = Monday ... 7 = Sunday) and UTC hour:
+    commuter towns differ between working days and weekends, which the
+    pooled hour-of-day profile hides."""
+    scored = (scored_readings(readings, rule, extra=["fetched_at"])
+              .where(F.col("town").isNotNull())
+              .withColumn("weekday", (F.pmod(F.datediff(utc_date("fetched_at"), F.lit("1970-01-05")),
+                                             F.lit(7)) + 1).cast("int"))
+              .withColumn("hour", utc_hour("fetched_at")))
+    return (scored.groupBy("town", "weekday", "hour")
+            .agg((F.avg("ratio") * F.lit(100.0)).alias("percent"),
+                 F.count(F.lit(1)).alias("readings")))
+
+
 def peak_hours_per_town(hourly: DataFrame) -> DataFrame:
     """Hour of day with the lowest and with the highest percent per town;
     ties go to the earliest hour. Pure aggregation over struct ordering."""

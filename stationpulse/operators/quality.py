@@ -253,3 +253,25 @@ def approx_distinct_stations_per_town_day(readings: DataFrame, rsd: float = 0.01
         utc_date("fetched_at").alias("day"), F.col("commune").alias("town"), "number")
     return rows.groupBy("day", "town").agg(
         F.approx_count_distinct("number", rsd).cast("bigint").alias("stations"))
+
+
+def station_reporting_coverage(readings: DataFrame) -> DataFrame:
+    """Per station: the snapshots of the whole feed, those listing the
+    station, the share reported, and the longest run of consecutive
+    snapshots missed between two reports.
+
+    Snapshots are numbered once in fetch order (one row per snapshot, so the
+    ordered window is small); each station's reported snapshot numbers then
+    give its gaps with a per-station window, bounded by the snapshot count."""
+    snaps = readings.select("snapshot_id", "fetched_at").distinct()
+    numbered = snaps.select("snapshot_id", F.row_number().over(
+        Window.orderBy("fetched_at", "snapshot_id")).alias("seq"))
+    total = snaps.select(F.count(F.lit(1))).scalar()
+    seen = (readings.select("number", "snapshot_id").distinct()
+            .join(numbered, "snapshot_id"))
+    gap = F.col("seq") - F.lag("seq").over(Window.partitionBy("number").orderBy("seq")) - 1
+    return (seen.withColumn("gap", gap).groupBy("number")
+            .agg(F.count(F.lit(1)).alias("reported"),
+                 F.coalesce(F.max("gap"), F.lit(0)).cast("bigint").alias("longest_miss"))
+            .select("number", total.alias("snapshots"), "reported",
+                    (F.col("reported") / total).alias("coverage"), "longest_miss"))

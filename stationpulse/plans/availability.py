@@ -31,6 +31,10 @@ def availability_by_town_hour_of_day(spark: SparkSession, tables_dir: str) -> Da
     return av.availability_by_town_hour_of_day(readings(spark, tables_dir))
 
 
+def availability_by_town_weekday_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return av.availability_by_town_weekday_hour(readings(spark, tables_dir))
+
+
 def peak_hours_per_town(spark: SparkSession, tables_dir: str) -> DataFrame:
     hourly = av.availability_by_town_hour_of_day(readings(spark, tables_dir))
     return av.peak_hours_per_town(hourly)

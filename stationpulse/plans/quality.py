@@ -98,3 +98,7 @@ def station_daily_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def approx_distinct_stations_per_town_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     return q.approx_distinct_stations_per_town_day(readings(spark, tables_dir))
+
+
+def station_reporting_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return q.station_reporting_coverage(readings(spark, tables_dir))
