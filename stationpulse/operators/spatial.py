@@ -190,6 +190,10 @@ def station_clusters(positions: DataFrame, k: int = 8, max_rounds: int = 10_000)
     pts = positions.select("number", "lat", "lng").checkpoint()
     init = pts.orderBy("number").limit(k).collect()
     centres = [(r["lat"], r["lng"]) for r in init]
+    if not centres:
+        return pts.select("number", F.lit(None).cast("int").alias("cluster"),
+                          F.lit(None).cast("double").alias("centre_lat"),
+                          F.lit(None).cast("double").alias("centre_lng"))
     previous: list[tuple[float, float]] | None = None
     for _ in range(max_rounds):
         assign = _nearest_centre(centres)
