@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what some jobs return, over views
+"""Expected-result SQL (DuckDB dialect) stating what some jobs return, over views
 named after the input tables. Used by the tests to check the Spark jobs."""
 
 from __future__ import annotations

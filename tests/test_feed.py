@@ -14,7 +14,7 @@ FIELDS = ["number", "name", "address", "address2", "commune", "lat", "lng", "sta
           "available_bikes", "available_bike_stands", "availability", "last_update", "zone"]
 
 
-def station(number, commune="LYON 2 ÈME", bikes="5", free="15", status="OPEN", **extra):
+def station(number, commune="MARVELLE 2 ÈME", bikes="5", free="15", status="OPEN", **extra):
     rec = {"number": number, "name": f"Station {number}", "address": "1 rue Haute",
            "address2": "None", "commune": commune, "lat": "45.76", "lng": "4.85", "status": status,
            "available_bikes": bikes, "available_bike_stands": free, "availability": "Vert",
@@ -30,7 +30,7 @@ def body(obj) -> bytes:
 T0 = dt.datetime(2026, 3, 2, 8, 0, tzinfo=dt.timezone.utc)
 
 GOOD = body({"fields": FIELDS, "values": [station("1"), station("2", bikes=6, free=2),
-                                          station("3", zone="Z1", commune="VILLEURBANNE")]})
+                                          station("3", zone="Z1", commune="VAUDRIÈRE")]})
 DOCS = [
     (1, T0, "archive/2026-03-02/feed-080000.json", GOOD),
     (2, T0 + dt.timedelta(hours=1), "archive/2026-03-02/feed-090000.json", b"\xff\xfe not utf-8"),
@@ -128,8 +128,8 @@ def test_feed_availability_by_town(spark):
     stations = fd.flatten_documents(fd.valid_documents(docs_frame(spark)))
     got = {(r.doc_id, r.town): (r.percent, r.stations)
            for r in fd.feed_availability_by_town(stations).collect()}
-    assert got[(1, "LYON 2 ÈME")] == (50.0, 2)
-    assert got[(1, "VILLEURBANNE")] == (25.0, 1)
+    assert got[(1, "MARVELLE 2 ÈME")] == (50.0, 2)
+    assert got[(1, "VAUDRIÈRE")] == (25.0, 1)
     assert (8, None) not in got
     assert got[(8, 'A"B')] == (0.0, 1)
     assert F is not None

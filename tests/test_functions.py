@@ -38,10 +38,10 @@ def test_number_parsing(spark):
 
 # (town, status, bikes, free, open_only, not_closed)
 RATIO_CASES = [
-    ("LYON 2 ÈME", "OPEN", "5", "15", 0.25, 0.25),
-    ("LYON 2 ÈME", "OPEN", "6", "2", 0.75, 0.75),
-    ("LYON 2 ÈME", "CLOSED", "9", "1", 0.0, 0.0),
-    ("VAULX", "OPEN", "0", "0", 0.0, 0.0),
+    ("MARVELLE 2 ÈME", "OPEN", "5", "15", 0.25, 0.25),
+    ("MARVELLE 2 ÈME", "OPEN", "6", "2", 0.75, 0.75),
+    ("MARVELLE 2 ÈME", "CLOSED", "9", "1", 0.0, 0.0),
+    ("PONT", "OPEN", "0", "0", 0.0, 0.0),
     ("X", "UNKNOWN", "1", "3", 0.0, 0.25),
     ("X", "open", "1", "3", 0.0, 0.25),
     ("X", None, "1", "3", 0.0, 0.25),
@@ -66,22 +66,22 @@ def test_ratio_rules(spark):
 
 def test_labels(spark):
     df = spark.createDataFrame(
-        [("LYON 2 ÈME", "OPEN", "Gris", "None"), ("ÉCULLY", "UNKNOWN", "Rouge", ""),
+        [("MARVELLE 2 ÈME", "OPEN", "Gris", "None"), ("ÉCULLANS", "UNKNOWN", "Rouge", ""),
          ("", None, None, "none"), ("BOIS-L'ABBESSE", "CLOSED", "Vert", " ")],
         "t string, s string, c string, a string")
     got = df.select(town_label("t"), status_label("s"), colour_label("c"), address2_clean("a")).collect()
     assert [tuple(r) for r in got] == [
-        ("Lyon 2 ème", "Open", "Grey", None), ("Écully", "Closed", None, None),
+        ("Marvelle 2 ème", "Open", "Grey", None), ("Écullans", "Closed", None, None),
         ("", "Closed", None, "none"), ("Bois-l'abbesse", "Closed", "Green", " ")]
 
 
 def test_report_line_rounds_half_to_even_and_never_cuts(spark):
-    df = spark.createDataFrame([("VILLEURBANNE", 37.5), ("VENISSIEUX", 12.5),
-                                ("SAINT-DIDIER-AU-MONT-D'OR", 50.0), ("LYON 2 ÈME", 33.333)],
+    df = spark.createDataFrame([("VAUDRIÈRE", 37.5), ("BOIS-L'ABBESSE", 12.5),
+                                ("NOIRELAY-AU-MONT-D'OR", 50.0), ("MARVELLE 2 ÈME", 33.333)],
                                "t string, p double")
     got = [r[0] for r in df.select(report_line("t", "p")).collect()]
-    assert got == ["Villeurbanne        38 %", "Venissieux          12 %",
-                   "Saint-didier-au-mont-d'or  50 %", "Lyon 2 ème          33 %"]
+    assert got == ["Vaudrière           38 %", "Bois-l'abbesse      12 %",
+                   "Noirelay-au-mont-d'or  50 %", "Marvelle 2 ème      33 %"]
 
 
 def test_time_labels(spark):

@@ -15,7 +15,7 @@ from stationpulse.operators import reports as rp
 from stationpulse.operators import stations as stn
 from stationpulse.sources.readings import READINGS_SCHEMA
 
-TOWNS = ["LYON 2 ÈME", "VILLEURBANNE", "Lyon 2 ème", "", 'A"B']
+TOWNS = ["MARVELLE 2 ÈME", "VAUDRIÈRE", "Marvelle 2 ème", "", 'A"B']
 T0 = dt.datetime(2026, 3, 2, tzinfo=dt.timezone.utc)
 
 row = st.tuples(st.sampled_from(TOWNS), st.sampled_from(["OPEN", "CLOSED"]),
@@ -70,23 +70,23 @@ def test_partitioning_changes_nothing(spark, rows, n):
 
 
 def test_report_order_and_lines(spark):
-    rows = [("VILLEURBANNE", "OPEN", 3, 5, 0, 1), ("CALUIRE-ET-CUIRE", "OPEN", 4, 0, 0, 1),
-            ("LYON 2 ÈME", "OPEN", 5, 15, 0, 1), ("LYON 2 ÈME", "OPEN", 6, 2, 0, 1),
-            ("LYON 2 ÈME", "CLOSED", 9, 1, 0, 1), ("VAULX-EN-VELIN", "OPEN", 0, 0, 0, 1),
-            ("VENISSIEUX", "OPEN", 1, 7, 0, 1), ("SAINT-DIDIER-AU-MONT-D'OR", "OPEN", 1, 1, 0, 1),
-            ("Lyon 2 ème", "OPEN", 1, 1, 0, 1)]
+    rows = [("VAUDRIÈRE", "OPEN", 3, 5, 0, 1), ("CHAMPVERT-LA-RIVIÈRE", "OPEN", 4, 0, 0, 1),
+            ("MARVELLE 2 ÈME", "OPEN", 5, 15, 0, 1), ("MARVELLE 2 ÈME", "OPEN", 6, 2, 0, 1),
+            ("MARVELLE 2 ÈME", "CLOSED", 9, 1, 0, 1), ("PONT-DES-AUBRAIES", "OPEN", 0, 0, 0, 1),
+            ("BOIS-L'ABBESSE", "OPEN", 1, 7, 0, 1), ("NOIRELAY-AU-MONT-D'OR", "OPEN", 1, 1, 0, 1),
+            ("Marvelle 2 ème", "OPEN", 1, 1, 0, 1)]
     df = frame(spark, rows)
     when = F.lit(dt.datetime(2017, 5, 7, 9, 3, 2, tzinfo=dt.timezone.utc)).cast("timestamp")
     lines = [r.line for r in rp.availability_report(df, when).orderBy("line_no").collect()]
     assert lines == [
         "Average availability of bikes in stations by town:",
-        "Caluire-et-cuire   100 %",
-        "Lyon 2 ème          33 %",
-        "Lyon 2 ème          50 %",
-        "Saint-didier-au-mont-d'or  50 %",
-        "Vaulx-en-velin       0 %",
-        "Venissieux          12 %",
-        "Villeurbanne        38 %",
+        "Bois-l'abbesse      12 %",
+        "Champvert-la-rivière 100 %",
+        "Marvelle 2 ème      33 %",
+        "Marvelle 2 ème      50 %",
+        "Noirelay-au-mont-d'or  50 %",
+        "Pont-des-aubraies    0 %",
+        "Vaudrière           38 %",
         "May 7 2017, 9:3:2",
     ]
     towns = [r.town for r in av.availability_by_town(df).collect()]
@@ -94,8 +94,8 @@ def test_report_order_and_lines(spark):
 
 
 def test_summaries_round_trip_and_overwrite(spark, scratch):
-    rows = [("LYON 2 ÈME", "OPEN", 5, 15, 0, 2), ("VILLEURBANNE", "CLOSED", 1, 2, 1, 1),
-            ("VENISSIEUX", "OPEN", 3, 4, 2, 1)]
+    rows = [("MARVELLE 2 ÈME", "OPEN", 5, 15, 0, 2), ("VAUDRIÈRE", "CLOSED", 1, 2, 1, 1),
+            ("BOIS-L'ABBESSE", "OPEN", 3, 4, 2, 1)]
     df = frame(spark, rows)
     summaries = rp.station_summaries(df)
     path = f"{scratch}/summary"
