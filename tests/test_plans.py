@@ -24,3 +24,42 @@ def test_filter_is_pushed_down(spark, data_root):
     readings = importlib.import_module("stationpulse.plans.common").readings(spark, f"{data_root}/sf0.001")
     text = plan(stations.filter_town(readings, 'A"B; --'))
     assert 'PushedFilters: [IsNotNull(commune), EqualTo(commune,A"B; --)]' in text
+
+
+def test_hot_town_and_copies_are_combined_before_the_shuffle(spark):
+    """A third of the rows in one town and one reading copied many times:
+    both collapse in the map-side partial aggregates, and the result equals
+    a brute-force mean. The rows are made up for the test."""
+    import datetime as dt
+
+    from stationpulse.operators.availability import availability_by_town
+    from stationpulse.sources.readings import READINGS_SCHEMA
+
+    t0 = dt.datetime(2026, 3, 2, tzinfo=dt.timezone.utc)
+
+    def rec(rid, town, bikes):
+        return (rid, 1, t0, t0, "1", "n", "a", "None", town, "1", "1", "OPEN", str(bikes), "4",
+                "10", "Vert", "x", None)
+
+    rows = [rec(i, "HOT", i % 5) for i in range(300)]
+    rows += [rec(1000 + i, f"T{i % 7}", i % 3) for i in range(600)]
+    rows += [rec(5000, "T1", 2)] * 300
+    df = spark.createDataFrame(rows, READINGS_SCHEMA)
+    result = availability_by_town(df)
+    text = plan(result)
+    assert "partial_avg" in text or "partial_sum" in text
+    got = {r.town: r.percent for r in result.collect()}
+    want = {}
+    for rid, _, _, _, _, _, _, _, town, _, _, _, b, f, *_ in {r[0]: r for r in rows}.values():
+        want.setdefault(town, []).append(int(b) / (int(b) + int(f)))
+    assert set(got) == set(want)
+    assert all(abs(got[t] - 100 * sum(v) / len(v)) < 1e-9 for t, v in want.items())
+
+
+def test_command_line_lists_and_runs_jobs(spark, data_root, capsys):
+    from stationpulse.cli import jobs, main
+
+    registry = jobs()
+    assert "availability_by_town" in registry and "feed_ingest" in registry
+    assert main(["availability_by_town", f"{data_root}/sf0.001", "--show", "3"]) == 0
+    assert "percent" in capsys.readouterr().out
