@@ -1,47 +1,57 @@
 """Validating, flattening and profiling raw feed documents.
 
-Validation uses Spark's variant type: ``try_parse_json`` gives the JSON kind
-of every value without a Python parser. Extraction uses ``from_json`` with
-the explicit feed schema, which keeps JSON numbers as their text. Each
-document is handled inside one task (it is one JSON object); its stations are
-then rows, spread by the shuffles that follow.
+A feed document is one JSON object listing the whole network, so it can be
+far larger than the 16 MiB a Spark variant value may hold. Whole documents
+are therefore only ever read with streaming JSON functions:
+``json_object_keys`` (null unless the text is one valid JSON object) and
+``from_json`` with an explicit schema that returns 'fields' and the text of
+each element of 'values'. Each element, small by nature, is then parsed on
+its own: into the station columns with the explicit record schema, or into a
+variant where the JSON kind of a value matters. A document is handled inside
+one task; its stations become rows, spread by the shuffles that follow.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from stationpulse.functions.numbers import decimal_value
 from stationpulse.functions.ratios import open_only_ratio
-from stationpulse.sources.feed import FEED_SCHEMA, RECORD_FIELDS
+from stationpulse.sources.feed import RECORD_FIELDS, STATION_RECORD_SCHEMA
 
 # Checks in order; the first failure is the reason a file is rejected.
 FEED_REJECT_REASONS = ["invalid_utf8", "malformed_json", "missing_fields", "missing_values"]
 
 _INTEGER_KINDS = ("TINYINT", "SMALLINT", "INT", "BIGINT")
 
-
-def _is_array(v: Column, path: str) -> Column:
-    return F.coalesce(F.schema_of_variant(F.variant_get(v, path, "variant")).startswith("ARRAY"),
-                      F.lit(False))
+# 'fields' as text and every element of 'values' as its own JSON text.
+_DOCUMENT_OUTLINE = T.StructType([
+    T.StructField("fields", T.ArrayType(T.StringType())),
+    T.StructField("values", T.ArrayType(T.StringType())),
+])
 
 
 def classify_documents(docs: DataFrame) -> DataFrame:
-    """Adds ``text`` (the decoded body), ``doc`` (the parsed variant) and
-    ``reason`` (null for a valid file). A valid file is UTF-8, exactly one
-    JSON object, and holds a 'fields' array and a 'values' array."""
+    """Adds ``text`` (the decoded body), ``declared`` (the 'fields' array),
+    ``elements`` (the JSON text of each element of 'values') and ``reason``
+    (null for a valid file). A valid file is UTF-8, exactly one JSON object,
+    and holds a 'fields' array and a 'values' array."""
     utf8 = F.is_valid_utf8(F.col("body"))
     staged = (docs.withColumn("_utf8", utf8)
               .withColumn("text", F.when(F.col("_utf8"), F.col("body").cast("string")))
-              .withColumn("doc", F.try_parse_json(F.col("text"))))
-    one_object = (F.col("text").rlike(r"^\s*\{") & F.col("text").rlike(r"\}\s*$")
-                  & F.col("doc").isNotNull())
+              .withColumn("_keys", F.json_object_keys(F.col("text")))
+              .withColumn("_outline", F.from_json(F.col("text"), _DOCUMENT_OUTLINE)))
+    one_object = F.col("_keys").isNotNull() & F.col("text").rlike(r"\}\s*$")
     reason = (F.when(~F.col("_utf8"), "invalid_utf8")
               .when(~F.coalesce(one_object, F.lit(False)), "malformed_json")
-              .when(~_is_array(F.col("doc"), "$.fields"), "missing_fields")
-              .when(~_is_array(F.col("doc"), "$.values"), "missing_values"))
-    return staged.withColumn("reason", reason).drop("_utf8")
+              .when(F.col("_outline.fields").isNull(), "missing_fields")
+              .when(F.col("_outline.values").isNull(), "missing_values"))
+    return (staged.withColumn("reason", reason)
+            .withColumn("declared", F.col("_outline.fields"))
+            .withColumn("elements", F.col("_outline.values"))
+            .drop("_utf8", "_keys", "_outline"))
 
 
 def valid_documents(docs: DataFrame) -> DataFrame:
@@ -58,26 +68,25 @@ def rejected_documents(docs: DataFrame) -> DataFrame:
 def flatten_documents(valid: DataFrame) -> DataFrame:
     """One row per element of 'values' of each valid file, repeats kept:
     ``doc_id, fetched_at, position`` (1-based) and the station fields as
-    text. An empty 'values' gives no rows."""
-    parsed = valid.select("doc_id", "fetched_at", F.from_json("text", FEED_SCHEMA).alias("feed"))
-    rows = parsed.select("doc_id", "fetched_at",
-                         F.posexplode("feed.values").alias("pos", "rec"))
-    return rows.select("doc_id", "fetched_at", (F.col("pos") + 1).cast("int").alias("position"),
-                       *[F.col(f"rec.{f}").alias(f) for f in RECORD_FIELDS])
+    text (JSON numbers as their text, JSON null and missing keys as null).
+    An empty 'values' gives no rows."""
+    rows = valid.select("doc_id", "fetched_at", F.posexplode("elements").alias("pos", "elem"))
+    parsed = rows.select("doc_id", "fetched_at", (F.col("pos") + 1).cast("int").alias("position"),
+                         F.from_json("elem", STATION_RECORD_SCHEMA).alias("rec"))
+    return parsed.select("doc_id", "fetched_at", "position",
+                         *[F.col(f"rec.{f}").alias(f) for f in RECORD_FIELDS])
 
 
 def feed_fields(valid: DataFrame) -> DataFrame:
     """The declared field names of each valid file, in order, repeats kept."""
-    parsed = valid.select("doc_id", F.from_json("text", FEED_SCHEMA).alias("feed"))
-    return (parsed.select("doc_id", F.posexplode("feed.fields").alias("pos", "field"))
+    return (valid.select("doc_id", F.posexplode("declared").alias("pos", "field"))
             .select("doc_id", (F.col("pos") + 1).cast("int").alias("position"), "field"))
 
 
-def _elements(valid: DataFrame) -> DataFrame:
-    """Each element of 'values' as a map from key to JSON value (variant)."""
-    elems = F.try_variant_get(F.col("doc"), "$.values", "array<variant>")
-    return valid.select("doc_id", F.col("doc"), F.posexplode(elems).alias("pos", "elem")) \
-        .withColumn("kv", F.try_variant_get(F.col("elem"), "$", "map<string,variant>"))
+def _element_map(elem: Column) -> Column:
+    """An element's keys and JSON values (variants); null unless it is an
+    object."""
+    return F.try_variant_get(F.try_parse_json(elem), "$", "map<string,variant>")
 
 
 def _is_number(kind: Column) -> Column:
@@ -92,11 +101,10 @@ def document_field_drift(valid: DataFrame) -> DataFrame:
     """Per valid file: declared names, records, records lacking a declared
     key, keys found but not declared (sorted) and values that are JSON
     numbers. Computed with higher-order functions inside each document's
-    row, so no shuffle is needed."""
-    fields = F.array_distinct(F.try_variant_get(F.col("doc"), "$.fields", "array<string>"))
-    elems = F.try_variant_get(F.col("doc"), "$.values", "array<variant>")
-    maps = F.transform(elems, lambda e: F.try_variant_get(e, "$", "map<string,variant>"))
-    staged = valid.select("doc_id", fields.alias("declared_names"), maps.alias("maps"))
+    row, element by element, so no shuffle is needed."""
+    maps = F.transform(F.col("elements"), _element_map)
+    staged = valid.select("doc_id", F.array_distinct("declared").alias("declared_names"),
+                          maps.alias("maps"))
     keys = F.flatten(F.transform(F.col("maps"), lambda m: F.coalesce(F.map_keys(m), F.array())))
     missing = F.size(F.filter(
         F.col("maps"),
@@ -122,7 +130,8 @@ def infer_station_schema(valid: DataFrame) -> DataFrame:
     values share ('bigint', 'double', 'boolean', else 'string') and whether
     some record lacks it or holds null. Records become rows and the per-key
     summary is a combinable aggregate."""
-    elems = _elements(valid)
+    elems = (valid.select(F.explode("elements").alias("elem"))
+             .select(_element_map(F.col("elem")).alias("kv")))
     total = elems.select(F.count(F.lit(1))).scalar()
     entries = elems.select(F.explode("kv").alias("key", "value")) \
         .withColumn("kind", F.schema_of_variant("value"))

@@ -133,3 +133,18 @@ def test_feed_availability_by_town(spark):
     assert (8, None) not in got
     assert got[(8, 'A"B')] == (0.0, 1)
     assert F is not None
+
+
+def test_document_larger_than_a_variant_value(spark):
+    """A whole-network file above 16 MiB (made up for the test) is still
+    valid and flattens into one row per record."""
+    records = [station(str(100000 + i), bikes=str(i % 30), free=str(30 - i % 30),
+                       name=f"Station {i} " + "x" * 200) for i in range(60000)]
+    big = body({"fields": FIELDS, "values": records})
+    assert len(big) > 16 * 1024 * 1024
+    docs = docs_frame(spark, [(42, T0, "archive/big.json", big)])
+    classified = fd.classify_documents(docs).select("reason").first()
+    assert classified.reason is None
+    rows = fd.flatten_documents(fd.valid_documents(docs))
+    assert rows.count() == 60000
+    assert rows.agg(F.max("position")).first()[0] == 60000
