@@ -12,9 +12,27 @@ from stationpulse.session import shared_dir
 from stationpulse.sources.readings import distinct_readings
 
 EARTH_RADIUS_KM = 6371.0088
-# Grid cell sizes (degrees) tried in turn by the neighbour search; the last
-# covers the globe, so every station is settled by then.
-NEIGHBOUR_CELL_SIZES = [0.005, 0.05, 0.5, 5.0, 45.0, 360.0]
+# The neighbour search grows its grid cells tenfold per round, from a size
+# fitted to the stations' density, up to one cell covering the globe, by
+# which every station is settled.
+_GLOBE_CELL = 360.0
+
+
+def _cell_sizes(positions: DataFrame, k: int) -> list[float]:
+    """Cell sizes for the neighbour search: the first holds about ``k + 1``
+    stations per cell on average over the stations' bounding box (one small
+    aggregate), then each round is ten times coarser."""
+    box = positions.agg(F.count(F.lit(1)).alias("n"),
+                        (F.max("lat") - F.min("lat")).alias("h"),
+                        (F.max("lng") - F.min("lng")).alias("w")).first()
+    n = box["n"] or 0
+    area = max((box["h"] or 0.0) * (box["w"] or 0.0), 1e-8)
+    size = min(max(((k + 1) * area / max(n, 1)) ** 0.5, 1e-4), _GLOBE_CELL)
+    sizes = []
+    while size < _GLOBE_CELL / 10:
+        sizes.append(size)
+        size *= 10
+    return sizes + [_GLOBE_CELL]
 
 
 def haversine_km(lat1: Column, lng1: Column, lat2: Column, lng2: Column) -> Column:
@@ -101,8 +119,9 @@ def nearest_stations(positions: DataFrame, k: int = 3) -> DataFrame:
                         for dx in (-1, 0, 1) for dy in (-1, 0, 1)])
     pending = pts
     settled = []
-    for i, size in enumerate(NEIGHBOUR_CELL_SIZES):
-        last = i == len(NEIGHBOUR_CELL_SIZES) - 1
+    sizes = _cell_sizes(pts, k)
+    for i, size in enumerate(sizes):
+        last = i == len(sizes) - 1
         q = (_cells(pending, size)
              .select(F.col("number").alias("q_number"), F.col("lat").alias("q_lat"),
                      F.col("lng").alias("q_lng"), "cx", "cy", F.explode(offsets).alias("o"))
@@ -126,7 +145,6 @@ def nearest_stations(positions: DataFrame, k: int = 3) -> DataFrame:
                                                "neighbour", "distance_km"))
         if last:
             break
-        settled[-1] = settled[-1].checkpoint()
         done = settled[-1].select("number").distinct()
         pending = pending.join(done, "number", "left_anti").checkpoint()
         if pending.isEmpty():
