@@ -5,8 +5,10 @@ network at fetch time."""
 from __future__ import annotations
 
 import os
+import re
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 FEED_DOCUMENT_SCHEMA = T.StructType([
@@ -50,3 +52,47 @@ def stream_table(spark: SparkSession, path: str, schema: T.StructType,
         return (reader.option("pathGlobFilter", os.path.basename(path.rstrip("/")))
                 .parquet(os.path.dirname(path.rstrip("/"))))
     return reader.parquet(path)
+
+
+# Archive file names: <root>/YYYY-MM-DD/feed-HHMMSS.json, the fetch time in UTC.
+ARCHIVE_FILE = r"([0-9]{4})-([0-9]{2})-([0-9]{2})/feed-([0-9]{2})([0-9]{2})([0-9]{2})\.json$"
+
+_BINARY_FILE_SCHEMA = T.StructType([
+    T.StructField("path", T.StringType()),
+    T.StructField("modificationTime", T.TimestampType()),
+    T.StructField("length", T.LongType()),
+    T.StructField("content", T.BinaryType()),
+])
+
+
+def _archive_documents(files: DataFrame, root: str) -> DataFrame:
+    """Archive files as feed documents: ``source_path`` relative to the
+    archive's parent folder, ``fetched_at`` from the file name (the file's
+    modification time when the name does not carry it), ``doc_id`` a 64-bit
+    hash of the source path, and the bytes as they are."""
+    base = os.path.basename(root.rstrip("/"))
+    source = F.regexp_extract(F.col("path"), f"/({re.escape(base)}/.*)$", 1)
+    part = [F.regexp_extract(F.col("path"), ARCHIVE_FILE, i).cast("int") for i in range(1, 7)]
+    named = F.try_make_timestamp(*part, F.lit("UTC"))
+    return files.select(
+        F.xxhash64(source).alias("doc_id"),
+        F.coalesce(named, F.col("modificationTime")).alias("fetched_at"),
+        source.alias("source_path"),
+        F.col("content").alias("body"))
+
+
+def read_feed_archive(spark: SparkSession, root: str) -> DataFrame:
+    """Every ``*.json`` file below ``root`` as a feed document."""
+    files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
+             .option("pathGlobFilter", "*.json").load(root))
+    return _archive_documents(files, root)
+
+
+def stream_feed_archive(spark: SparkSession, root: str,
+                        max_files_per_trigger: int | None = None) -> DataFrame:
+    """Feed files arriving below ``root``, as a stream of feed documents."""
+    reader = (spark.readStream.format("binaryFile").schema(_BINARY_FILE_SCHEMA)
+              .option("recursiveFileLookup", "true").option("pathGlobFilter", "*.json"))
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return _archive_documents(reader.load(root), root)

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from stationpulse.functions.times import utc_date
 from stationpulse.operators.feed import classify_documents, flatten_documents
-from stationpulse.sources.feed import FEED_DOCUMENT_SCHEMA, stream_table
+from stationpulse.sources.feed import FEED_DOCUMENT_SCHEMA, stream_feed_archive, stream_table
 
 
 @dataclass(frozen=True)
@@ -38,10 +38,18 @@ class FeedIngestPaths:
 
 
 def run_feed_ingest(spark: SparkSession, documents_path: str, output_root: str,
-                    max_files_per_trigger: int | None = None) -> FeedIngestPaths:
-    """Processes every document file not yet ingested, then stops."""
+                    max_files_per_trigger: int | None = None,
+                    source: str = "table") -> FeedIngestPaths:
+    """Processes every document not yet ingested, then stops. ``source`` is
+    'table' for a Parquet table of documents (one row per file) or 'archive'
+    for a folder of raw ``YYYY-MM-DD/feed-HHMMSS.json`` files."""
     paths = FeedIngestPaths(output_root)
-    docs = stream_table(spark, documents_path, FEED_DOCUMENT_SCHEMA, max_files_per_trigger)
+    if source == "archive":
+        docs = stream_feed_archive(spark, documents_path, max_files_per_trigger)
+    elif source == "table":
+        docs = stream_table(spark, documents_path, FEED_DOCUMENT_SCHEMA, max_files_per_trigger)
+    else:
+        raise ValueError(f"unknown source {source!r}; expected 'table' or 'archive'")
     classified = classify_documents(docs)
     stations = (flatten_documents(classified.where(F.col("reason").isNull()))
                 .withColumn("fetch_date", utc_date("fetched_at")))

@@ -148,3 +148,36 @@ def test_document_larger_than_a_variant_value(spark):
     rows = fd.flatten_documents(fd.valid_documents(docs))
     assert rows.count() == 60000
     assert rows.agg(F.max("position")).first()[0] == 60000
+
+
+def test_ingest_straight_from_an_archive_folder(spark, scratch):
+    """Raw feed files (made up for the test) dropped into an archive folder
+    are ingested incrementally, with times and paths from their names."""
+    import os
+
+    from stationpulse.sources.feed import read_feed_archive
+
+    root = os.path.join(scratch, "archive")
+
+    def drop(day, hhmmss, payload):
+        folder = os.path.join(root, day)
+        os.makedirs(folder, exist_ok=True)
+        with open(os.path.join(folder, f"feed-{hhmmss}.json"), "wb") as out:
+            out.write(payload)
+
+    drop("2026-03-02", "080000", GOOD)
+    drop("2026-03-02", "090000", GOOD[:-5])
+    docs = {r.source_path: r for r in read_feed_archive(spark, root).collect()}
+    assert set(docs) == {"archive/2026-03-02/feed-080000.json", "archive/2026-03-02/feed-090000.json"}
+    assert docs["archive/2026-03-02/feed-080000.json"].fetched_at == dt.datetime(2026, 3, 2, 8, 0)
+    out = os.path.join(scratch, "ingest")
+    paths = run_feed_ingest(spark, root, out, source="archive")
+    assert ingested_stations(spark, paths).count() == 3
+    assert [r.reason for r in quarantined_documents(spark, paths).collect()] == ["malformed_json"]
+    drop("2026-03-03", "100000", body({"fields": FIELDS, "values": [station("7")]}))
+    run_feed_ingest(spark, root, out, source="archive")
+    run_feed_ingest(spark, root, out, source="archive")
+    stored = ingested_stations(spark, paths)
+    assert stored.count() == 4
+    assert sorted(r.fetch_date for r in stored.select("fetch_date").distinct().collect()) == [
+        dt.date(2026, 3, 2), dt.date(2026, 3, 3)]
