@@ -150,6 +150,19 @@ def infer_station_schema(valid: DataFrame) -> DataFrame:
                           (F.col("present") < total).alias("nullable"))
 
 
+def feed_field_factors(valid: DataFrame, field: str) -> DataFrame:
+    """Distinct values of one key across the station records of the files
+    that declare it, null included (a missing key or JSON null reads as
+    null), as text. Keys outside the station columns work too. When no file
+    declares the field, the result is empty."""
+    declaring = valid.where(F.array_contains("declared", F.lit(field)))
+    elems = declaring.select(F.explode("elements").alias("elem"))
+    picked = elems.select(_element_map(F.col("elem"))[field].alias("v"))
+    text = F.when(F.col("v").isNull() | (F.schema_of_variant("v") == "VOID"), F.lit(None)) \
+        .otherwise(F.coalesce(F.try_variant_get("v", "$", "string"), F.to_json("v")))
+    return picked.select(text.cast("string").alias("value")).distinct()
+
+
 def feed_availability_by_town(stations: DataFrame) -> DataFrame:
     """Open-only percent per file and town from flattened feed rows."""
     scored = stations.where(F.col("commune").isNotNull()).select(

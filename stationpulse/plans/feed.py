@@ -55,3 +55,9 @@ def document_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def document_field_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
     return fd.document_field_drift(fd.valid_documents(documents(spark, tables_dir)))
+
+
+def feed_field_factors(spark: SparkSession, tables_dir: str, field: str = "zone") -> DataFrame:
+    """Distinct values of one declared feed key over the raw records
+    (default: the optional 'zone' key)."""
+    return fd.feed_field_factors(fd.valid_documents(documents(spark, tables_dir)), field)

@@ -181,3 +181,12 @@ def test_ingest_straight_from_an_archive_folder(spark, scratch):
     assert stored.count() == 4
     assert sorted(r.fetch_date for r in stored.select("fetch_date").distinct().collect()) == [
         dt.date(2026, 3, 2), dt.date(2026, 3, 3)]
+
+
+def test_feed_field_factors(spark):
+    valid = fd.valid_documents(docs_frame(spark))
+    zones = {r.value for r in fd.feed_field_factors(valid, "zone").collect()}
+    assert zones == {"Z1", None}
+    bikes = {r.value for r in fd.feed_field_factors(valid, "available_bikes").collect()}
+    assert bikes == {"5", "6", None}
+    assert fd.feed_field_factors(valid, "colour").collect() == []
