@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stationpulse.functions.numbers import decimal_value
-from stationpulse.functions.times import utc_date, utc_hour_start
+from stationpulse.functions.times import utc_date, utc_hour, utc_hour_start
 from stationpulse.sources.readings import station_series
 
 _MAX_SPAN_MINUTES = 120.0
@@ -152,3 +152,27 @@ def top_empty_stations(per_day: DataFrame, k: int = 10) -> DataFrame:
     share = F.when(F.col("observed_minutes") != 0, F.col("empty_minutes") / F.col("observed_minutes"))
     return top.select(rank.cast("int").alias("rank"), "number", "empty_minutes",
                       "observed_minutes", share.alias("empty_share"))
+
+
+def town_rebalancing_profile(readings: DataFrame) -> DataFrame:
+    """Per town and UTC hour of day, the daily rhythm a rebalancing crew
+    plans against: over the clock hours seen, the mean bikes taken, returned
+    and net per hour, the share of the town's open series readings that were
+    empty at that hour, and the bikes to bring (the mean net outflow, 0 when
+    bikes accumulate). Built from the hourly net flows and the station
+    series, both combinable aggregates."""
+    flows = (town_net_flow_hourly(readings)
+             .withColumn("hour", utc_hour("hour_start"))
+             .groupBy("town", "hour")
+             .agg(F.count(F.lit(1)).alias("hours_seen"),
+                  F.avg("taken").alias("mean_taken"), F.avg("returned").alias("mean_returned"),
+                  F.avg("net").alias("mean_net")))
+    series = station_series(readings, "fetched_at", "commune", "status", "available_bikes")
+    empty = (series.where(_is_open() & F.col("commune").isNotNull())
+             .withColumn("hour", utc_hour("fetched_at"))
+             .groupBy(F.col("commune").alias("town"), "hour")
+             .agg(F.avg(F.coalesce(decimal_value("available_bikes") == 0, F.lit(False)).cast("double"))
+                  .alias("empty_share")))
+    return (flows.join(empty, ["town", "hour"], "left")
+            .select("town", "hour", "hours_seen", "mean_taken", "mean_returned", "mean_net",
+                    "empty_share", F.greatest(F.lit(0.0), -F.col("mean_net")).alias("bikes_to_bring")))

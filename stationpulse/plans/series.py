@@ -38,3 +38,7 @@ def empty_minutes_per_station_day(spark: SparkSession, tables_dir: str) -> DataF
 
 def top_empty_stations(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
     return se.top_empty_stations(se.empty_minutes_per_station_day(readings(spark, tables_dir)), k)
+
+
+def town_rebalancing_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return se.town_rebalancing_profile(readings(spark, tables_dir))
