@@ -64,3 +64,30 @@ def shared_dir(spark: SparkSession) -> str:
 def job_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder below the shared folder for one run of one job."""
     return os.path.join(shared_dir(spark), "jobs", job, uuid.uuid4().hex)
+
+
+def input_bytes(spark: SparkSession, path: str) -> int:
+    """Total size in bytes of the files below ``path`` (from the file
+    system's metadata, nothing is read)."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return int(fs.getContentSummary(hpath).getLength())
+
+
+def size_shuffles(spark: SparkSession, total_input_bytes: int,
+                  target_partition_bytes: int = 128 << 20) -> int:
+    """Sizes the first shuffle of a job to the input: AQE starts from about
+    one partition per ``target_partition_bytes`` of input (at least 200, at
+    most 100,000) and coalesces small ones at run time, so a 100 TB dedup
+    shuffle is not squeezed into the default 200 partitions. Settings the
+    user made are left alone. Returns the initial partition count in use."""
+    key = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+    current = spark.conf.get(key, None)
+    if current:
+        return int(current)
+    count = max(200, min(100_000, total_input_bytes // target_partition_bytes + 1))
+    spark.conf.set(key, str(count))
+    if spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes", None) in (None, "64MB", "67108864b"):
+        spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", str(target_partition_bytes))
+    return count

@@ -63,3 +63,23 @@ def test_command_line_lists_and_runs_jobs(spark, data_root, capsys):
     assert "availability_by_town" in registry and "feed_ingest" in registry
     assert main(["availability_by_town", f"{data_root}/sf0.001", "--show", "3"]) == 0
     assert "percent" in capsys.readouterr().out
+
+
+def test_shuffle_sizing_follows_the_input(spark, data_root):
+    from stationpulse.session import input_bytes, size_shuffles
+
+    key = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+    size = input_bytes(spark, f"{data_root}/sf0.01")
+    assert size > 0
+    previous = spark.conf.get(key, None)
+    try:
+        spark.conf.unset(key)
+        assert size_shuffles(spark, 100 * 1024 ** 4) == 100_000
+        spark.conf.unset(key)
+        assert size_shuffles(spark, size) == 200
+        assert size_shuffles(spark, 100 * 1024 ** 4) == 200
+    finally:
+        spark.conf.unset(key)
+        spark.conf.unset("spark.sql.adaptive.advisoryPartitionSizeInBytes")
+        if previous:
+            spark.conf.set(key, previous)
