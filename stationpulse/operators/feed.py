@@ -3,8 +3,8 @@
 A feed document is one JSON object listing the whole network, so it can be
 far larger than the 16 MiB a Spark variant value may hold. Whole documents
 are therefore only ever read with streaming JSON functions:
-``json_object_keys`` (null unless the text is one valid JSON object) and
-``from_json`` with an explicit schema that returns 'fields' and the text of
+``json_array_length`` on the bracketed text (1 only for exactly one valid
+JSON value) and ``from_json`` with an explicit schema that returns 'fields' and the text of
 each element of 'values'. Each element, small by nature, is then parsed on
 its own: into the station columns with the explicit record schema, or into a
 variant where the JSON kind of a value matters. A document is handled inside
@@ -41,9 +41,12 @@ def classify_documents(docs: DataFrame) -> DataFrame:
     utf8 = F.is_valid_utf8(F.col("body"))
     staged = (docs.withColumn("_utf8", utf8)
               .withColumn("text", F.when(F.col("_utf8"), F.col("body").cast("string")))
-              .withColumn("_keys", F.json_object_keys(F.col("text")))
+              .withColumn("_values", F.json_array_length(F.concat(F.lit("["), F.col("text"), F.lit("]"))))
               .withColumn("_outline", F.from_json(F.col("text"), _DOCUMENT_OUTLINE)))
-    one_object = F.col("_keys").isNotNull() & F.col("text").rlike(r"\}\s*$")
+    # Wrapped in brackets, one JSON value makes an array of length 1, while
+    # truncated text or a second value glued after the first does not; a
+    # value that starts with '{' is an object.
+    one_object = (F.col("_values") == 1) & F.col("text").rlike(r"^\s*\{")
     reason = (F.when(~F.col("_utf8"), "invalid_utf8")
               .when(~F.coalesce(one_object, F.lit(False)), "malformed_json")
               .when(F.col("_outline.fields").isNull(), "missing_fields")
@@ -51,7 +54,7 @@ def classify_documents(docs: DataFrame) -> DataFrame:
     return (staged.withColumn("reason", reason)
             .withColumn("declared", F.col("_outline.fields"))
             .withColumn("elements", F.col("_outline.values"))
-            .drop("_utf8", "_keys", "_outline"))
+            .drop("_utf8", "_values", "_outline"))
 
 
 def valid_documents(docs: DataFrame) -> DataFrame:

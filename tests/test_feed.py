@@ -43,6 +43,7 @@ DOCS = [
      body({"fields": FIELDS, "values": [{"number": "9", "status": None, "commune": "A\"B"},
                                         station("9"), station("9")]})),
     (9, T0 + dt.timedelta(days=1, hours=2), "archive/2026-03-03/feed-100000.json", b"[1, 2]"),
+    (10, T0 + dt.timedelta(days=1, hours=3), "archive/2026-03-03/feed-110000.json", GOOD + b" " + GOOD),
 ]
 
 
@@ -53,7 +54,8 @@ def docs_frame(spark, rows=DOCS):
 def test_classification_reasons(spark):
     got = {r.doc_id: r.reason for r in fd.classify_documents(docs_frame(spark)).collect()}
     assert got == {1: None, 2: "invalid_utf8", 3: "malformed_json", 4: "missing_fields",
-                   5: "missing_values", 6: None, 7: None, 8: None, 9: "malformed_json"}
+                   5: "missing_values", 6: None, 7: None, 8: None, 9: "malformed_json",
+                   10: "malformed_json"}
 
 
 def test_flatten_keeps_repeats_positions_and_number_text(spark):
@@ -120,7 +122,7 @@ def test_incremental_ingest_takes_each_file_once(spark, scratch):
     assert stored.count() == 3 + 3 + 3
     assert stored.select("fetch_date").distinct().count() == 2
     bad = {r.doc_id: r for r in quarantined_documents(spark, paths).collect()}
-    assert set(bad) == {2, 3, 4, 5, 9}
+    assert set(bad) == {2, 3, 4, 5, 9, 10}
     assert bytes(bad[2].body) == DOCS[1][3]
 
 
