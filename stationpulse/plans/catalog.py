@@ -16,10 +16,12 @@ from stationpulse.sources.readings import table_path
 
 
 def catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The station register of ``tables_dir``."""
     return read_catalog(spark, table_path(tables_dir, "station_catalog"))
 
 
 def catalog_current(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The current version of every station in the register."""
     return ca.catalog_current(catalog(spark, tables_dir))
 
 
@@ -33,22 +35,27 @@ def catalog_as_of(spark: SparkSession, tables_dir: str, at=None) -> DataFrame:
 
 
 def catalog_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fields where a station's current register entry and its latest reading disagree."""
     return ca.catalog_drift(readings(spark, tables_dir), catalog(spark, tables_dir))
 
 
 def stations_missing_from_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stations in the feed without a current register version, with first and last sighting."""
     return ca.stations_missing_from_catalog(readings(spark, tables_dir), catalog(spark, tables_dir))
 
 
 def catalog_stations_not_reporting(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Current register stations that never appear in the feed."""
     return ca.catalog_stations_not_reporting(readings(spark, tables_dir), catalog(spark, tables_dir))
 
 
 def readings_with_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each reading with the register version valid when its snapshot was fetched."""
     return ca.readings_with_catalog(readings(spark, tables_dir), catalog(spark, tables_dir))
 
 
 def town_capacity_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stations and stands per town according to the current register."""
     return ca.town_capacity_summary(catalog(spark, tables_dir))
 
 

@@ -16,6 +16,7 @@ from stationpulse.streaming.feed_ingest import (
 
 
 def documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The archived feed documents of ``tables_dir``."""
     return read_feed_documents(spark, table_path(tables_dir, "feed_documents"))
 
 
@@ -37,23 +38,28 @@ def feed_quarantine(spark: SparkSession, tables_dir: str, output_root: str | Non
 
 
 def feed_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The declared field names of each valid feed file, in order."""
     return fd.feed_fields(fd.valid_documents(documents(spark, tables_dir)))
 
 
 def stations_infer_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The type each station key's values share across valid feed files, and whether it can be null."""
     return fd.infer_station_schema(fd.valid_documents(documents(spark, tables_dir)))
 
 
 def feed_availability_by_town(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Percent availability per valid feed file and town."""
     stations = fd.flatten_documents(fd.valid_documents(documents(spark, tables_dir)))
     return fd.feed_availability_by_town(stations)
 
 
 def document_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each file, the first file with the same bytes, and whether it is a repeat."""
     return fd.document_dedup(documents(spark, tables_dir))
 
 
 def document_field_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per valid feed file, declared fields against the keys its records really hold."""
     return fd.document_field_drift(fd.valid_documents(documents(spark, tables_dir)))
 
 

@@ -18,18 +18,22 @@ def _series(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]
 
 
 def availability_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bikes one hour ahead for every hold-out reading (the last 7 days)."""
     df, series = _series(spark, tables_dir)
     return md.availability_forecast(df, series=series)
 
 
 def empty_risk_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Probability of running empty within the hour for every hold-out reading."""
     df, series = _series(spark, tables_dir)
     return md.empty_risk_classifier(df, series=series)
 
 
 def station_anomaly_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far each reading's bikes depart from the station's usual count at that hour."""
     return md.station_anomaly_scores(readings(spark, tables_dir))
 
 
 def station_usage_profile_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stations grouped by the shape of their daily availability profile."""
     return md.station_usage_profile_clusters(readings(spark, tables_dir))

@@ -15,6 +15,7 @@ from stationpulse.versions import new_version_dir
 
 
 def reading_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per raw text column: rows, nulls, 'None', empty, padded and distinct values."""
     return q.reading_quality_report(readings(spark, tables_dir))
 
 
@@ -49,56 +50,71 @@ def reading_quarantine_counts(spark: SparkSession, tables_dir: str,
 
 
 def capacity_mismatch(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Readings with a negative count, or more bikes and free stands than the station's capacity."""
     return q.capacity_mismatch(readings(spark, tables_dir))
 
 
 def commune_name_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Town spellings that differ only by case or surrounding white space, with their readings."""
     return q.commune_name_variants(readings(spark, tables_dir))
 
 
 def station_attribute_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stations whose name, address, town or position take several values over their readings."""
     return q.station_attribute_conflicts(readings(spark, tables_dir))
 
 
 def late_readings(spark: SparkSession, tables_dir: str, threshold: float = 3600.0) -> DataFrame:
+    """Readings stored more than ``threshold`` seconds after their snapshot was fetched."""
     return q.late_readings(readings(spark, tables_dir), threshold)
 
 
 def delivery_latency_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per UTC day: readings, exact median and 99th percentile delivery delay,
+    the greatest delay and readings stored over an hour late."""
     return q.delivery_latency_stats(readings(spark, tables_dir))
 
 
 def update_lag_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per station, how old its own update time is when the feed is fetched (mean, max, stale count)."""
     return q.update_lag_stats(readings(spark, tables_dir))
 
 
 def snapshot_completeness(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per snapshot, stations reported, known stations missed and stations listed twice."""
     return q.snapshot_completeness(readings(spark, tables_dir))
 
 
 def snapshot_gaps(spark: SparkSession, tables_dir: str, threshold_minutes: float = 90.0) -> DataFrame:
+    """Consecutive fetch times further apart than ``threshold_minutes``."""
     return q.snapshot_gaps(readings(spark, tables_dir), threshold_minutes)
 
 
 def network_totals_per_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per snapshot, open stations and the bikes and free stands they report."""
     return q.network_totals_per_snapshot(readings(spark, tables_dir))
 
 
 def out_of_service_stands(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per station, stands out of service (capacity minus bikes minus free stands) over open readings."""
     return q.out_of_service_stands(readings(spark, tables_dir))
 
 
 def station_closed_share(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per station, the share of readings reported closed, and readings with another status."""
     return q.station_closed_share(readings(spark, tables_dir))
 
 
 def station_daily_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per station and UTC day: readings, open readings, mean ratio, bike range and empty readings."""
     return q.station_daily_stats(readings(spark, tables_dir))
 
 
 def approx_distinct_stations_per_town_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate distinct stations per UTC day and town, from HyperLogLog sketches."""
     return q.approx_distinct_stations_per_town_day(readings(spark, tables_dir))
 
 
 def station_reporting_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per station, the share of the feed's snapshots listing it and its longest run of misses."""
     return q.station_reporting_coverage(readings(spark, tables_dir))

@@ -17,20 +17,25 @@ def _positions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def station_positions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One position, town and reading count per station."""
     return sp.station_positions(readings(spark, tables_dir), materialize=True)
 
 
 def nearest_stations(spark: SparkSession, tables_dir: str, k: int = 3) -> DataFrame:
+    """Each station's ``k`` nearest other stations by great-circle distance."""
     return sp.nearest_stations(_positions(spark, tables_dir), k)
 
 
 def station_grid_density(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stations and mean availability per cell of one hundredth of a degree."""
     return sp.station_grid_density(readings(spark, tables_dir), _positions(spark, tables_dir))
 
 
 def town_centroids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Centre of each town's stations and the greatest distance from it."""
     return sp.town_centroids(_positions(spark, tables_dir))
 
 
 def station_clusters(spark: SparkSession, tables_dir: str, k: int = 8) -> DataFrame:
+    """k-means clusters of station positions with their final centres."""
     return sp.station_clusters(_positions(spark, tables_dir), k)
