@@ -132,7 +132,8 @@ def empty_risk_classifier(readings: DataFrame, smoothing: float = 20.0,
                .groupBy("number").agg(F.sum("label").alias("s_pos"), F.sum("band_rate").alias("s_exp"))
                .withColumn("lift", (F.col("s_pos") + F.lit(smoothing)) / (F.col("s_exp") + F.lit(smoothing))))
     hold = series.where(F.col("t_us") > start)
-    scored = (hold.join(cell.select("band", "is_open", "hour", "cell_rate"), ["band", "is_open", "hour"], "left")
+    cells = cell.select("band", "is_open", "hour", "cell_rate")
+    scored = (hold.join(cells, ["band", "is_open", "hour"], "left")
               .join(band, ["band", "is_open"], "left")
               .join(station.select("number", "lift"), "number", "left"))
     base = F.coalesce(F.col("cell_rate"), F.col("band_rate"), F.lit(0.0))

@@ -46,7 +46,8 @@ def peak_hours_per_town(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def availability_cube(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Percent availability by (town, day), by town, by day and overall, with a level column naming the grouping."""
+    """Percent availability by (town, day), by town, by day and overall, with
+    a level column naming the grouping."""
     return av.availability_cube(readings(spark, tables_dir))
 
 
