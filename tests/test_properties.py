@@ -108,3 +108,17 @@ def test_summaries_round_trip_and_overwrite(spark, scratch):
     assert "Latitude/Longitude:     (45.0000000000000000 / 4.0000000000000000)" in first
     rp.write_summaries(summaries.where("reading_id = 1"), path)
     assert rp.read_summaries(spark, path).count() == 1
+
+
+def test_partials_from_separate_batches_merge_to_the_direct_mean(spark, data_root):
+    from stationpulse.functions.times import utc_date
+    from stationpulse.plans.common import readings
+
+    rd = readings(spark, f"{data_root}/sf0.01")
+    split = F.lit("2026-03-15").cast("date")
+    early = av.sum_count_by_town(rd.where(utc_date("fetched_at") < split))
+    late = av.sum_count_by_town(rd.where(utc_date("fetched_at") >= split))
+    merged = as_map(av.merge_partial_means(early.unionByName(late)))
+    assert close_maps(merged, as_map(av.availability_by_town(rd)))
+    first_half = as_map(av.merge_partial_means(early.unionByName(late), end="2026-03-14"))
+    assert close_maps(first_half, as_map(av.availability_by_town(rd.where(utc_date("fetched_at") < split))))
