@@ -83,3 +83,23 @@ def test_shuffle_sizing_follows_the_input(spark, data_root):
         spark.conf.unset("spark.sql.adaptive.advisoryPartitionSizeInBytes")
         if previous:
             spark.conf.set(key, previous)
+
+
+def test_sql_town_parameter_is_bound(spark):
+    """A town holding quotes and SQL punctuation is matched literally."""
+    import datetime as dt
+
+    from stationpulse.operators.stations import town_stations_sql
+    from stationpulse.sources.readings import READINGS_SCHEMA
+
+    t0 = dt.datetime(2026, 3, 2, tzinfo=dt.timezone.utc)
+    odd = 'A"B\'; DROP VIEW stations; --'
+
+    def rec(rid, town):
+        return (rid, 1, t0, t0, "1", "n", "a", "None", town, "1", "1", "OPEN", "2", "2", "4", "Vert",
+                "x", None)
+
+    df = spark.createDataFrame([rec(1, odd), rec(2, "A"), rec(3, odd), rec(3, odd)], READINGS_SCHEMA)
+    got = sorted(r.reading_id for r in town_stations_sql(spark, df, odd).collect())
+    assert got == [1, 3]
+    assert spark.catalog.tableExists("stations")
