@@ -100,8 +100,9 @@ def test_time_labels(spark):
 
 
 @settings(max_examples=30, deadline=None)
-@given(st.lists(st.floats(min_value=-180, max_value=180, allow_nan=False).filter(
-    lambda x: x == 0 or abs(x) >= 2 ** -10), min_size=1, max_size=50))
+@given(st.lists(st.one_of(st.floats(min_value=-180, max_value=180, allow_nan=False),
+                          st.floats(min_value=-1e-3, max_value=1e-3, allow_nan=False)),
+                min_size=1, max_size=50))
 def test_fixed16_matches_exact_formatting(spark, values):
     df = spark.createDataFrame([(v,) for v in values], "x double")
     got = [r.s for r in with_fixed16(df, "x", "s").select("s").collect()]
