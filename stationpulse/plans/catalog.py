@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from stationpulse.operators import catalog as ca
 from stationpulse.plans.common import readings
 from stationpulse.session import job_dir
-from stationpulse.versions import latest_version_dir, new_version_dir
-from stationpulse.sources.catalog import read_catalog
+from stationpulse.sources.catalog import CATALOG_SCHEMA, read_catalog
 from stationpulse.sources.readings import table_path
+from stationpulse.versions import latest_version_dir, new_version_dir
 
 
 def catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -78,7 +78,6 @@ def merge_into_register(spark: SparkSession, readings_df: DataFrame, root: str,
     """One merge run: reads the latest committed register below ``root`` (or
     ``initial`` when there is none yet), merges the readings into it and
     publishes the result as the next version."""
-    from stationpulse.sources.catalog import CATALOG_SCHEMA
     current_path = latest_register_path(spark, root)
     if current_path is not None:
         register = spark.read.schema(CATALOG_SCHEMA).parquet(current_path)
@@ -93,7 +92,6 @@ def catalog_scd2_merge(spark: SparkSession, tables_dir: str, register_root: str
     """Merges the feed's latest station descriptions into the register,
     starting from the stored register, and returns the new register as
     written."""
-    from stationpulse.sources.catalog import CATALOG_SCHEMA
     root = register_root or os.path.join(job_dir(spark, "catalog_scd2_merge"), "register")
     path = merge_into_register(spark, readings(spark, tables_dir), root,
                                initial=catalog(spark, tables_dir))
