@@ -103,3 +103,16 @@ def test_sql_town_parameter_is_bound(spark):
     got = sorted(r.reading_id for r in town_stations_sql(spark, df, odd).collect())
     assert got == [1, 3]
     assert spark.catalog.tableExists("stations")
+
+
+def test_flagship_expressions_stay_in_generated_code(spark, data_root):
+    """After execution, every projection and aggregate of the headline job
+    runs inside a whole-stage code generation stage."""
+    jobs = importlib.import_module("stationpulse.plans.availability")
+    df = jobs.availability_by_town(spark, f"{data_root}/sf0.001")
+    df.collect()
+    final = plan(df).split("== Initial Plan ==")[0]
+    operators = [line.strip(" +-") for line in final.splitlines()
+                 if "Project [" in line or "HashAggregate(" in line or "Filter " in line]
+    assert operators
+    assert all(op.startswith("*(") for op in operators), operators
