@@ -116,3 +116,16 @@ def test_flagship_expressions_stay_in_generated_code(spark, data_root):
                  if "Project [" in line or "HashAggregate(" in line or "Filter " in line]
     assert operators
     assert all(op.startswith("*(") for op in operators), operators
+
+
+def test_session_setting_declares_a_deduplicated_store(spark, data_root):
+    from stationpulse.plans.common import DEDUPLICATED_SETTING, readings
+
+    try:
+        spark.conf.set(DEDUPLICATED_SETTING, "true")
+        jobs = importlib.import_module("stationpulse.plans.availability")
+        assert plan(jobs.availability_by_town(spark, f"{data_root}/sf0.001")).count("Exchange") == 2
+        assert readings(spark, f"{data_root}/sf0.001").schema["reading_id"].metadata
+    finally:
+        spark.conf.unset(DEDUPLICATED_SETTING)
+    assert not readings(spark, f"{data_root}/sf0.001").schema["reading_id"].metadata
