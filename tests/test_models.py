@@ -49,3 +49,15 @@ def test_empty_risk_auc(spark, data_root):
     pos, neg = y.sum(), len(y) - y.sum()
     auc = (ranks[y == 1].sum() - pos * (pos + 1) / 2) / (pos * neg)
     assert auc >= 0.75
+
+
+def test_empty_labels_match_brute_force(spark, data_root):
+    rd = readings(spark, f"{data_root}/sf0.001")
+    labelled = md.empty_labels(md.bike_series(rd)).select("number", "snapshot_id", "t_us", "empty", "label")
+    pdf = labelled.toPandas()
+    for _, grp in pdf.groupby("number"):
+        ts = grp.t_us.to_numpy()
+        empty = grp.empty.to_numpy()
+        for t, label in zip(ts, grp.label.to_numpy()):
+            window = (ts > t) & (ts <= t + 60 * 60_000_000)
+            assert label == int(empty[window].any())
