@@ -57,7 +57,7 @@ def test_empty_labels_match_brute_force(spark, data_root):
     pdf = labelled.toPandas()
     for _, grp in pdf.groupby("number"):
         ts = grp.t_us.to_numpy()
-        empty = grp.empty.to_numpy()
-        for t, label in zip(ts, grp.label.to_numpy()):
+        empty = grp["empty"].to_numpy()
+        for t, label in zip(ts, grp["label"].to_numpy()):
             window = (ts > t) & (ts <= t + 60 * 60_000_000)
             assert label == int(empty[window].any())
