@@ -96,8 +96,12 @@ def _is_number(kind: Column) -> Column:
     return kind.isin(*_INTEGER_KINDS, "FLOAT", "DOUBLE") | kind.startswith("DECIMAL")
 
 
-def _is_integer(kind: Column) -> Column:
-    return kind.isin(*_INTEGER_KINDS) | kind.rlike(r"^DECIMAL\(\d+,0\)$")
+def _is_integer(kind: Column, value: Column) -> Column:
+    """A JSON integer in the JSON Schema sense: a number without a fractional
+    part, however it is written (12, 3.0 and 1e2 all are)."""
+    as_double = F.try_variant_get(value, "$", "double")
+    return (kind.isin(*_INTEGER_KINDS) | kind.rlike(r"^DECIMAL\(\d+,0\)$")
+            | (kind.isin("FLOAT", "DOUBLE") & (as_double == F.floor(as_double))))
 
 
 def document_field_drift(valid: DataFrame) -> DataFrame:
@@ -130,7 +134,8 @@ def document_field_drift(valid: DataFrame) -> DataFrame:
 
 def infer_station_schema(valid: DataFrame) -> DataFrame:
     """For every key found in any station record: the type its non-null
-    values share ('bigint', 'double', 'boolean', else 'string') and whether
+    values share ('bigint' when all are numbers without a fractional part,
+    'double' when all are numbers, 'boolean', else 'string') and whether
     some record lacks it or holds null. Records become rows and the per-key
     summary is a combinable aggregate."""
     elems = (valid.select(F.explode("elements").alias("elem"))
@@ -141,7 +146,7 @@ def infer_station_schema(valid: DataFrame) -> DataFrame:
     non_null = F.col("kind") != "VOID"
     per_key = entries.groupBy("key").agg(
         F.count(F.when(non_null, 1)).alias("present"),
-        F.count(F.when(non_null & ~_is_integer(F.col("kind")), 1)).alias("not_int"),
+        F.count(F.when(non_null & ~_is_integer(F.col("kind"), F.col("value")), 1)).alias("not_int"),
         F.count(F.when(non_null & ~_is_number(F.col("kind")), 1)).alias("not_number"),
         F.count(F.when(non_null & (F.col("kind") != "BOOLEAN"), 1)).alias("not_bool"))
     data_type = (F.when(F.col("present") == 0, "string")

@@ -93,13 +93,13 @@ def test_fields_drift_and_schema(spark):
 
 
 def test_infer_schema_kinds(spark):
-    vals = [{"a": 1, "b": 1.5, "c": True, "d": "x", "e": None},
-            {"a": 2, "b": 2, "c": False, "d": 3}]
+    vals = [{"a": 1, "b": 1.5, "c": True, "d": "x", "e": None, "f": 3.0},
+            {"a": 2, "b": 2, "c": False, "d": 3, "f": 7}]
     rows = [(1, T0, "p", body({"fields": ["a"], "values": vals}))]
     got = {r.field: (r.data_type, r.nullable)
            for r in fd.infer_station_schema(fd.valid_documents(docs_frame(spark, rows))).collect()}
     assert got == {"a": ("bigint", False), "b": ("double", False), "c": ("boolean", False),
-                   "d": ("string", False), "e": ("string", True)}
+                   "d": ("string", False), "e": ("string", True), "f": ("bigint", False)}
 
 
 def test_dedup_keeps_first_copy(spark):
@@ -192,3 +192,38 @@ def test_feed_field_factors(spark):
     bikes = {r.value for r in fd.feed_field_factors(valid, "available_bikes").collect()}
     assert bikes == {"5", "6", None}
     assert fd.feed_field_factors(valid, "colour").collect() == []
+
+
+def test_feed_jobs_match_their_sql_on_odd_documents(spark, scratch):
+    """Made-up documents with every JSON kind, non-object records, nested
+    values and bad bytes: each feed job returns what its SQL states."""
+    from stationpulse.plans import feed as feed_jobs
+    from stationpulse.plans.sql import load
+
+    from tests.helpers import same_rows
+
+    vals = [{"a": 1, "b": 1.5, "c": True, "d": "x", "e": None, "f": 3.0, "g": 100.0, "h": "1"},
+            {"a": 2, "b": 2, "c": False, "d": 3, "f": 7, "g": -4, "h": 2}, 5, None, "s",
+            {"i": [1, 2], "j": {"k": 1}, "commune": "T", "status": "OPEN",
+             "available_bikes": 1, "available_bike_stands": "3"}]
+    odd = json.dumps({"fields": ["a", "zone"], "values": vals}).encode().replace(b"100.0", b"1e2")
+    rows = DOCS + [(11, T0, "archive/odd.json", odd)]
+    tables = f"{scratch}/tables"
+    docs_frame(spark, rows).coalesce(1).write.parquet(f"{tables}/feed_documents.parquet")
+    names = ["feed_fields", "feed_ingest", "feed_quarantine", "document_field_drift",
+             "feed_field_factors", "stations_infer_schema", "feed_availability_by_town",
+             "document_dedup"]
+    con = duck_feed(tables)
+    for name in names:
+        ok, why = same_rows(getattr(feed_jobs, name)(spark, tables).collect(),
+                            con.execute(load(name)).fetchall())
+        assert ok, f"{name}: {why}"
+
+
+def duck_feed(tables):
+    import duckdb
+
+    con = duckdb.connect()
+    con.execute("SET TimeZone='UTC'")
+    con.execute(f"CREATE VIEW feed_documents AS SELECT * FROM read_parquet('{tables}/feed_documents.parquet')")
+    return con
