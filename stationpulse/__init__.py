@@ -13,7 +13,13 @@ Layout:
 - ``operators``: DataFrame -> DataFrame building blocks grouped by theme.
 - ``plans``: end-to-end jobs, one per named query, taking a Spark session and
   the folder that holds the input tables.
-- ``streaming``: Structured Streaming jobs over arriving readings.
+- ``streaming``: Structured Streaming jobs over arriving readings and feed
+  files.
+- ``session``: a local session for tests, the shared work folder taken from
+  ``spark.checkpoint.dir``, and shuffle sizing from the input size.
+- ``versions``: outputs written as new version folders, read back newest
+  first.
+- ``cli``: ``python -m stationpulse <job> <tables_dir>`` or ``spark-submit``.
 """
 
 __version__ = "0.1.0"

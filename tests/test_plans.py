@@ -129,3 +129,16 @@ def test_session_setting_declares_a_deduplicated_store(spark, data_root):
     finally:
         spark.conf.unset(DEDUPLICATED_SETTING)
     assert not readings(spark, f"{data_root}/sf0.001").schema["reading_id"].metadata
+
+
+def test_command_line_writes_a_new_output_folder(spark, data_root, scratch):
+    from stationpulse.cli import main
+
+    out = f"{scratch}/report"
+    assert main(["availability_by_town", f"{data_root}/sf0.001", "--output", out]) == 0
+    written = spark.read.parquet(out)
+    assert written.columns == ["town", "percent"] and written.count() > 0
+    import pytest
+
+    with pytest.raises(Exception):
+        main(["availability_by_town", f"{data_root}/sf0.001", "--output", out])
