@@ -3,6 +3,8 @@ columns, and pushed-down filters for the one-town job."""
 
 import importlib
 
+import pytest
+
 
 def plan(df):
     return df._jdf.queryExecution().executedPlan().toString()
@@ -138,7 +140,5 @@ def test_command_line_writes_a_new_output_folder(spark, data_root, scratch):
     assert main(["availability_by_town", f"{data_root}/sf0.001", "--output", out]) == 0
     written = spark.read.parquet(out)
     assert written.columns == ["town", "percent"] and written.count() > 0
-    import pytest
-
     with pytest.raises(Exception):
         main(["availability_by_town", f"{data_root}/sf0.001", "--output", out])
