@@ -1,5 +1,8 @@
-"""Plan shape of the headline job: one scan, no union, no Python, pruned
-columns, and pushed-down filters for the one-town job."""
+"""Plan shape and run-time settings: the headline job scans once with pruned
+columns, no union and no Python, combines hot keys before shuffling and stays
+in generated code; filters and SQL parameters are pushed down and bound; the
+deduplicated-store setting and shuffle sizing work; the command-line runner
+lists, runs and writes jobs."""
 
 import importlib
 
