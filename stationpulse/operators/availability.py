@@ -88,13 +88,18 @@ def _mean_percent(scored: DataFrame, keys: Sequence[str | Column],
     return scored.groupBy(*keys).agg(*aggs)
 
 
-def availability_by_town(readings: DataFrame, rule: str = "open_only") -> DataFrame:
-    """Percent availability per town, sorted by town in code-point order.
+def town_percents(readings: DataFrame, rule: str = "open_only") -> DataFrame:
+    """Percent availability per town, in no particular order.
 
     One scan, one dedup shuffle of narrow rows, one partial/final aggregate.
     Towns are compared exactly; readings with a null town are left out."""
     scored = scored_readings(readings, rule).where(F.col("town").isNotNull())
-    return _mean_percent(scored, ["town"]).orderBy("town")
+    return _mean_percent(scored, ["town"])
+
+
+def availability_by_town(readings: DataFrame, rule: str = "open_only") -> DataFrame:
+    """Percent availability per town, sorted by town in code-point order."""
+    return town_percents(readings, rule).orderBy("town")
 
 
 def availability_by_town_per_snapshot(readings: DataFrame,
