@@ -55,11 +55,12 @@ def near_duplicates(documents: DataFrame, shingle_words: int = 5, similarity_per
     usable = signed.where("doc_id is not null and n_shingles > 0")
 
     # One document stands for all with the same set.
-    classes = usable.groupBy("set_key").agg(F.min("doc_id").alias("doc_id"))
+    classes = stored(usable.groupBy("set_key").agg(F.min("doc_id").alias("doc_id")), "near_duplicates")
     banded = (usable.join(classes, ["set_key", "doc_id"])
               .select(F.xxhash64("set_key").alias("node"), "doc_id", "n_shingles", F.explode("bands").alias("band")))
-    centres = banded.groupBy("band").agg(F.min("node").alias("centre"), F.max("node").alias("other"))
-    candidates = components(banded.join(centres.where("centre != other"), "band")
+    centres = stored(banded.groupBy("band").agg(F.min("node").alias("centre"), F.max("node").alias("other"))
+                     .where("centre != other"), "near_duplicates")
+    candidates = components(banded.join(centres, "band")
                             .select(F.col("node").alias("a"), F.col("centre").alias("b")))
 
     links = _confirmed(rows, signed, classes, candidates, shingle_words, similarity_percent)
