@@ -8,19 +8,62 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stationpulse.llm.language_id import identify, learn_languages
+from stationpulse.llm.licenses import find_licenses
 from stationpulse.llm.line_dedup import remove_repeated_passages
 from stationpulse.llm.mixing import mix, taken_words
 from stationpulse.llm.near_duplicates import near_duplicates
 from stationpulse.llm.packing import pack, token_pieces
+from stationpulse.llm.quality import judge
+from stationpulse.llm.scoring import score_texts
 
 
 def documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir}/documents.parquet")
 
 
+def fold(folds: int) -> Column:
+    """Deals documents into folds by a checksum of their id."""
+    return F.crc32(F.encode(F.col("doc_id").cast("string"), "UTF-8")) % folds
+
+
+def languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The language of every document, learnt from four of five folds."""
+    rows = documents(spark, tables_dir).select("doc_id", "text", "lang", F.coalesce(fold(5) == 0, F.lit(False)).alias("held_out"))
+    model = learn_languages(rows.where("not held_out").select("text", "lang"))
+    return rows.select("doc_id", "held_out", identify(F.col("text"), model, spark).alias("found")).select(
+        "doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score")
+
+
+def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Size and repetition of every document, and whether quality rules keep it."""
+    return judge(documents(spark, tables_dir))
+
+
+def license_notices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The licenses that documents name, in exact phrases or in notices with errors."""
+    found = find_licenses(documents(spark, tables_dir))
+    phrases = F.filter("matches", lambda m: m["phrase"])
+    labels = lambda matches: F.array_join(F.array_sort(F.array_distinct(F.transform(matches, lambda m: m["label"]))), ",")
+    starts = F.transform(phrases, lambda m: m["first_word"])
+    # A phrase counts in full, a notice less for each error.
+    weight = F.transform("matches", lambda m: 1 - m["errors"] / F.lit(10.0))
+    return found.select("doc_id", "n_words", F.size(phrases).cast("long").alias("n_base"), F.array_min(starts).alias("first_word"),
+                        F.array_max(starts).alias("last_word"), labels(phrases).alias("base_labels"), labels(F.col("matches")).alias("labels"),
+                        F.coalesce(F.array_max(weight), F.lit(0.0)).alias("score"))
+
+
+def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Scores of every document by models learnt from six of seven folds."""
+    rows = documents(spark, tables_dir)
+    held_out = F.coalesce(fold(7) == 2, F.lit(False))
+    return score_texts(rows, learn_from=~held_out).select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
 def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of documents that share at least 85 % of their three-word shingles."""
     return near_duplicates(documents(spark, tables_dir), shingle_words=3, similarity_percent=85)

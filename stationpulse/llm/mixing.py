@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from stationpulse.llm.expressions import let
+
 WORD = r"[^\x20\x09-\x0D]+"
 #: Documents of a source whose places are worked out by one task at a time.
 STRETCH_ROWS = 20_000
@@ -55,7 +57,8 @@ def mix(documents: DataFrame, weights: list[int], most_repeats: int = 3, block_w
 
     Reads ``doc_id``, ``source`` and ``text``. Returns two tables:
 
-    - one row per document: ``doc_id``, ``size`` (its words), ``source``,
+    - one row per document: ``doc_id``, ``text_key`` (a hash of its text), ``size``
+      (its words), ``source``,
       ``source_size``, ``target`` (see :func:`source_targets`) and ``place``,
       where its words begin among those of its source;
     - the pieces that the mix reads: ``doc_id``, ``source``, ``place``,
@@ -67,8 +70,9 @@ def mix(documents: DataFrame, weights: list[int], most_repeats: int = 3, block_w
     ``most_repeats`` times. Null and empty texts have no words and no pieces;
     a null source is a source. Rows that repeat a ``doc_id`` count one by one.
     """
-    rows = documents.select("doc_id", F.col("source").cast("string").alias("source"), n_words(F.col("text")).alias("size"))
-    rows = rows.withColumn("stretch", F.pmod(F.xxhash64("doc_id", "size"), F.lit(_stretches(documents))))
+    rows = documents.select("doc_id", F.xxhash64("text").alias("text_key"), F.col("source").cast("string").alias("source"),
+                            n_words(F.col("text")).alias("size"))
+    rows = rows.withColumn("stretch", F.pmod(F.xxhash64("doc_id", "text_key"), F.lit(_stretches(documents))))
 
     stretches = rows.groupBy("source", "stretch").agg(F.sum("size").alias("stretch_size"))
     sources = source_targets(stretches.groupBy("source").agg(F.sum("stretch_size").alias("source_size")), weights, most_repeats)
@@ -76,11 +80,11 @@ def mix(documents: DataFrame, weights: list[int], most_repeats: int = 3, block_w
         stretches.withColumn("begin", F.sum("stretch_size").over(Window.partitionBy("source").orderBy("stretch")) - F.col("stretch_size"))
         .join(sources.withColumnRenamed("source", "s"), F.col("source").eqNullSafe(F.col("s")))
         .select(F.col("source").alias("s"), F.col("stretch").alias("k"), "begin", "source_size", "target"))
-    within = Window.partitionBy("source", "stretch").orderBy("doc_id", "size").rowsBetween(Window.unboundedPreceding, 0)
+    within = Window.partitionBy("source", "stretch").orderBy("doc_id", "text_key").rowsBetween(Window.unboundedPreceding, 0)
     placed = (
         rows.withColumn("end", F.sum("size").over(within))
         .join(places, F.col("source").eqNullSafe(F.col("s")) & (F.col("stretch") == F.col("k")))
-        .select("doc_id", "size", "source", "source_size", "target", (F.col("begin") + F.col("end") - F.col("size")).alias("place")))
+        .select("doc_id", "text_key", "size", "source", "source_size", "target", (F.col("begin") + F.col("end") - F.col("size")).alias("place")))
 
     block = F.lit(block_words)
     last = F.col("place") + F.col("size") - 1
@@ -130,3 +134,31 @@ def taken_words(mixed: tuple[DataFrame, DataFrame]) -> DataFrame:
     # A text without words shares its place with the next one.
     return (documents.join(read, F.col("source").eqNullSafe(F.col("s")) & (F.col("place") == F.col("p")), "left")
             .withColumn("taken", F.coalesce(F.when(F.col("size") > 0, F.col("read")), F.lit(0))).drop("s", "p", "read"))
+
+
+def mixed_documents(documents: DataFrame, weights: list[int], most_repeats: int = 3, block_words: int = 256) -> DataFrame:
+    """The documents of a mix, each as often as the mix reads it.
+
+    Keeps the columns of ``documents``. A document comes whole for each time that
+    all its words are read, and once more with the words that are read one time
+    more. One that is not read, as texts without words, is left out. Rows that
+    repeat a ``doc_id`` and its text are read alike.
+    """
+    placed, pieces = mix(documents, weights, most_repeats, block_words)
+    parts = pieces.groupBy(F.col("source").alias("s"), F.col("place").alias("p")).agg(
+        F.sort_array(F.collect_list(F.struct("piece_start", "piece_words", "times"))).alias("pieces"))
+    read = (placed.where("size > 0").join(parts, F.col("source").eqNullSafe(F.col("s")) & (F.col("place") == F.col("p")))
+            .groupBy(F.col("doc_id").alias("id"), F.col("text_key").alias("key"))
+            .agg(F.min(F.struct("place", "size", "pieces")).alias("read")))
+    rows = documents.select(F.struct("*").alias("row"), F.col("doc_id").alias("doc"), F.col("text").alias("whole"), F.xxhash64("text").alias("text_key"))
+    joined = rows.join(read, F.col("doc").eqNullSafe(F.col("id")) & (F.col("text_key") == F.col("key")))
+    pieces_read = F.col("read.pieces")
+    covered = F.aggregate(pieces_read, F.lit(0).cast("long"), lambda n, p: n + p["piece_words"])
+    times = F.when(covered == F.col("read.size"), F.array_min(F.transform(pieces_read, lambda p: p["times"]))).otherwise(0)
+    more = F.filter(pieces_read, lambda p: p["times"] > F.col("times"))
+    words = F.regexp_extract_all("whole", F.lit(WORD + r"[\x20\x09-\x0D]*"), F.lit(0))
+    part = let(words, lambda words: F.array_join(F.flatten(F.transform(F.col("more"), lambda p: F.slice(
+        words, (p["piece_start"] + 1).cast("int"), p["piece_words"].cast("int")))), ""))
+    texts = F.concat(F.array_repeat("whole", F.col("times").cast("int")), F.when(F.size("more") > 0, F.array(part)).otherwise(F.array()))
+    return (joined.withColumn("times", times).withColumn("more", more).select("row", F.explode(texts).alias("text"))
+            .select(*(F.col("text") if c == "text" else F.col("row")[c].alias(c) for c in documents.columns)))

@@ -3,7 +3,7 @@ from collections import Counter
 
 import pytest
 
-from stationpulse.llm.mixing import mix, source_targets, taken_words
+from stationpulse.llm.mixing import mix, mixed_documents, source_targets, taken_words
 
 
 def fill(sizes, weights, repeats):
@@ -50,3 +50,19 @@ def test_mix_takes_targets_and_repeats(spark):
 
 def test_empty_table(spark):
     assert taken_words(mix(spark.createDataFrame([], "doc_id long, source string, text string"), [1])).count() == 0
+
+
+def test_mixed_documents_hold_the_words_that_the_mix_reads(spark):
+    rng = random.Random(1)
+    rows = [(i, rng.choice(["hot"] * 6 + ["b", None]), " ".join(f"w{k}" for k in range(rng.choice([0, 1, 3, 40, 900]))), i) for i in range(300)]
+    documents = spark.createDataFrame([*rows, (None, "b", None, 0)], "doc_id long, source string, text string, times int")
+    found = mixed_documents(documents, [1, 2, 3]).collect()
+    taken, sizes, texts = Counter(), Counter(), {r[0]: r[2] for r in rows}
+    for i, source, text, _ in rows:
+        sizes[source] += len(text.split())
+    for r in found:
+        taken[r.source] += len(r.text.split())
+        assert r.times == r.doc_id and (r.text == texts[r.doc_id] or set(r.text.split()) < set(texts[r.doc_id].split()))
+    targets = fill(dict(sizes), [1, 2, 3], 3)
+    assert all(abs(taken[s] - targets[s]) <= 256 for s in sizes)
+    assert max(Counter(r.doc_id for r in found).values()) <= 3
