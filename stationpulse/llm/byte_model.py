@@ -63,15 +63,19 @@ def learn(grams: DataFrame, labels: int = 1) -> ByteModel:
     if not totals:
         return ByteModel([], labels)
     least = F.create_map(*(F.lit(x) for label, total in totals.items() for x in (label, total / RAREST)))
-    return ByteModel(sums.where(F.col("count") >= least[F.col("label")]).collect(), labels)
+    context = ["label", "length", F.shiftright("code", 8).alias("context")]
+    kept = sums.where(F.col("count") >= least[F.col("label")]).withColumn("context", F.shiftright("code", 8))
+    rows = kept.join(sums.groupBy(*context).agg(F.sum("count").alias("total")), ["label", "length", "context"])
+    return ByteModel(rows.select("label", "length", "code", "count", "total").collect(), labels)
 
 
 class ByteModel:
     """Costs in bits of each byte after each context, for each label."""
 
-    def __init__(self, grams: Sequence[tuple[int, int, int, int]], labels: int):
-        """``grams``: label, length, code and count of each n-gram."""
-        table = np.array([tuple(g) for g in grams], dtype=np.int64).reshape(-1, 4)
+    def __init__(self, grams: Sequence[tuple[int, int, int, int, int]], labels: int):
+        """``grams``: label, length, code and count of each n-gram, and the
+        count of its context, with any byte after it."""
+        table = np.array([tuple(g) for g in grams], dtype=np.int64).reshape(-1, 5)
         known = np.unique([*table[table[:, 1] == 1, 2], *START])
         self.symbol = np.zeros(256, dtype=np.int64)  # 0: all other bytes
         self.symbol[known] = np.arange(1, len(known) + 1)
@@ -88,8 +92,10 @@ class ByteModel:
                 shorter = chances[-1][self._find(length - 2, contexts & ((1 << 8 * (length - 2)) - 1))]
             counts = np.zeros((len(contexts), self.width, labels))
             counts[np.searchsorted(contexts, own[:, 2] >> 8), self.symbol[own[:, 2] & 255], own[:, 0]] = own[:, 3]
+            total = np.zeros((len(contexts), 1, labels))
+            total[np.searchsorted(contexts, own[:, 2] >> 8), 0, own[:, 0]] = own[:, 4]
             self.contexts.append(contexts)
-            chances.append(_smoothed(counts, shorter, weight))
+            chances.append(_smoothed(counts, total, shorter, weight))
         self.costs = -np.log2(np.concatenate(chances)).astype(np.float32).reshape(-1, labels)
         self.next = self._arcs(known).ravel()
         self.start = 0
@@ -149,12 +155,11 @@ class ByteModel:
         return found
 
 
-def _smoothed(counts: np.ndarray, shorter: np.ndarray, weight: np.ndarray) -> np.ndarray:
-    """Chances after each context: discounted counts for seen bytes, and for the
-    others what the shorter context says, scaled to the escape's share."""
-    total, seen = counts.sum(axis=1, keepdims=True), counts > 0
-    some = np.maximum(total, 1)
-    escape = DISCOUNT * seen.sum(axis=1, keepdims=True) / some
+def _smoothed(counts: np.ndarray, total: np.ndarray, shorter: np.ndarray, weight: np.ndarray) -> np.ndarray:
+    """Chances after each context: discounted counts for the bytes that have an
+    arc, and for the others what the shorter context says, scaled to the rest."""
+    seen, some = counts > 0, np.maximum(total, 1)
+    escape = 1 - (np.where(seen, counts - DISCOUNT, 0) / some).sum(axis=1, keepdims=True)
     others = (shorter * weight[None, :, None] * ~seen).sum(axis=1, keepdims=True)
     left = others > 1e-12
     chance = np.where(seen, (counts - DISCOUNT) / some / np.where(left, 1, 1 - escape), shorter * escape / np.where(left, others, 1))

@@ -1,15 +1,19 @@
 """Language-model scores of documents.
 
-Texts are read by a weighted automaton of smoothed byte n-grams with failure
-arcs (:mod:`byte_model`), next to a plain add-one score from the counts of all
-words. The word counts grow with the corpus, so they are never gathered in one
-place: documents are read in chunks, each chunk asks for the counts of its
-distinct words, and the answers are joined to the chunk again.
+The model is a weighted automaton over words. A word after which some words are
+frequent is a state, with an arc for each of these; any other word is reached
+over a failure arc, by its own chance. A text is read once from left to right.
+
+The states and arcs are frequent by definition, so their number has a bound. The
+counts of all words grow with the corpus and are never gathered in one place:
+documents are read in chunks, each chunk asks for the counts of its distinct
+words, and the answers are joined to the chunk again.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -18,18 +22,44 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stationpulse.llm.byte_model import GRAM_SCHEMA, gram_rows, learn
 from stationpulse.llm.storage import stored
-from stationpulse.llm.words import slices, text_bytes, word_hashes
+from stationpulse.llm.words import scramble, slices, text_bytes, word_hashes
 
 #: Stands for the end of a text among the words.
 END = np.uint64(0x656E64)
-END_MARK = b"\n"
+#: Words and pairs have a state or an arc if they are at least one in this many,
+#: so there are at most this many of each.
+RAREST = 1 << 19
+#: What the arcs of a state leave to its failure arc, for each arc.
+DISCOUNT = 0.5
 #: Words of the corpus for each task that adds up their counts.
 TASK_WORDS = 8_000_000
 
-_CHUNKS = ("chunk long, task long, words binary, learnt binary, "
-           "doc_ids array<long>, lengths binary, documents binary, scores array<double>, sizes array<long>")
+_TALLY = "task long, keys binary, counts binary"
+_CHUNKS = ("chunk long, task long, keys binary, doc_ids array<long>, lengths binary, documents binary, "
+           "scores array<double>, sizes array<long>")
+
+
+class Automaton(NamedTuple):
+    """States are places in ``words``; an arc is ``state << 32 | next word``."""
+
+    words: np.ndarray
+    failure: np.ndarray
+    arcs: np.ndarray
+    weights: np.ndarray
+
+    def read(self, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """For each token after the one before it (the first begins a text): the
+        weight of the arcs taken, and whether the token's own chance comes on top."""
+        if not len(self.words):
+            return np.zeros(len(tokens)), np.ones(len(tokens), dtype=bool)
+        pairs, state, known = _pairs(self.words, tokens)
+        weight, failed = np.where(state >= 0, self.failure[state], 0.0), np.ones(len(tokens), dtype=bool)
+        if len(self.arcs):
+            at = np.minimum(np.searchsorted(self.arcs, pairs), len(self.arcs) - 1)
+            found = known & (self.arcs[at] == pairs)
+            weight[found], failed[found] = self.weights[at[found]], False
+        return weight, failed
 
 
 def score_texts(documents: DataFrame, learn_from: Column) -> DataFrame:
@@ -39,88 +69,156 @@ def score_texts(documents: DataFrame, learn_from: Column) -> DataFrame:
     A-Z counts as a-z) and one end for each text; a null text is empty. Returns
     for each row ``doc_id``, ``n_tokens``, ``n_known`` (tokens that were learnt),
     ``train_tokens`` (tokens learnt from), ``base_score`` (log10 of the tokens'
-    chances from counts plus one) and ``score`` (log10 of the automaton's chance
-    of the same tokens). Null and repeated ids are scored row by row.
+    own chances, from counts plus one; all words never learnt are one) and
+    ``score`` (log10 of the text's chance under the automaton). Null and repeated
+    ids are scored row by row.
     """
     rows = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"),
                             F.coalesce(learn_from, F.lit(False)).alias("learnt"))
-    spark = documents.sparkSession
-    model = spark.sparkContext.broadcast(learn(rows.where("learnt").select("text").mapInArrow(_grams, GRAM_SCHEMA)))
-    words = rows.select(F.sum(F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+")))).first()[0] or 0
-    tasks = words // TASK_WORDS + 1
+    learnt = rows.where("learnt").select("text")
+    tasks = (rows.select(F.sum(F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+")))).first()[0] or 0) // TASK_WORDS + 1
+
+    tallied = learnt.mapInArrow(lambda batches: _tally(batches, tasks), _TALLY)
+    counts = stored(tallied.groupBy("task").applyInPandas(
+        _add_up, _TALLY + ", distinct long, total long"), "scoring")
+    seen = counts.agg(F.sum("distinct").alias("distinct"), F.sum("total").alias("total")).first()
+    total, whole = seen["total"] or 0, (seen["total"] or 0) + (seen["distinct"] or 0) + 1
+    model = documents.sparkSession.sparkContext.broadcast(_automaton(learnt, counts, tasks, total, whole))
 
     chunks = stored(rows.mapInArrow(lambda batches: _chunks(batches, model.value, tasks), _CHUNKS), "scoring")
-    counts = stored(chunks.where("words is not null").select("chunk", "task", "words", "learnt")
-                    .groupBy("task").applyInPandas(_counts, "chunk long, task long, counts binary, distinct long, learnt long"), "scoring")
-    seen = counts.groupBy("task").agg(F.max("distinct").alias("distinct"), F.max("learnt").alias("learnt")).agg(
-        F.sum("distinct").alias("distinct"), F.sum("learnt").alias("learnt")).first()
-    train_tokens, distinct = seen["learnt"] or 0, seen["distinct"] or 0
-    read = chunks.where("words is null").select("chunk", "doc_ids", "lengths", "documents", "scores", "sizes")
-    return (read.groupBy("chunk").cogroup(counts.select("chunk", "task", "counts").groupBy("chunk"))
-            .applyInPandas(lambda own, answers: _scores(own, answers, train_tokens + distinct + 1),
+    answers = (chunks.where("keys is not null").select("chunk", "task", "keys").groupBy("task")
+               .cogroup(counts.select("task", "keys", "counts").groupBy("task"))
+               .applyInPandas(_answer, "chunk long, task long, counts binary"))
+    read = chunks.where("keys is null").select("chunk", "doc_ids", "lengths", "documents", "scores", "sizes")
+    return (read.groupBy("chunk").cogroup(answers.groupBy("chunk"))
+            .applyInPandas(lambda own, answers: _scores(own, answers, whole),
                            "doc_id long, n_tokens long, n_known long, base_score double, score double")
-            .select("doc_id", "n_tokens", "n_known", F.lit(train_tokens).cast("long").alias("train_tokens"), "base_score", "score"))
+            .select("doc_id", "n_tokens", "n_known", F.lit(total).cast("long").alias("train_tokens"), "base_score", "score"))
+
+
+def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The words of each text with an end after them, and the number of both."""
+    hashes, first = word_hashes(*text_bytes(texts))
+    return np.insert(hashes, first[1:], END), np.diff(first) + 1
+
+
+def _pairs(words: np.ndarray, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each token with the one before: the pair, the first one's place among
+    ``words`` (-1 if it is none), and whether both have one."""
+    at = np.minimum(np.searchsorted(words, tokens), len(words) - 1)
+    place = np.where(words[at] == tokens, at, -1)
+    end = np.searchsorted(words, END)
+    before = np.concatenate(([end if end < len(words) and words[end] == END else -1], place[:-1]))[:len(place)]
+    return before << 32 | np.maximum(place, 0), before, (before >= 0) & (place >= 0)
+
+
+def _automaton(learnt: DataFrame, counts: DataFrame, tasks: int, total: int, whole: int) -> Automaton:
+    """Learns the states and arcs: both words of a frequent pair are frequent, so
+    only pairs of such words are counted."""
+    least = total / RAREST
+
+    def frequent(tables: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for keys, times in ((np.frombuffer(k, dtype=np.int64), np.frombuffer(c, dtype=np.int64)) for table in tables
+                            for k, c in zip(table.column("keys").to_pylist(), table.column("counts").to_pylist())):
+            yield pa.RecordBatch.from_arrays([pa.array(keys[times >= least]), pa.array(times[times >= least])], ["key", "count"])
+
+    def collected(table: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+        found = table.select("keys", "counts").mapInArrow(frequent, "key long, count long").toArrow()
+        return found.column("key").to_numpy(), found.column("count").to_numpy()
+
+    words, times = collected(counts)
+    words = words.view(np.uint64)
+    order = np.argsort(words)
+    words, times = words[order], times[order]
+    if not len(words):
+        return Automaton(words, np.zeros(0), np.zeros(0, dtype=np.int64), np.zeros(0))
+    shared = learnt.sparkSession.sparkContext.broadcast(words)
+    pairs, pair_times = collected(learnt.mapInArrow(lambda batches: _tally(batches, tasks, shared.value), _TALLY)
+                                  .groupBy("task").applyInPandas(_add_up, _TALLY + ", distinct long, total long"))
+    order = np.argsort(pairs)
+    pairs, pair_times = pairs[order], pair_times[order]
+    state, word = pairs >> 32, pairs & 0xFFFFFFFF
+    chance = (pair_times - DISCOUNT) / times[state]
+    left = 1 - np.bincount(state, weights=chance, minlength=len(words))
+    others = 1 - np.bincount(state, weights=(times[word] + 1) / whole, minlength=len(words))
+    return Automaton(words, np.log10(np.maximum(left, 1e-12) / np.maximum(others, 1e-12)), pairs, np.log10(chance))
+
+
+def _cuts(keys: np.ndarray, tasks: int) -> Iterator[tuple[int, int, int]]:
+    """Deals sorted, evenly spread keys to tasks by ranges: task, begin and end."""
+    steps = np.array([k * 2 ** 64 // tasks for k in range(1, tasks)], dtype=np.uint64)
+    ends = [0, *np.searchsorted(keys, steps), len(keys)]
+    return ((task, a, b) for task, (a, b) in enumerate(zip(ends, ends[1:])) if b > a)
+
+
+def _tally(batches: Iterator[pa.RecordBatch], tasks: int, words: np.ndarray | None = None) -> Iterator[pa.RecordBatch]:
+    """Counts the words of each part of a batch, or the pairs of ``words``."""
+    for batch in (part for whole in batches for part in slices(whole)):
+        keys, _ = _tokens(batch.column("text"))
+        if words is not None:
+            pairs, _, known = _pairs(words, keys)
+            keys = pairs[known]
+        keys, counts = np.unique(keys, return_counts=True)
+        spread = keys
+        if words is not None:
+            spread = scramble(keys.view(np.uint64))
+            order = np.argsort(spread)
+            keys, counts, spread = keys[order], counts[order], spread[order]
+        rows = [{"task": task, "keys": keys[a:b].tobytes(), "counts": counts[a:b].astype(np.int64).tobytes()} for task, a, b in _cuts(spread, tasks)]
+        yield pa.RecordBatch.from_pylist(rows, pa.schema([("task", pa.int64()), ("keys", pa.binary()), ("counts", pa.binary())]))
 
 
-def _streams(texts: pa.Array) -> list[bytes]:
-    """The texts as the automaton reads them: words with a space after each, and an end."""
-    split = ((text or "").encode().lower().split() for text in texts.to_pylist())
-    return [b" ".join([*words, END_MARK]) for words in split]
+def _joined(column: pd.Series, kind: type) -> np.ndarray:
+    return np.concatenate([np.frombuffer(x, dtype=kind) for x in column]) if len(column) else np.zeros(0, dtype=kind)
 
 
-def _grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in (part for whole in batches for part in slices(whole)):
-        yield gram_rows(0, _streams(batch.column("text")))
+def _add_up(tallies: pd.DataFrame) -> pd.DataFrame:
+    keys, place = np.unique(_joined(tallies["keys"], np.uint64), return_inverse=True)
+    counts = np.bincount(place, weights=_joined(tallies["counts"], np.int64)).astype(np.int64)
+    return pd.DataFrame({"task": tallies["task"].iloc[:1], "keys": [keys.tobytes()], "counts": [counts.tobytes()],
+                         "distinct": len(keys), "total": counts.sum()})
 
 
-def _chunks(batches: Iterator[pa.RecordBatch], model, tasks: int) -> Iterator[pa.RecordBatch]:
+def _chunks(batches: Iterator[pa.RecordBatch], model: Automaton, tasks: int) -> Iterator[pa.RecordBatch]:
     """For each chunk of documents a row with its texts' words, and rows that
     ask for the counts of its distinct words, by task."""
-    schema = pa.schema([("chunk", pa.int64()), ("task", pa.int64()), ("words", pa.binary()), ("learnt", pa.binary()),
-                        ("doc_ids", pa.list_(pa.int64())), ("lengths", pa.binary()), ("documents", pa.binary()),
-                        ("scores", pa.list_(pa.float64())), ("sizes", pa.list_(pa.int64()))])
+    schema = pa.schema([("chunk", pa.int64()), ("task", pa.int64()), ("keys", pa.binary()), ("doc_ids", pa.list_(pa.int64())),
+                        ("lengths", pa.binary()), ("documents", pa.binary()), ("scores", pa.list_(pa.float64())), ("sizes", pa.list_(pa.int64()))])
     chunk = TaskContext.get().partitionId() << 32
     for batch in (part for whole in batches for part in slices(whole)):
-        scores = model.bits(_streams(batch.column("text")))[:, 0] * -np.log10(2)
-        data, bounds = text_bytes(batch.column("text"))
-        hashes, first = word_hashes(data, bounds)
-        count = len(batch)
-        owner = np.concatenate((np.repeat(np.arange(count, dtype=np.uint32), np.diff(first)), np.arange(count, dtype=np.uint32)))
-        hashes = np.concatenate((hashes, np.full(count, END)))
-        order = np.argsort(hashes, kind="stable")
-        hashes, owner = hashes[order], owner[order]
-        begin = np.flatnonzero(np.concatenate(([True], hashes[1:] != hashes[:-1])))
-        distinct, lengths = hashes[begin], np.diff(begin, append=len(hashes)).astype(np.uint32)
-        learnt = np.add.reduceat(batch.column("learnt").to_numpy(zero_copy_only=False)[owner].astype(np.int64), begin)
-        rows = [{"chunk": chunk, "doc_ids": batch.column("doc_id").to_pylist(), "lengths": lengths.tobytes(), "documents": owner.tobytes(),
-                 "scores": scores, "sizes": np.diff(first) + 1}]
-        # Words are dealt to tasks by ranges of their hashes, so a chunk's answers come back in its own order.
-        cuts = np.searchsorted(distinct, (np.arange(1, tasks) * (2 ** 64 // tasks)).astype(np.uint64) if tasks > 1 else np.zeros(0, np.uint64))
-        for task, (a, b) in enumerate(zip([0, *cuts], [*cuts, len(distinct)])):
-            if b > a:
-                rows.append({"chunk": chunk, "task": task, "words": distinct[a:b].tobytes(), "learnt": learnt[a:b].astype(np.uint32).tobytes()})
+        tokens, sizes = _tokens(batch.column("text"))
+        weight, failed = model.read(tokens)
+        owner = np.repeat(np.arange(len(batch), dtype=np.uint32), sizes)
+        scores = np.bincount(owner, weights=weight, minlength=len(batch))
+        order = np.argsort(tokens, kind="stable")
+        keys, lengths = np.unique(tokens, return_counts=True)
+        # The last bit tells whether the word's own chance counts for the automaton.
+        documents = (owner << np.uint32(1) | failed)[order].astype(np.uint32)
+        rows = [{"chunk": chunk, "doc_ids": batch.column("doc_id").to_pylist(), "lengths": lengths.astype(np.uint32).tobytes(),
+                 "documents": documents.tobytes(), "scores": scores, "sizes": sizes}]
+        rows += [{"chunk": chunk, "task": task, "keys": keys[a:b].tobytes()} for task, a, b in _cuts(keys, tasks)]
         yield pa.RecordBatch.from_pylist(rows, schema)
         chunk += 1
 
 
-def _counts(asked: pd.DataFrame) -> pd.DataFrame:
-    """How often each word asked for was learnt, over all chunks."""
-    words = np.concatenate([np.frombuffer(x, dtype=np.uint64) for x in asked["words"]])
-    learnt = np.concatenate([np.frombuffer(x, dtype=np.uint32) for x in asked["learnt"]])
-    _, word = np.unique(words, return_inverse=True)
-    totals = np.bincount(word, weights=learnt).astype(np.int64)
-    cuts = np.cumsum([len(x) // 8 for x in asked["words"]])[:-1]
-    return pd.DataFrame({"chunk": asked["chunk"], "task": asked["task"], "counts": [x.tobytes() for x in np.split(totals[word], cuts)],
-                         "distinct": np.count_nonzero(totals), "learnt": totals.sum()})
+def _answer(asked: pd.DataFrame, counts: pd.DataFrame) -> pd.DataFrame:
+    """The counts of the words that chunks ask for, in their order."""
+    keys, times = _joined(counts["keys"], np.uint64), _joined(counts["counts"], np.int64)
+    found = []
+    for wanted in (np.frombuffer(x, dtype=np.uint64) for x in asked["keys"]):
+        at = np.minimum(np.searchsorted(keys, wanted), max(len(keys) - 1, 0))
+        found.append((np.where(keys[at] == wanted, times[at], 0) if len(keys) else np.zeros(len(wanted), dtype=np.int64)).tobytes())
+    return pd.DataFrame({"chunk": asked["chunk"], "task": asked["task"], "counts": found})
 
 
 def _scores(own: pd.DataFrame, answers: pd.DataFrame, whole: int) -> pd.DataFrame:
     """Adds up the scores of a chunk's documents from the counts of its words."""
     row = own.iloc[0]
-    counts = np.concatenate([np.frombuffer(x, dtype=np.int64) for x in answers.sort_values("task")["counts"]])
+    counts = _joined(answers.sort_values("task")["counts"], np.int64)
     lengths, documents = np.frombuffer(row["lengths"], dtype=np.uint32), np.frombuffer(row["documents"], dtype=np.uint32)
-    size = len(row["sizes"])
-    known = np.bincount(documents, weights=np.repeat(counts > 0, lengths), minlength=size)
-    base = np.bincount(documents, weights=np.repeat(np.log10(counts + 1), lengths), minlength=size) - np.log10(whole) * row["sizes"]
-    return pd.DataFrame({"doc_id": pd.array(row["doc_ids"], dtype="Int64"), "n_tokens": row["sizes"], "n_known": known.astype(np.int64),
-                         "base_score": base, "score": row["scores"]})
+    owner, failed, size = documents >> 1, documents & 1, len(row["sizes"])
+    chance = np.repeat(np.log10(counts + 1) - np.log10(whole), lengths)
+    add = lambda weights: np.bincount(owner, weights=weights, minlength=size)
+    return pd.DataFrame({"doc_id": pd.array(row["doc_ids"], dtype="Int64"), "n_tokens": row["sizes"],
+                         "n_known": add(np.repeat(counts > 0, lengths)).astype(np.int64),
+                         "base_score": add(chance), "score": row["scores"] + add(chance * failed)})

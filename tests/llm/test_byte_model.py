@@ -48,7 +48,8 @@ def test_bits_equal_chances_worked_out_one_by_one(monkeypatch):
     made_up = lambda letters, n: bytes(rng.choice(letters) for _ in range(n))
     learnt = [[made_up(b"ab ", 30), made_up(b"abc", 9)], [made_up(b"bcd\xff", 40)]]
     counts = grams_of(learnt)
-    model = ByteModel([(*key, n) for key, n in counts.items()], 2)
+    after = lambda label, n, code: sum(m for (k, size, c), m in counts.items() if (k, size, c >> 8) == (label, n, code >> 8))
+    model = ByteModel([(*key, n, after(*key)) for key, n in counts.items()], 2)
     texts = [b"", b"a", made_up(b"abcd z", 14), made_up(b"abcd z", 5)]
     found = model.bits(texts)
     for text, row in zip(texts, found):

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from stationpulse.llm import scoring
 
 
-@pytest.mark.parametrize("task_words", [8_000_000, 300])
-def test_scores_of_held_out_texts(spark, monkeypatch, task_words):
+@pytest.mark.parametrize("task_words, rarest", [(8_000_000, 1 << 19), (300, 1000)])
+def test_scores_of_held_out_texts(spark, monkeypatch, task_words, rarest):
+    monkeypatch.setattr(scoring, "RAREST", rarest)
     monkeypatch.setattr(scoring, "TASK_WORDS", task_words)
     rng = random.Random(5)
     word = lambda: "".join(rng.choice(["an", "to", "ri", "É", "s"]) for _ in range(rng.randrange(1, 5)))
@@ -24,9 +25,32 @@ def test_scores_of_held_out_texts(spark, monkeypatch, task_words):
     for r, e in zip(sorted(found, key=lambda r: (r.doc_id or -1, r.n_tokens, r.n_known, r.base_score)), exact, strict=True):
         assert (r.doc_id or -1, r.n_tokens, r.n_known, r.train_tokens) == (*e[:3], whole)
         assert r.base_score == pytest.approx(e[3]) and r.score < 0
-    held_out = [r for r in found if r.doc_id is not None and r.doc_id % 3 == 0 and r.doc_id < 300]
-    assert sum(r.score for r in held_out) > sum(r.base_score for r in held_out)
+    # The automaton, pair by pair.
+    learnt = [ts for i, ts in tokens if i is not None and i % 3]
+    pairs = {p: n for p, n in Counter(p for ts in learnt for p in zip([None, *ts], ts)).items() if n >= whole / rarest}
+    single = lambda t: (counts[t] + 1) / (whole + len(counts) + 1)
+    arcs = {v: [w for u, w in pairs if u == v] for v, _ in pairs}
+    def chance(v, w):
+        if (v, w) in pairs:
+            return (pairs[v, w] - 0.5) / counts[v]
+        left = lambda share: 1 - sum(map(share, arcs.get(v, [])))
+        return left(lambda x: (pairs[v, x] - 0.5) / counts[v]) / left(single) * single(w)
+    expected = sorted(sum(math.log10(chance(*p)) for p in zip([None, *ts], ts)) for _, ts in tokens)
+    assert sorted(r.score for r in found) == pytest.approx(expected)
 
 
 def test_empty_table(spark):
     assert scoring.score_texts(spark.createDataFrame([], "doc_id long, text string"), F.lit(True)).count() == 0
+
+
+def test_learnt_pairs_help_on_held_out_texts(spark):
+    rng = random.Random(2)
+    after = {w: rng.sample("abcdefgh", 2) for w in "abcdefgh"}  # an invented language in which two words can follow each
+    rows = []
+    for i in range(300):
+        words = ["a"]
+        while len(words) < 40:
+            words.append(rng.choice(after[words[-1]]))
+        rows.append((i, " ".join(words)))
+    found = scoring.score_texts(spark.createDataFrame(rows, "doc_id long, text string"), F.col("doc_id") < 200).where("doc_id >= 200")
+    assert found.where("score < base_score / 2").count() == 0
