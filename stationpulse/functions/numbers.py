@@ -13,8 +13,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Optional sign, digits, optional fraction; white space around is allowed.
-# At most 300 integer digits, so every match is a finite double.
-DECIMAL_TEXT = r"^\s*([+-]?[0-9]{1,300}(\.[0-9]+)?)\s*$"
+DECIMAL_TEXT = r"^\s*([+-]?[0-9]+(\.[0-9]+)?)\s*$"
 # Optional sign and digits only: an integer numeral.
 INTEGER_TEXT = r"^\s*([+-]?[0-9]+)\s*$"
 
@@ -25,15 +24,17 @@ def _col(c: Column | str) -> Column:
 
 def is_decimal_text(c: Column | str) -> Column:
     """True when the text is a usable finite decimal number (null stays null)."""
-    return _col(c).rlike(DECIMAL_TEXT)
+    return F.when(_col(c).isNotNull(), decimal_value(c).isNotNull())
 
 
 def decimal_value(c: Column | str) -> Column:
     """The double value of decimal text, or null when the text is unusable.
     One regex evaluation: the extract is '' exactly when the text does not
-    match, since a match always holds a digit."""
+    match, since a match always holds a digit. A numeral beyond the range of a
+    double is unusable too."""
     found = F.regexp_extract(_col(c), DECIMAL_TEXT, 1)
-    return F.when(found != F.lit(""), found.try_cast("double"))
+    value = F.when(found != F.lit(""), found.try_cast("double"))
+    return F.when(F.abs(value) < F.lit(float("inf")), value)
 
 
 def integer_value(c: Column | str) -> Column:

@@ -14,7 +14,7 @@ _US_PER_DAY = 86_400_000_000
 _US_PER_HOUR = 3_600_000_000
 
 # The feed's own update time: 'YYYY-MM-DD HH:MM:SS'.
-FEED_TIME_TEXT = r"^([0-9]{4})-([0-9]{2})-([0-9]{2}) ([0-9]{2}):([0-9]{2}):([0-9]{2})$"
+FEED_TIME_TEXT = r"\A([0-9]{4})-([0-9]{2})-([0-9]{2}) ([0-9]{2}):([0-9]{2}):([0-5][0-9])\z"
 
 # English month names, January to December, for display labels.
 MONTH_NAMES = ["January", "February", "March", "April", "May", "June", "July",

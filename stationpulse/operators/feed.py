@@ -26,6 +26,11 @@ FEED_REJECT_REASONS = ["invalid_utf8", "malformed_json", "missing_fields", "miss
 
 _INTEGER_KINDS = ("TINYINT", "SMALLINT", "INT", "BIGINT")
 
+# Strict JSON has double quotes only; a text that breaks this is left in the column.
+_STRICT = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "broken"}
+# What stands before a number outside of strings, and the number.
+_BARE_NUMBER = r'\G((?:[^"0-9-]|"(?:[^"\\]|\\.)*+")*+)(-?[0-9][0-9.eE+-]*+)'
+
 # 'fields' as text and every element of 'values' as its own JSON text.
 _DOCUMENT_OUTLINE = T.StructType([
     T.StructField("fields", T.ArrayType(T.StringType())),
@@ -42,11 +47,15 @@ def classify_documents(docs: DataFrame) -> DataFrame:
     staged = (docs.withColumn("_utf8", utf8)
               .withColumn("text", F.when(F.col("_utf8"), F.col("body").cast("string")))
               .withColumn("_values", F.json_array_length(F.concat(F.lit("["), F.col("text"), F.lit("]"))))
+              .withColumn("_more", F.json_array_length(F.concat(F.lit("["), F.col("text"), F.lit(",0]"))))
+              .withColumn("_strict", F.from_json(F.col("text"), "broken string", _STRICT))
               .withColumn("_outline", F.from_json(F.col("text"), _DOCUMENT_OUTLINE)))
     # Wrapped in brackets, one JSON value makes an array of length 1, while
-    # truncated text or a second value glued after the first does not; a
+    # truncated text or a second value glued after the first does not. A text
+    # that closes the bracket itself leaves no room for another element. A
     # value that starts with '{' is an object.
-    one_object = (F.col("_values") == 1) & F.col("text").rlike(r"^\s*\{")
+    one_object = ((F.col("_values") == 1) & (F.col("_more") == 2) & F.col("_strict.broken").isNull()
+                  & F.col("text").rlike(r"^\s*\{"))
     reason = (F.when(~F.col("_utf8"), "invalid_utf8")
               .when(~F.coalesce(one_object, F.lit(False)), "malformed_json")
               .when(F.col("_outline.fields").isNull(), "missing_fields")
@@ -54,26 +63,21 @@ def classify_documents(docs: DataFrame) -> DataFrame:
     return (staged.withColumn("reason", reason)
             .withColumn("declared", F.col("_outline.fields"))
             .withColumn("elements", F.col("_outline.values"))
-            .drop("_utf8", "_values", "_outline"))
+            .drop("_utf8", "_values", "_more", "_strict", "_outline"))
 
 
 def valid_documents(docs: DataFrame) -> DataFrame:
     return classify_documents(docs).where(F.col("reason").isNull())
 
 
-def rejected_documents(docs: DataFrame) -> DataFrame:
-    """Files that cannot be ingested, with the first reason and their bytes
-    unchanged."""
-    return (classify_documents(docs).where(F.col("reason").isNotNull())
-            .select("doc_id", "fetched_at", "source_path", "reason", "body"))
-
-
 def flatten_documents(valid: DataFrame) -> DataFrame:
     """One row per element of 'values' of each valid file, repeats kept:
     ``doc_id, fetched_at, position`` (1-based) and the station fields as
-    text (JSON numbers as their text, JSON null and missing keys as null).
-    An empty 'values' gives no rows."""
-    rows = valid.select("doc_id", "fetched_at", F.posexplode("elements").alias("pos", "elem"))
+    text (JSON numbers as they are written in the file, JSON null and missing
+    keys as null). An empty 'values' gives no rows."""
+    quoted = F.regexp_replace("text", _BARE_NUMBER, '$1"$2"')
+    elements = F.from_json(quoted, _DOCUMENT_OUTLINE)["values"]
+    rows = valid.select("doc_id", "fetched_at", F.posexplode(elements).alias("pos", "elem"))
     parsed = rows.select("doc_id", "fetched_at", (F.col("pos") + 1).cast("int").alias("position"),
                          F.from_json("elem", STATION_RECORD_SCHEMA).alias("rec"))
     return parsed.select("doc_id", "fetched_at", "position",

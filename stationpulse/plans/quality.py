@@ -31,8 +31,10 @@ def reading_quarantine(spark: SparkSession, tables_dir: str,
                  .withColumn("outcome", F.when(F.col("reason").isNull(), "clean")
                              .otherwise("quarantine"))
                  .withColumn("day", utc_date("fetched_at")))
-    validated.write.mode("errorifexists").partitionBy("outcome", "day").parquet(target)
-    stored = spark.read.parquet(target)
+    # Rows of one outcome and day come together, so they are written as few files.
+    (validated.hint("rebalance", "outcome", "day").write.mode("errorifexists")
+     .partitionBy("outcome", "day").parquet(target))
+    stored = spark.read.schema(validated.schema).parquet(target)
     return (stored.where(F.col("outcome") == "quarantine")
             .select("reading_id", "number", "reason"))
 

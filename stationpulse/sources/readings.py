@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -86,15 +86,14 @@ def station_series(readings: DataFrame, *columns: str) -> DataFrame:
     """Each station's series: one reading per (number, snapshot_id), the one
     with the greatest ``reading_id``.
 
-    Built as one aggregation with ``max_by`` over a struct, so a station listed
-    many times in one snapshot is reduced on the map side. After this step a
-    station has at most one row per snapshot, so the per-station windows that
-    follow hold at most as many rows as there are snapshots, however large the
-    network or the duplicate volume grows.
+    All rows of a snapshot share ``fetched_at``, so in order of time a
+    snapshot's last row is followed by another snapshot. The windows over the
+    series that follow need the same shuffle and sort, so Spark does both once.
+    ``columns`` must hold ``fetched_at``.
     """
     keep = [c for c in columns if c not in ("number", "snapshot_id", "reading_id")]
-    packed = F.struct(F.col("reading_id"), *[F.col(c) for c in keep])
-    return (readings
-            .groupBy("number", "snapshot_id")
-            .agg(F.max_by(packed, F.col("reading_id")).alias("r"))
-            .select("number", "snapshot_id", "r.*"))
+    in_time = Window.partitionBy("number").orderBy("fetched_at", "snapshot_id", "reading_id")
+    return (readings.select("number", "snapshot_id", "reading_id", *keep)
+            .withColumn("_next", F.lead("snapshot_id").over(in_time))
+            .where(F.col("_next").isNull() | (F.col("_next") != F.col("snapshot_id")))
+            .drop("_next"))

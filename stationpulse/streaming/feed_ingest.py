@@ -18,7 +18,11 @@ from pyspark.sql import functions as F
 
 from stationpulse.functions.times import utc_date
 from stationpulse.operators.feed import classify_documents, flatten_documents
-from stationpulse.sources.feed import FEED_DOCUMENT_SCHEMA, stream_feed_archive, stream_table
+from stationpulse.sources.feed import RECORD_FIELDS, FEED_DOCUMENT_SCHEMA, stream_feed_archive, stream_table
+
+STATIONS_SCHEMA = ", ".join(["doc_id long", "fetched_at timestamp", "position int",
+                             *(f"{field} string" for field in RECORD_FIELDS), "fetch_date date"])
+QUARANTINE_SCHEMA = "doc_id long, fetched_at timestamp, source_path string, reason string, body binary"
 
 
 @dataclass(frozen=True)
@@ -70,8 +74,8 @@ def run_feed_ingest(spark: SparkSession, documents_path: str, output_root: str,
 
 def ingested_stations(spark: SparkSession, paths: FeedIngestPaths) -> DataFrame:
     """The committed station rows (readers follow the sink's commit log)."""
-    return spark.read.parquet(paths.stations)
+    return spark.read.schema(STATIONS_SCHEMA).parquet(paths.stations)
 
 
 def quarantined_documents(spark: SparkSession, paths: FeedIngestPaths) -> DataFrame:
-    return spark.read.parquet(paths.quarantine)
+    return spark.read.schema(QUARANTINE_SCHEMA).parquet(paths.quarantine)

@@ -227,3 +227,24 @@ def duck_feed(tables):
     con.execute("SET TimeZone='UTC'")
     con.execute(f"CREATE VIEW feed_documents AS SELECT * FROM read_parquet('{tables}/feed_documents.parquet')")
     return con
+
+
+def test_only_strict_json_is_valid_and_numbers_keep_their_text(spark):
+    """Bodies made up to break the rules one by one."""
+    good = '{"fields":["number"],"values":[{"number":"1","lat":1.50,"lng":1e2,"name":"a -5 \\" 3"}]}'
+    bodies = {good: None, good + "]": "malformed_json", good + "] junk": "malformed_json", good + "] , [1": "malformed_json",
+              good.replace('"', "'"): "malformed_json", '{"fields":["a\tb"],"values":[]}': "malformed_json",
+              good + good: "malformed_json", "": "malformed_json", '{"fields":5,"values":[]}': "missing_fields",
+              '{"fields":["a"],"values":{"x":1}}': "missing_values"}
+    docs = spark.createDataFrame([(i, T0, "made up", b.encode()) for i, b in enumerate(bodies)], FEED_DOCUMENT_SCHEMA)
+    classified = fd.classify_documents(docs)
+    assert [r.reason for r in classified.orderBy("doc_id").collect()] == list(bodies.values())
+    row = fd.flatten_documents(classified.where("reason is null")).first()
+    assert (row.number, row.lat, row.lng, row["name"]) == ("1", "1.50", "1e2", 'a -5 " 3')
+
+
+def test_ingest_without_a_station(spark, scratch):
+    docs = spark.createDataFrame([(1, T0, "made up", body({"fields": FIELDS, "values": []}))], FEED_DOCUMENT_SCHEMA)
+    docs.write.parquet(f"{scratch}/in")
+    paths = run_feed_ingest(spark, f"{scratch}/in", f"{scratch}/out")
+    assert ingested_stations(spark, paths).count() == 0 and quarantined_documents(spark, paths).count() == 0

@@ -114,3 +114,12 @@ def test_coordinate_label(spark):
                                "lat string, lng string")
     got = [r.label for r in with_coordinate_label(df, "lat", "lng", "label").collect()]
     assert got == ["(45.7599999999999980 / 4.8499999999999996)", None, None, None]
+
+
+def test_feed_times_and_numbers_at_their_limits(spark):
+    times = ["2026-03-02 07:05:59", "2026-03-02 07:05:60", "2026-03-02 07:05:59\n"]
+    got = spark.createDataFrame([(t,) for t in times], "t string").select(parse_feed_time("t").isNotNull()).collect()
+    assert [r[0] for r in got] == [True, False, False]
+    numbers = ["0" * 400 + "7", "9" * 400]
+    got = spark.createDataFrame([(t,) for t in numbers], "t string").select(decimal_value("t")).collect()
+    assert [r[0] for r in got] == [7.0, None]
