@@ -44,7 +44,7 @@ def _sign_table() -> np.ndarray:
 _SIGN = _sign_table()
 
 
-def judge(documents: DataFrame, spread: float = 6.0) -> DataFrame:
+def judge(documents: DataFrame, spread: float = 6.0, noise: float = 3.0) -> DataFrame:
     """Measures each text and tells whether it is kept.
 
     Reads ``doc_id``, ``text`` and ``lang``. Words are runs without white space.
@@ -56,7 +56,8 @@ def judge(documents: DataFrame, spread: float = 6.0) -> DataFrame:
 
     A text is kept if it meets the plain rules and its bits lie within a band
     around its language's median: ``spread`` times the distance from the median
-    to the lower or upper quartile of that language, and at least half a bit.
+    to the lower or upper quartile of that language, and at least ``noise`` by
+    the root of the number of words, as a short text varies more by chance.
     Null texts have no words; a null language is one of its own.
     """
     rows = documents.select("doc_id", F.col("text").cast("string").alias("text"), F.col("lang").cast("string").alias("lang"))
@@ -75,8 +76,9 @@ def judge(documents: DataFrame, spread: float = 6.0) -> DataFrame:
     bands = facts.where(~F.col("base_failed")).groupBy(F.col("lang").alias("of")).agg(
         F.percentile_approx("bits", [0.25, 0.5, 0.75], 1000).alias("q"))
     low, middle, high = (F.col("q")[k] for k in range(3))
-    fits = F.col("bits").between(middle - F.greatest(spread * (middle - low), F.lit(0.5)),
-                                 middle + F.greatest(spread * (high - middle), F.lit(0.5)))
+    chance = noise / F.sqrt(F.greatest("n_words", F.lit(1)))
+    fits = F.col("bits").between(middle - F.greatest(spread * (middle - low), chance),
+                                 middle + F.greatest(spread * (high - middle), chance))
     return (facts.join(bands, F.col("lang").eqNullSafe(F.col("of")), "left")
             .withColumn("kept", ~F.col("base_failed") & F.coalesce(fits, F.lit(True)))
             .select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "bits", "kept"))
