@@ -87,15 +87,15 @@ def availability_forecast(readings: DataFrame, series: DataFrame | None = None)
         F.percentile_approx("delta", 0.5, 1000).alias("station_delta"))
     per_hour = train.groupBy("hour").agg(F.percentile_approx("delta", 0.5, 1000).alias("hour_delta"))
     hold = series.where((F.col("t_us") > start) & F.col("bikes").isNotNull())
-    scored = hold.join(per_station, ["number", "hour"], "left").join(per_hour, "hour", "left")
+    scored = hold.join(per_station, ["number", "hour"], "left").join(F.broadcast(per_hour), "hour", "left")  # 24 rows
     change = F.coalesce(F.col("station_delta"), F.col("hour_delta"), F.lit(0.0))
     return scored.select("number", "snapshot_id", "fetched_at",
                          F.greatest(F.lit(0.0), F.col("bikes") + change).alias("predicted"))
 
 
 def _bike_band(bikes: Column) -> Column:
-    """Bikes in bands: exact counts up to 5, then 6-9, 10-14 and 15+."""
-    return (F.when(bikes.isNull(), F.lit(-1))
+    """Bikes in bands: unusable, negative, exact counts up to 5, 6-9, 10-14 and 15+."""
+    return (F.when(bikes.isNull(), F.lit(-1)).when(bikes < 0, F.lit(-2))
             .when(bikes <= 5, F.floor(bikes).cast("int"))
             .when(bikes < 10, F.lit(6)).when(bikes < 15, F.lit(10)).otherwise(F.lit(15)))
 
@@ -122,7 +122,8 @@ def empty_risk_classifier(readings: DataFrame, smoothing: float = 20.0,
                           .withColumn("is_open", F.coalesce(F.col("status") == "OPEN", F.lit(False))))
     start = holdout_start(series)
     train = series.where(F.col("t_us") + F.lit(60 * _US_PER_MIN) <= start)
-    band = train.groupBy("band", "is_open").agg(F.avg("label").alias("band_rate"))
+    # At most 11 bands, with two states and 24 hours: small enough to send to every task.
+    band = F.broadcast(train.groupBy("band", "is_open").agg(F.avg("label").alias("band_rate")))
     cell = (train.groupBy("band", "is_open", "hour")
             .agg(F.sum("label").alias("pos"), F.count(F.lit(1)).alias("n"))
             .join(band, ["band", "is_open"])
@@ -133,7 +134,7 @@ def empty_risk_classifier(readings: DataFrame, smoothing: float = 20.0,
                .withColumn("lift", (F.col("s_pos") + F.lit(smoothing)) / (F.col("s_exp") + F.lit(smoothing))))
     hold = series.where(F.col("t_us") > start)
     cells = cell.select("band", "is_open", "hour", "cell_rate")
-    scored = (hold.join(cells, ["band", "is_open", "hour"], "left")
+    scored = (hold.join(F.broadcast(cells), ["band", "is_open", "hour"], "left")
               .join(band, ["band", "is_open"], "left")
               .join(station.select("number", "lift"), "number", "left"))
     base = F.coalesce(F.col("cell_rate"), F.col("band_rate"), F.lit(0.0))

@@ -3,7 +3,10 @@ snapshot, day, hour, rank and trailing window."""
 
 from __future__ import annotations
 
+from datetime import date, datetime, timedelta, timezone
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from stationpulse.operators import availability as av
 from stationpulse.plans.common import busiest_town, readings
@@ -75,8 +78,17 @@ def sum_count_by_town(spark: SparkSession, tables_dir: str,
 def merge_partial_means(spark: SparkSession, tables_dir: str, rule: str = "open_only",
                         start=None, end=None) -> DataFrame:
     """Per-town percent merged from daily partials, optionally within an inclusive date range."""
-    partials = av.sum_count_by_town(readings(spark, tables_dir), rule)
-    return av.merge_partial_means(partials, start, end)
+    chosen = readings(spark, tables_dir)
+    # The days as bounds of the fetch time, which the scan can use.
+    if start is not None:
+        chosen = chosen.where(F.col("fetched_at") >= F.lit(_utc_midnight(start)))
+    if end is not None:
+        chosen = chosen.where(F.col("fetched_at") < F.lit(_utc_midnight(end) + timedelta(days=1)))
+    return av.merge_partial_means(av.sum_count_by_town(chosen, rule))
+
+
+def _utc_midnight(day: date | str) -> datetime:
+    return datetime.fromisoformat(str(day)[:10]).replace(tzinfo=timezone.utc)
 
 
 def operating_stands(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -111,10 +123,9 @@ def town_ratio_union(spark: SparkSession, tables_dir: str,
     """Per-town ratio tables of a list of towns, concatenated with repeats
     kept (default: every town with readings, each once)."""
     df = readings(spark, tables_dir)
-    listed = (av.towns_frame(spark, towns) if towns is not None
-              else df.select("commune").where("commune IS NOT NULL").distinct()
-              .withColumnRenamed("commune", "town"))
-    return av.town_ratio_union(df, listed)
+    if towns is None:
+        return av.scored_readings(df, "open_only").where("town IS NOT NULL").select("reading_id", "town", "ratio")
+    return av.town_ratio_union(df, av.towns_frame(spark, towns))
 
 
 def availability_quantiles_approx(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -145,3 +145,23 @@ def test_command_line_writes_a_new_output_folder(spark, data_root, scratch):
     assert written.columns == ["town", "percent"] and written.count() > 0
     with pytest.raises(Exception):
         main(["availability_by_town", f"{data_root}/sf0.001", "--output", out])
+
+
+def test_date_range_reaches_the_scan(spark, data_root):
+    from stationpulse.plans.availability import merge_partial_means
+
+    ranged = merge_partial_means(spark, f"{data_root}/sf0.001", start="2026-03-03", end="2026-03-04")
+    assert "GreaterThanOrEqual(fetched_at" in ranged._jdf.queryExecution().executedPlan().toString()
+    days = merge_partial_means(spark, f"{data_root}/sf0.001", start="2026-03-03", end="2026-03-03").agg({"n": "sum"}).first()[0]
+    assert 0 < days < ranged.agg({"n": "sum"}).first()[0]
+
+
+def test_summaries_of_one_town(spark, data_root, scratch):
+    from stationpulse.operators.reports import read_summaries
+    from stationpulse.plans.reports import station_summary_export, summary_export_subset
+
+    folder = f"{data_root}/sf0.001"
+    whole = station_summary_export(spark, folder, f"{scratch}/out")
+    part = summary_export_subset(spark, folder, f"{scratch}/out")
+    assert 0 < part.count() < whole.count() and part.exceptAll(whole).isEmpty()
+    assert read_summaries(spark, f"{scratch}/out").count() == part.count()
