@@ -18,7 +18,7 @@ WORD = r"[^\x20\x09-\x0D]+"
 NO_ID = (1 << 63) - 1
 
 
-def remove_repeated_passages(documents: DataFrame, mean_lines: int = 3, passage_words: int = 50,
+def remove_repeated_passages(documents: DataFrame, reach: int = 1, passage_words: int = 50,
                              least_words: int = 10) -> DataFrame:
     """Removes passages from documents that stand in the corpus before.
 
@@ -35,7 +35,7 @@ def remove_repeated_passages(documents: DataFrame, mean_lines: int = 3, passage_
     keyed = keyed.withColumn("text_key", F.xxhash64("text"))
     chunks = (
         keyed.select("doc_id", "text_key", F.split("text", "\n", -1).alias("lines"))
-        .select("doc_id", "text_key", "lines", F.explode(line_spans(F.col("lines"), mean_lines, passage_words)).alias("span"))
+        .select("doc_id", "text_key", "lines", F.explode(line_spans(F.col("lines"), reach, passage_words)).alias("span"))
         .select("doc_id", "text_key", "span.start", "span.end",
                 F.array_join(F.slice("lines", F.col("span.start") + 1, F.col("span.end") - F.col("span.start")), "\n").alias("chunk"))
         .where(F.regexp_count("chunk", F.lit(WORD)) >= F.when(F.col("end") - F.col("start") > 1, least_words).otherwise(passage_words))
@@ -62,21 +62,28 @@ def remove_repeated_passages(documents: DataFrame, mean_lines: int = 3, passage_
                          *(value.alias(name) for name, value in added.items()))
 
 
-def line_spans(lines: Column, mean_lines: int, passage_words: int) -> Column:
+def line_spans(lines: Column, reach: int, passage_words: int) -> Column:
     """Where the chunks of a text lie in its lines: ``start`` and ``end`` (exclusive).
 
     A chunk ends after a line where the rolling hash over this line and the one
-    before meets one value in ``mean_lines``. A line of at least
+    before is smaller than at the ``reach`` lines on either side. So chunks have
+    more than ``reach`` lines, and ``2 * reach + 1`` on average. A line of at least
     ``passage_words`` words is a passage by itself and always its own chunk.
     """
-    marks = F.transform(lines, lambda line: F.struct(
+    hashed = F.transform(lines, lambda line: F.struct(
         F.xxhash64(line).alias("hash"), (F.regexp_count(line, F.lit(WORD)) >= passage_words).alias("alone")))
+    rolled = let(hashed, lambda marks: F.transform(marks, lambda mark, i: F.struct(
+        F.shiftright(mark["hash"], 7).bitwiseXOR(F.when(i > 0, F.get(marks, i - 1)["hash"]).otherwise(0)).alias("rolled"),
+        mark["alone"].alias("alone"))))
 
     def ends(marks: Column) -> Column:
         def end(mark: Column, i: Column) -> Column:
-            before = F.when(i > 0, F.get(marks, i - 1)["hash"]).otherwise(0)
-            rolled = F.pmod(F.shiftright(mark["hash"], 7).bitwiseXOR(before), F.lit(mean_lines)) == 0
-            return F.when(rolled | mark["alone"] | F.coalesce(F.get(marks, i + 1)["alone"], F.lit(True)), i + 1)
+            least = F.lit(True)
+            for step in range(1, reach + 1):
+                before = F.when(i >= step, F.get(marks, i - step)["rolled"])
+                least &= F.coalesce(mark["rolled"] < before, F.lit(True))
+                least &= F.coalesce(mark["rolled"] <= F.get(marks, i + step)["rolled"], F.lit(True))
+            return F.when(least | mark["alone"] | F.coalesce(F.get(marks, i + 1)["alone"], F.lit(True)), i + 1)
 
         return F.array_compact(F.transform(marks, end))
 
@@ -84,7 +91,7 @@ def line_spans(lines: Column, mean_lines: int, passage_words: int) -> Column:
         return F.transform(ends, lambda end, k: F.struct(
             F.when(k > 0, F.get(ends, k - 1)).otherwise(0).alias("start"), end.alias("end")))
 
-    return let(let(marks, ends), spans)
+    return let(let(rolled, ends), spans)
 
 
 def _without(lines: Column, spans: Column) -> Column:
