@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from stationpulse.functions.numbers import decimal_value
 from stationpulse.functions.ratios import open_only_ratio
-from stationpulse.functions.times import utc_hour
+from stationpulse.functions.times import utc_hour, utc_hour_start
 from stationpulse.sources.readings import station_series
 
 _US_PER_MIN = 60_000_000
@@ -100,28 +100,27 @@ def _bike_band(bikes: Column) -> Column:
             .when(bikes < 10, F.lit(6)).when(bikes < 15, F.lit(10)).otherwise(F.lit(15)))
 
 
-def empty_labels(series: DataFrame, minutes: int = 60) -> DataFrame:
-    """Adds ``label``: 1 when the station has an empty series reading with
-    fetch time in (t, t + minutes], else 0. A range window per station,
-    whose rows are bounded by its snapshots."""
+def empty_labels(series: DataFrame, minutes: int = 60, count: str = "bikes") -> DataFrame:
+    """Adds ``label``: 1 when the station has an open series reading whose
+    ``count`` is 0 with fetch time in (t, t + minutes], else 0. A range window
+    per station, whose rows are bounded by its snapshots."""
     ahead = (Window.partitionBy("number").orderBy("t_us")
              .rangeBetween(1, minutes * _US_PER_MIN))
-    return series.withColumn("label", F.coalesce(
-        F.max(F.col("empty").cast("int")).over(ahead), F.lit(0)))
-
-
-def empty_risk_classifier(readings: DataFrame, smoothing: float = 20.0,
-                          series: DataFrame | None = None) -> DataFrame:
-    """Probability that a station runs empty within the next hour, for every
-    hold-out series reading. The model is the smoothed empty-within-an-hour
-    rate of training readings in the same bike band, status and hour of day,
-    shrunk towards the band's rate, and adjusted by the station's own rate
-    relative to its band (the station table is station-sized)."""
-    base = series if series is not None else bike_series(readings)
-    series = empty_labels(base.withColumn("band", _bike_band(F.col("bikes")))
-                          .withColumn("is_open", F.coalesce(F.col("status") == "OPEN", F.lit(False))))
+    out = F.coalesce((F.col("status") == "OPEN") & (F.col(count) == 0), F.lit(False))
+    return series.withColumn("label", F.coalesce(F.max(out.cast("int")).over(ahead), F.lit(0)))
+
+
+def run_out_risk(series: DataFrame, count: str = "bikes", smoothing: float = 20.0) -> DataFrame:
+    """The hold-out rows of a :func:`bike_series` with ``probability``: the chance
+    that the station's ``count`` (``bikes`` or ``free`` stands) reaches 0 within
+    the next hour. The model is the smoothed rate of this among training readings
+    in the same count band, status and hour of day, shrunk towards the band's
+    rate, and adjusted by the station's own rate relative to its band (the
+    station table is station-sized)."""
+    labelled = empty_labels(series.withColumn("band", _bike_band(F.col(count)))
+                            .withColumn("is_open", F.coalesce(F.col("status") == "OPEN", F.lit(False))), count=count)
     start = holdout_start(series)
-    train = series.where(F.col("t_us") + F.lit(60 * _US_PER_MIN) <= start)
+    train = labelled.where(F.col("t_us") + F.lit(60 * _US_PER_MIN) <= start)
     # At most 11 bands, with two states and 24 hours: small enough to send to every task.
     band = F.broadcast(train.groupBy("band", "is_open").agg(F.avg("label").alias("band_rate")))
     cell = (train.groupBy("band", "is_open", "hour")
@@ -132,14 +131,49 @@ def empty_risk_classifier(readings: DataFrame, smoothing: float = 20.0,
     station = (train.join(band, ["band", "is_open"])
                .groupBy("number").agg(F.sum("label").alias("s_pos"), F.sum("band_rate").alias("s_exp"))
                .withColumn("lift", (F.col("s_pos") + F.lit(smoothing)) / (F.col("s_exp") + F.lit(smoothing))))
-    hold = series.where(F.col("t_us") > start)
     cells = cell.select("band", "is_open", "hour", "cell_rate")
-    scored = (hold.join(F.broadcast(cells), ["band", "is_open", "hour"], "left")
+    scored = (labelled.where(F.col("t_us") > start)
+              .join(F.broadcast(cells), ["band", "is_open", "hour"], "left")
               .join(band, ["band", "is_open"], "left")
               .join(station.select("number", "lift"), "number", "left"))
     base = F.coalesce(F.col("cell_rate"), F.col("band_rate"), F.lit(0.0))
     prob = F.least(F.lit(1.0), F.greatest(F.lit(0.0), base * F.coalesce(F.col("lift"), F.lit(1.0))))
-    return scored.select("number", "snapshot_id", "fetched_at", prob.alias("probability"))
+    return scored.select(*series.columns, prob.alias("probability"))
+
+
+def empty_risk_classifier(readings: DataFrame, smoothing: float = 20.0,
+                          series: DataFrame | None = None) -> DataFrame:
+    """Probability that a station runs empty within the next hour, for every
+    hold-out series reading (see :func:`run_out_risk`)."""
+    base = series if series is not None else bike_series(readings)
+    return run_out_risk(base, "bikes", smoothing).select("number", "snapshot_id", "fetched_at", "probability")
+
+
+def station_rebalancing_needs(series: DataFrame) -> DataFrame:
+    """What a crew has to bring to or take from each station, per UTC clock hour
+    of the hold-out week: judged at the station's first reading of that hour.
+
+    ``net_flow`` is the usual change of its bikes in that hour of day, learnt
+    from earlier readings. A station that is likely to run empty gets enough
+    bikes to keep one after that change; one that is likely to fill up loses
+    enough to keep a stand free (``bikes_to_move`` is negative)."""
+    in_time = Window.partitionBy("number").orderBy("fetched_at", "snapshot_id")
+    flows = (series.where(F.col("t_us") <= holdout_start(series))
+             .withColumn("change", F.col("bikes") - F.lag("bikes").over(in_time)).where(F.col("change").isNotNull())
+             .groupBy("number", "hour", utc_hour_start("fetched_at").alias("hour_start")).agg(F.sum("change").alias("change"))
+             .groupBy("number", "hour").agg(F.avg("change").alias("net_flow")))
+    first = F.row_number().over(Window.partitionBy("number", "hour_start").orderBy("fetched_at", "snapshot_id"))
+    risks = (run_out_risk(series, "bikes").withColumnRenamed("probability", "empty_probability")
+             .withColumn("hour_start", utc_hour_start("fetched_at")).withColumn("first", first).where("first = 1")
+             .join(run_out_risk(series, "free").select("number", "snapshot_id", F.col("probability").alias("full_probability")),
+                   ["number", "snapshot_id"])
+             .join(flows, ["number", "hour"], "left").withColumn("net_flow", F.coalesce("net_flow", F.lit(0.0))))
+    empty, full, bikes, free, flow = map(F.col, ("empty_probability", "full_probability", "bikes", "free", "net_flow"))
+    bring = F.when(bikes.isNotNull(), F.greatest(F.lit(1), F.ceil(1 - bikes - flow)))
+    take = F.when(free.isNotNull(), -F.greatest(F.lit(1), F.ceil(1 - free + flow)))
+    move = F.when((empty >= 0.5) & (empty >= full), bring).when(full >= 0.5, take).otherwise(0)
+    return risks.select("number", "hour_start", "snapshot_id", "bikes", "free", "net_flow", "empty_probability", "full_probability",
+                        move.cast("long").alias("bikes_to_move"))
 
 
 def station_anomaly_scores(readings: DataFrame, threshold: float = 3.0) -> DataFrame:

@@ -176,3 +176,37 @@ def town_rebalancing_profile(readings: DataFrame) -> DataFrame:
     return (flows.join(empty, ["town", "hour"], "left")
             .select("town", "hour", "hours_seen", "mean_taken", "mean_returned", "mean_net",
                     "empty_share", F.greatest(F.lit(0.0), -F.col("mean_net")).alias("bikes_to_bring")))
+
+
+def unmet_demand_by_station(readings: DataFrame,
+                            max_span_minutes: float = _MAX_SPAN_MINUTES) -> DataFrame:
+    """Rentals a station lost while it was empty, and returns it lost while it
+    was full. What customers would have done is taken from the same hour of day
+    at times when they could: bikes that left (arrived) per minute over open
+    readings with bikes (free stands). A reading lasts until the next one, at
+    most ``max_span_minutes``; the last lasts 0."""
+    series = station_series(readings, "fetched_at", "status", "available_bikes", "available_bike_stands")
+    ahead = F.lead(F.struct("fetched_at", "bikes")).over(_ordered())
+    span = (F.unix_micros("_next.fetched_at") - F.unix_micros("fetched_at")) / F.lit(6e7)
+    bikes, free, change = F.col("bikes"), F.col("free"), F.col("_next.bikes") - F.col("bikes")
+    rows = (series.withColumn("bikes", decimal_value("available_bikes"))
+            .withColumn("free", decimal_value("available_bike_stands"))
+            .withColumn("_next", ahead)
+            .withColumn("_span", F.least(span, F.lit(max_span_minutes)))
+            .withColumn("_change", change))
+
+    def total(condition: Column, value: Column) -> Column:
+        return F.coalesce(F.sum(F.when(_is_open() & condition, value)), F.lit(0.0))
+
+    rentable, returnable = (bikes > 0) & F.col("_change").isNotNull(), (free > 0) & F.col("_change").isNotNull()
+    hours = rows.groupBy("number", utc_hour("fetched_at").alias("hour")).agg(
+        total(bikes == 0, F.col("_span")).alias("empty_minutes"), total(free == 0, F.col("_span")).alias("full_minutes"),
+        total(rentable, F.greatest(-F.col("_change"), F.lit(0.0))).alias("rented"), total(rentable, F.col("_span")).alias("rentable"),
+        total(returnable, F.greatest(F.col("_change"), F.lit(0.0))).alias("returned"), total(returnable, F.col("_span")).alias("returnable"))
+
+    def lost(done: str, possible: str, minutes: str) -> Column:
+        return F.sum(F.when(F.col(possible) > 0, F.col(done) / F.col(possible) * F.col(minutes)).otherwise(0.0))
+
+    return hours.groupBy("number").agg(
+        F.sum("empty_minutes").alias("empty_minutes"), lost("rented", "rentable", "empty_minutes").alias("lost_rentals"),
+        F.sum("full_minutes").alias("full_minutes"), lost("returned", "returnable", "full_minutes").alias("lost_returns"))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from stationpulse.functions.numbers import DECIMAL_TEXT, decimal_value
 from stationpulse.functions.ratios import open_only_ratio
 from stationpulse.session import shared_dir
-from stationpulse.sources.readings import distinct_readings
+from stationpulse.sources.readings import distinct_readings, station_series
 
 EARTH_RADIUS_KM = 6371.0088
 # The neighbour search grows its grid cells tenfold per round, from a size
@@ -155,6 +155,45 @@ def nearest_stations(positions: DataFrame, k: int = 3) -> DataFrame:
     return result
 
 
+def stations_within(positions: DataFrame, radius_km: float) -> DataFrame:
+    """Pairs of different stations at most ``radius_km`` apart: ``number``,
+    ``neighbour`` and ``distance_km``.
+
+    Stations are placed in cubes with edges of that length, by their position
+    in space. A straight line is never longer than the way over the ground, so
+    only stations in touching cubes are compared, on any part of the globe."""
+    lat, lng = F.radians("lat"), F.radians("lng")
+    edge = max(radius_km, 1e-3) * (1 + 1e-9)
+    axes = [F.cos(lat) * F.cos(lng), F.cos(lat) * F.sin(lng), F.sin(lat)]
+    cubes = positions.select("number", "lat", "lng", *(
+        F.floor(axis * EARTH_RADIUS_KM / edge).alias(name) for axis, name in zip(axes, "xyz")))
+    steps = F.array(*(F.lit(step) for step in (-1, 0, 1)))
+    asking = cubes.select(F.col("number").alias("asking"), F.col("lat").alias("a_lat"), F.col("lng").alias("a_lng"), "x", "y", "z")
+    for name in "xyz":
+        asking = asking.withColumn("step", F.explode(steps)).withColumn(name, F.col(name) + F.col("step")).drop("step")
+    distance = haversine_km(F.col("a_lat"), F.col("a_lng"), F.col("lat"), F.col("lng"))
+    return (asking.join(cubes, ["x", "y", "z"]).where(F.col("asking") != F.col("number"))
+            .select(F.col("asking").alias("number"), F.col("number").alias("neighbour"), distance.alias("distance_km"))
+            .where(F.col("distance_km") <= radius_km))
+
+
+def empty_station_alternatives(readings: DataFrame, positions: DataFrame, radius_km: float = 0.5) -> DataFrame:
+    """For riders at an empty station: how often another station within
+    ``radius_km`` had a bike in the same snapshot, and how far the nearest such
+    station was on average. One row per station with a position that was ever
+    empty while open."""
+    bikes = decimal_value("available_bikes")
+    series = (station_series(readings, "fetched_at", "status", "available_bikes").where(F.col("status") == "OPEN")
+              .select("number", "snapshot_id", bikes.alias("bikes")))
+    empty = series.where(F.col("bikes") == 0).join(positions.select("number"), "number").select("number", "snapshot_id")
+    offers = series.where(F.col("bikes") >= 1).select(F.col("number").alias("neighbour"), "snapshot_id")
+    nearest = (empty.join(stations_within(positions, radius_km), "number").join(offers, ["snapshot_id", "neighbour"])
+               .groupBy("number", "snapshot_id").agg(F.min("distance_km").alias("distance_km"))
+               .groupBy("number").agg(F.count("*").alias("with_alternative"), F.avg("distance_km").alias("mean_distance_km")))
+    return (empty.groupBy("number").agg(F.count("*").alias("empty_readings")).join(nearest, "number", "left")
+            .select("number", "empty_readings", F.coalesce("with_alternative", F.lit(0)).cast("long").alias("with_alternative"), "mean_distance_km"))
+
+
 def station_grid_density(readings: DataFrame, positions: DataFrame) -> DataFrame:
     """Stations and mean open-only availability per cell of 0.01 degree.
     Ratios are first reduced to one (sum, count) row per station, so the

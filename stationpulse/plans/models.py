@@ -29,6 +29,11 @@ def empty_risk_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
     return md.empty_risk_classifier(df, series=series)
 
 
+def station_rebalancing_needs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per station and hour, the risks of running empty or full and the bikes to bring or take away."""
+    return md.station_rebalancing_needs(_series(spark, tables_dir)[1])
+
+
 def station_anomaly_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How far each reading's bikes depart from the station's usual count at that hour."""
     return md.station_anomaly_scores(readings(spark, tables_dir))

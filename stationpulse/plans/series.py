@@ -51,3 +51,8 @@ def top_empty_stations(spark: SparkSession, tables_dir: str, k: int = 10) -> Dat
 def town_rebalancing_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per town and hour of day: mean flows, empty share and the bikes to bring."""
     return se.town_rebalancing_profile(readings(spark, tables_dir))
+
+
+def unmet_demand_by_station(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rentals lost at empty and returns lost at full stations, to decide where stands are needed."""
+    return se.unmet_demand_by_station(readings(spark, tables_dir))

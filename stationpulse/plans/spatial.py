@@ -26,6 +26,11 @@ def nearest_stations(spark: SparkSession, tables_dir: str, k: int = 3) -> DataFr
     return sp.nearest_stations(_positions(spark, tables_dir), k)
 
 
+def empty_station_alternatives(spark: SparkSession, tables_dir: str, radius_km: float = 0.5) -> DataFrame:
+    """How often a station within walking distance of an empty one had a bike, and how far it was."""
+    return sp.empty_station_alternatives(readings(spark, tables_dir), _positions(spark, tables_dir), radius_km)
+
+
 def station_grid_density(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stations and mean availability per cell of one hundredth of a degree."""
     return sp.station_grid_density(readings(spark, tables_dir), _positions(spark, tables_dir))
