@@ -33,7 +33,9 @@ RAREST = 1 << 19
 #: What the arcs of a state leave to its failure arc, for each arc.
 DISCOUNT = 0.5
 #: Words of the corpus for each task that adds up their counts.
-TASK_WORDS = 8_000_000
+TASK_WORDS = 4_000_000
+#: Bytes of text that a task reads at a time.
+CHUNK_BYTES = 4 << 20
 
 _TALLY = "task long, keys binary, counts binary"
 _CHUNKS = ("chunk long, task long, keys binary, doc_ids array<long>, lengths binary, documents binary, "
@@ -153,7 +155,7 @@ def _cuts(keys: np.ndarray, tasks: int) -> Iterator[tuple[int, int, int]]:
 
 def _tally(batches: Iterator[pa.RecordBatch], tasks: int, words: np.ndarray | None = None) -> Iterator[pa.RecordBatch]:
     """Counts the words of each part of a batch, or the pairs of ``words``."""
-    for batch in (part for whole in batches for part in slices(whole)):
+    for batch in (part for whole in batches for part in slices(whole, limit=CHUNK_BYTES)):
         keys, _ = _tokens(batch.column("text"))
         if words is not None:
             pairs, _, known = _pairs(words, keys)
@@ -185,7 +187,7 @@ def _chunks(batches: Iterator[pa.RecordBatch], model: Automaton, tasks: int) ->
     schema = pa.schema([("chunk", pa.int64()), ("task", pa.int64()), ("keys", pa.binary()), ("doc_ids", pa.list_(pa.int64())),
                         ("lengths", pa.binary()), ("documents", pa.binary()), ("scores", pa.list_(pa.float64())), ("sizes", pa.list_(pa.int64()))])
     chunk = TaskContext.get().partitionId() << 32
-    for batch in (part for whole in batches for part in slices(whole)):
+    for batch in (part for whole in batches for part in slices(whole, limit=CHUNK_BYTES)):
         tokens, sizes = _tokens(batch.column("text"))
         weight, failed = model.read(tokens)
         owner = np.repeat(np.arange(len(batch), dtype=np.uint32), sizes)
