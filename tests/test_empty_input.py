@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from stationpulse.operators import availability as av
+from stationpulse.operators import models as md
 from stationpulse.operators import quality as q
 from stationpulse.operators import series as se
 from stationpulse.operators import spatial as sp
@@ -25,6 +26,9 @@ JOBS = [
     lambda df: station_summaries(df),
     lambda df: sp.nearest_stations(sp.station_positions(df)),
     lambda df: sp.station_clusters(sp.station_positions(df)),
+    lambda df: se.unmet_demand_by_station(df),
+    lambda df: sp.empty_station_alternatives(df, sp.station_positions(df)),
+    lambda df: md.station_rebalancing_needs(md.bike_series(df)),
 ]
 
 
