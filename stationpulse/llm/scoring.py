@@ -1,19 +1,18 @@
 """Language-model scores of documents.
 
-The model is a weighted automaton over words. A word after which some words are
-frequent is a state, with an arc for each of these; any other word is reached
-over a failure arc, by its own chance. A text is read once from left to right.
+The model is a weighted automaton over words. Every word that was learnt is a
+state, with an arc for each word seen after it; any other word is reached over a
+failure arc, by its own chance. A text is read once from left to right.
 
-The states and arcs are frequent by definition, so their number has a bound. The
-counts of all words grow with the corpus and are never gathered in one place:
+States and arcs grow with the corpus and are never gathered in one place:
 documents are read in chunks, each chunk asks for the counts of its distinct
-words, and the answers are joined to the chunk again.
+words and pairs, and the answers are joined to the chunk again. To save disk,
+tables hold packed arrays, and pairs as places among the words of their row.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from typing import NamedTuple
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -27,41 +26,18 @@ from stationpulse.llm.words import scramble, slices, text_bytes, word_hashes
 
 #: Stands for the end of a text among the words.
 END = np.uint64(0x656E64)
-#: Words and pairs have a state or an arc if they are at least one in this many,
-#: so there are at most this many of each.
-RAREST = 1 << 19
 #: What the arcs of a state leave to its failure arc, for each arc.
 DISCOUNT = 0.5
-#: Words of the corpus for each task that adds up their counts.
+#: Words of the corpus for each task that adds up their counts, and for each
+#: that adds up those of their pairs.
 TASK_WORDS = 4_000_000
 #: Bytes of text that a task reads at a time.
 CHUNK_BYTES = 4 << 20
 
-_TALLY = "task long, keys binary, counts binary"
-_CHUNKS = ("chunk long, task long, keys binary, doc_ids array<long>, lengths binary, documents binary, "
-           "scores array<double>, sizes array<long>")
-
-
-class Automaton(NamedTuple):
-    """States are places in ``words``; an arc is ``state << 32 | next word``."""
-
-    words: np.ndarray
-    failure: np.ndarray
-    arcs: np.ndarray
-    weights: np.ndarray
-
-    def read(self, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """For each token after the one before it (the first begins a text): the
-        weight of the arcs taken, and whether the token's own chance comes on top."""
-        if not len(self.words):
-            return np.zeros(len(tokens)), np.ones(len(tokens), dtype=bool)
-        pairs, state, known = _pairs(self.words, tokens)
-        weight, failed = np.where(state >= 0, self.failure[state], 0.0), np.ones(len(tokens), dtype=bool)
-        if len(self.arcs):
-            at = np.minimum(np.searchsorted(self.arcs, pairs), len(self.arcs) - 1)
-            found = known & (self.arcs[at] == pairs)
-            weight[found], failed[found] = self.weights[at[found]], False
-        return weight, failed
+#: A row holds sorted words, or pairs as places among these.
+_KEYS = "task long, words binary, first binary, second binary"
+_TALLY = _KEYS + ", counts binary"
+_ANSWERS = "chunk long, task long, counts binary, failures binary"
 
 
 def score_texts(documents: DataFrame, learn_from: Column) -> DataFrame:
@@ -80,20 +56,17 @@ def score_texts(documents: DataFrame, learn_from: Column) -> DataFrame:
     learnt = rows.where("learnt").select("text")
     tasks = (rows.select(F.sum(F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+")))).first()[0] or 0) // TASK_WORDS + 1
 
-    tallied = learnt.mapInArrow(lambda batches: _tally(batches, tasks), _TALLY)
-    counts = stored(tallied.groupBy("task").applyInPandas(
+    counts = stored(learnt.mapInArrow(lambda batches: _tally(batches, tasks), _TALLY).groupBy("task").applyInPandas(
         _add_up, _TALLY + ", distinct long, total long"), "scoring")
-    seen = counts.agg(F.sum("distinct").alias("distinct"), F.sum("total").alias("total")).first()
+    seen = counts.where(F.col("task") < tasks).agg(F.sum("distinct").alias("distinct"), F.sum("total").alias("total")).first()
     total, whole = seen["total"] or 0, (seen["total"] or 0) + (seen["distinct"] or 0) + 1
-    model = documents.sparkSession.sparkContext.broadcast(_automaton(learnt, counts, tasks, total, whole))
-
-    chunks = stored(rows.mapInArrow(lambda batches: _chunks(batches, model.value, tasks), _CHUNKS), "scoring")
-    answers = (chunks.where("keys is not null").select("chunk", "task", "keys").groupBy("task")
-               .cogroup(counts.select("task", "keys", "counts").groupBy("task"))
-               .applyInPandas(_answer, "chunk long, task long, counts binary"))
-    read = chunks.where("keys is null").select("chunk", "doc_ids", "lengths", "documents", "scores", "sizes")
-    return (read.groupBy("chunk").cogroup(answers.groupBy("chunk"))
-            .applyInPandas(lambda own, answers: _scores(own, answers, whole),
+
+    chunks = stored(rows.mapInArrow(lambda batches: _chunks(batches, tasks),
+                                    f"chunk long, {_KEYS}, doc_ids array<long>, sizes array<long>, tokens binary"), "scoring")
+    answers = (chunks.where("task is not null").drop("doc_ids", "sizes", "tokens").groupBy("task")
+               .cogroup(_automaton(counts.drop("distinct", "total"), tasks, whole).groupBy("task")).applyInPandas(_answer, _ANSWERS))
+    return (chunks.where("task is null").select("chunk", "words", "doc_ids", "sizes", "tokens").groupBy("chunk").cogroup(answers.groupBy("chunk"))
+            .applyInPandas(lambda own, answers: _scores(own, answers, tasks, whole),
                            "doc_id long, n_tokens long, n_known long, base_score double, score double")
             .select("doc_id", "n_tokens", "n_known", F.lit(total).cast("long").alias("train_tokens"), "base_score", "score"))
 
@@ -104,123 +77,179 @@ def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.insert(hashes, first[1:], END), np.diff(first) + 1
 
 
-def _pairs(words: np.ndarray, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Each token with the one before: the pair, the first one's place among
-    ``words`` (-1 if it is none), and whether both have one."""
-    at = np.minimum(np.searchsorted(words, tokens), len(words) - 1)
-    place = np.where(words[at] == tokens, at, -1)
-    end = np.searchsorted(words, END)
-    before = np.concatenate(([end if end < len(words) and words[end] == END else -1], place[:-1]))[:len(place)]
-    return before << 32 | np.maximum(place, 0), before, (before >= 0) & (place >= 0)
-
-
-def _automaton(learnt: DataFrame, counts: DataFrame, tasks: int, total: int, whole: int) -> Automaton:
-    """Learns the states and arcs: both words of a frequent pair are frequent, so
-    only pairs of such words are counted."""
-    least = total / RAREST
-
-    def frequent(tables: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for keys, times in ((np.frombuffer(k, dtype=np.int64), np.frombuffer(c, dtype=np.int64)) for table in tables
-                            for k, c in zip(table.column("keys").to_pylist(), table.column("counts").to_pylist())):
-            yield pa.RecordBatch.from_arrays([pa.array(keys[times >= least]), pa.array(times[times >= least])], ["key", "count"])
-
-    def collected(table: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-        found = table.select("keys", "counts").mapInArrow(frequent, "key long, count long").toArrow()
-        return found.column("key").to_numpy(), found.column("count").to_numpy()
-
-    words, times = collected(counts)
-    words = words.view(np.uint64)
-    order = np.argsort(words)
-    words, times = words[order], times[order]
-    if not len(words):
-        return Automaton(words, np.zeros(0), np.zeros(0, dtype=np.int64), np.zeros(0))
-    shared = learnt.sparkSession.sparkContext.broadcast(words)
-    pairs, pair_times = collected(learnt.mapInArrow(lambda batches: _tally(batches, tasks, shared.value), _TALLY)
-                                  .groupBy("task").applyInPandas(_add_up, _TALLY + ", distinct long, total long"))
-    order = np.argsort(pairs)
-    pairs, pair_times = pairs[order], pair_times[order]
-    state, word = pairs >> 32, pairs & 0xFFFFFFFF
-    chance = (pair_times - DISCOUNT) / times[state]
-    left = 1 - np.bincount(state, weights=chance, minlength=len(words))
-    others = 1 - np.bincount(state, weights=(times[word] + 1) / whole, minlength=len(words))
-    return Automaton(words, np.log10(np.maximum(left, 1e-12) / np.maximum(others, 1e-12)), pairs, np.log10(chance))
-
-
-def _cuts(keys: np.ndarray, tasks: int) -> Iterator[tuple[int, int, int]]:
-    """Deals sorted, evenly spread keys to tasks by ranges: task, begin and end."""
-    steps = np.array([k * 2 ** 64 // tasks for k in range(1, tasks)], dtype=np.uint64)
-    ends = [0, *np.searchsorted(keys, steps), len(keys)]
-    return ((task, a, b) for task, (a, b) in enumerate(zip(ends, ends[1:])) if b > a)
-
-
-def _tally(batches: Iterator[pa.RecordBatch], tasks: int, words: np.ndarray | None = None) -> Iterator[pa.RecordBatch]:
-    """Counts the words of each part of a batch, or the pairs of ``words``."""
-    for batch in (part for whole in batches for part in slices(whole, limit=CHUNK_BYTES)):
-        keys, _ = _tokens(batch.column("text"))
-        if words is not None:
-            pairs, _, known = _pairs(words, keys)
-            keys = pairs[known]
-        keys, counts = np.unique(keys, return_counts=True)
-        spread = keys
-        if words is not None:
-            spread = scramble(keys.view(np.uint64))
-            order = np.argsort(spread)
-            keys, counts, spread = keys[order], counts[order], spread[order]
-        rows = [{"task": task, "keys": keys[a:b].tobytes(), "counts": counts[a:b].astype(np.int64).tobytes()} for task, a, b in _cuts(spread, tasks)]
-        yield pa.RecordBatch.from_pylist(rows, pa.schema([("task", pa.int64()), ("keys", pa.binary()), ("counts", pa.binary())]))
+def _pack(values: np.ndarray) -> bytes:
+    """Compresses numbers, with their first bytes together, then their second ones, and so on."""
+    data = np.ascontiguousarray(values).view(np.uint8).reshape(-1, values.itemsize).T.tobytes()
+    return len(data).to_bytes(8, "little") + pa.compress(data, codec="zstd", asbytes=True) if data else b""
 
 
-def _joined(column: pd.Series, kind: type) -> np.ndarray:
-    return np.concatenate([np.frombuffer(x, dtype=kind) for x in column]) if len(column) else np.zeros(0, dtype=kind)
+def _unpack(column: Iterable[bytes], kind: type) -> np.ndarray:
+    """The numbers of all rows, one after another."""
+    parts = [np.zeros(0, dtype=kind)]
+    for packed in column:
+        if packed:
+            data = pa.decompress(packed[8:], int.from_bytes(packed[:8], "little"), codec="zstd", asbytes=True)
+            parts.append(np.frombuffer(data, dtype=np.uint8).reshape(np.dtype(kind).itemsize, -1).T.copy().view(kind).ravel())
+    return np.concatenate(parts)
 
 
-def _add_up(tallies: pd.DataFrame) -> pd.DataFrame:
-    keys, place = np.unique(_joined(tallies["keys"], np.uint64), return_inverse=True)
-    counts = np.bincount(place, weights=_joined(tallies["counts"], np.int64)).astype(np.int64)
-    return pd.DataFrame({"task": tallies["task"].iloc[:1], "keys": [keys.tobytes()], "counts": [counts.tobytes()],
-                         "distinct": len(keys), "total": counts.sum()})
+def _steps(tasks: int) -> np.ndarray:
+    """Where the ranges of evenly spread keys begin that the tasks after the first have."""
+    return np.array([k * 2 ** 64 // tasks for k in range(1, tasks)], dtype=np.uint64)
+
+
+def _pair_keys(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    return scramble(first * np.uint64(0x9E3779B97F4A7C15) + second)
+
+
+def _word_rows(words: np.ndarray, tasks: int) -> Iterator[tuple[int, int, dict]]:
+    """Deals sorted words to tasks: begin, end and row."""
+    ends = [0, *np.searchsorted(words, _steps(tasks)), len(words)]
+    return ((a, b, {"task": task, "words": _pack(words[a:b]), "first": b"", "second": b""})
+            for task, (a, b) in enumerate(zip(ends, ends[1:])) if b > a)
+
+
+def _pairs(words: np.ndarray, tokens: np.ndarray, tasks: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct pairs of a token and the one before it (an end stands before
+    each text), in the order of their tasks: the places of both among ``words``,
+    the task, and for each token the place of its pair."""
+    before = np.concatenate(([np.searchsorted(words, END)], tokens[:-1])).astype(np.int64)
+    codes, at = np.unique(before << 32 | tokens, return_inverse=True)
+    first, second = codes >> 32, codes & 0xFFFFFFFF
+    task = np.searchsorted(_steps(tasks), _pair_keys(words[first], words[second]), side="right")
+    order = np.argsort(task, kind="stable")
+    place = np.empty_like(order)
+    place[order] = np.arange(len(order))
+    return first[order], second[order], task[order], place[at]
 
 
-def _chunks(batches: Iterator[pa.RecordBatch], model: Automaton, tasks: int) -> Iterator[pa.RecordBatch]:
-    """For each chunk of documents a row with its texts' words, and rows that
-    ask for the counts of its distinct words, by task."""
-    schema = pa.schema([("chunk", pa.int64()), ("task", pa.int64()), ("keys", pa.binary()), ("doc_ids", pa.list_(pa.int64())),
-                        ("lengths", pa.binary()), ("documents", pa.binary()), ("scores", pa.list_(pa.float64())), ("sizes", pa.list_(pa.int64()))])
+def _pair_row(first: np.ndarray, second: np.ndarray) -> dict:
+    words, at = np.unique(np.concatenate((first, second)), return_inverse=True)
+    return {"words": _pack(words), "first": _pack(at[:len(first)].astype(np.uint32)), "second": _pack(at[len(first):].astype(np.uint32))}
+
+
+def _pair_rows(words: np.ndarray, first: np.ndarray, second: np.ndarray, task: np.ndarray, tasks: int) -> Iterator[tuple[int, int, dict]]:
+    """Deals pairs to tasks, which come after those for words: begin, end and row."""
+    ends = np.searchsorted(task, np.arange(tasks + 1))
+    return ((a, b, {"task": tasks + k} | _pair_row(words[first[a:b]], words[second[a:b]]))
+            for k, (a, b) in enumerate(zip(ends, ends[1:])) if b > a)
+
+
+def _both(table: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """The first and second words of the pairs in all rows."""
+    rows = [[_unpack([value], kind) for value, kind in zip(row, (np.uint64, np.uint32, np.uint32))]
+            for row in zip(table["words"], table["first"], table["second"])]
+    return np.concatenate([words[first] for words, first, _ in rows]), np.concatenate([words[second] for words, _, second in rows])
+
+
+def _keys(table: pd.DataFrame) -> np.ndarray:
+    """The words of all rows, or the keys of their pairs."""
+    return _pair_keys(*_both(table)) if len(table) and table["first"].iloc[0] else _unpack(table["words"], np.uint64)
+
+
+def _tally(batches: Iterator[pa.RecordBatch], tasks: int) -> Iterator[pa.RecordBatch]:
+    """Counts the words and the pairs of each part of a batch. Larger parts than
+    those read for scores repeat fewer pairs."""
+    schema = pa.schema([("task", pa.int64()), *((name, pa.binary()) for name in ("words", "first", "second", "counts"))])
+    for batch in (part for whole in batches for part in slices(whole)):
+        words, tokens, counts = np.unique(_tokens(batch.column("text"))[0], return_inverse=True, return_counts=True)
+        rows = [row | {"counts": _pack(counts[a:b])} for a, b, row in _word_rows(words, tasks)]
+        first, second, task, place = _pairs(words, tokens, tasks)
+        counts = np.bincount(place)
+        rows += [row | {"counts": _pack(counts[a:b])} for a, b, row in _pair_rows(words, first, second, task, tasks)]
+        yield pa.RecordBatch.from_pylist(rows, schema)
+
+
+def _add_up(tallies: pd.DataFrame) -> pd.DataFrame:
+    keys, at, place = np.unique(_keys(tallies), return_index=True, return_inverse=True)
+    counts = np.bincount(place, weights=_unpack(tallies["counts"], np.int64)).astype(np.int64)
+    row = {"words": _pack(keys), "first": b"", "second": b""}
+    if tallies["first"].iloc[0]:
+        first, second = (words[at] for words in _both(tallies))
+        order = np.lexsort((second, first))
+        row, counts = _pair_row(first[order], second[order]), counts[order]
+    return pd.DataFrame([{"task": tallies["task"].iloc[0]} | row | {"counts": _pack(counts), "distinct": len(keys), "total": counts.sum()}])
+
+
+def _automaton(counts: DataFrame, tasks: int, whole: int) -> DataFrame:
+    """Adds to the words what their failure arcs weigh. The pairs ask for the
+    counts of their words, as chunks do."""
+    words, pairs = counts.where(F.col("task") < tasks), counts.where(F.col("task") >= tasks)
+
+    def ask(tables: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        schema = pa.schema([("chunk", pa.int64()), ("task", pa.int64()), *((name, pa.binary()) for name in ("words", "first", "second"))])
+        for own in (table.slice(k, 1).to_pylist()[0] for table in tables for k in range(len(table))):
+            rows = [{"chunk": own["task"]} | row for _, _, row in _word_rows(_unpack([own["words"]], np.uint64), tasks)]
+            yield pa.RecordBatch.from_pylist(rows, schema)
+
+    def arcs(own: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:
+        """For each first word the number of its arcs, and the own chances of the words they reach."""
+        first, second = _unpack(own["first"], np.uint32), _unpack(own["second"], np.uint32)
+        chance = (_unpack(answers.sort_values("task")["counts"], np.int64) + 1) / whole
+        number, reached = np.bincount(first, minlength=len(chance)), np.bincount(first, weights=chance[second], minlength=len(chance))
+        begin = number > 0
+        number, reached = number[begin], reached[begin]
+        return pd.DataFrame([{"task": row["task"], "words": row["words"], "number": _pack(number[a:b]), "reached": _pack(reached[a:b])}
+                             for a, b, row in _word_rows(_unpack(own["words"], np.uint64)[begin], tasks)])
+
+    def weigh(own: pd.DataFrame, parts: pd.DataFrame) -> pd.DataFrame:
+        keys, times = _unpack(own["words"], np.uint64), _unpack(own["counts"], np.int64)
+        at = np.searchsorted(keys, _unpack(parts["words"], np.uint64))
+        left = DISCOUNT * np.bincount(at, weights=_unpack(parts["number"], np.int64), minlength=len(keys)) / times
+        others = 1 - np.bincount(at, weights=_unpack(parts["reached"], np.float64), minlength=len(keys))
+        return own.assign(failures=[_pack(np.log10(np.maximum(left, 1e-12) / np.maximum(others, 1e-12)))])
+
+    answers = (pairs.select("task", "words").mapInArrow(ask, f"chunk long, {_KEYS}").groupBy("task")
+               .cogroup(words.withColumn("failures", F.lit(b"")).groupBy("task")).applyInPandas(_answer, _ANSWERS))
+    parts = (pairs.drop("counts").groupBy("task").cogroup(answers.groupBy("chunk"))
+             .applyInPandas(arcs, "task long, words binary, number binary, reached binary"))
+    weighed = words.groupBy("task").cogroup(parts.groupBy("task")).applyInPandas(weigh, _TALLY + ", failures binary")
+    return weighed.unionByName(pairs.withColumn("failures", F.lit(b"")))
+
+
+def _chunks(batches: Iterator[pa.RecordBatch], tasks: int) -> Iterator[pa.RecordBatch]:
+    """For each chunk of documents a row with its tokens as places among its
+    words, and rows that ask for the counts of these and of its pairs, by task."""
+    schema = pa.schema([("chunk", pa.int64()), ("task", pa.int64()), *((name, pa.binary()) for name in ("words", "first", "second")),
+                        ("doc_ids", pa.list_(pa.int64())), ("sizes", pa.list_(pa.int64())), ("tokens", pa.binary())])
     chunk = TaskContext.get().partitionId() << 32
     for batch in (part for whole in batches for part in slices(whole, limit=CHUNK_BYTES)):
-        tokens, sizes = _tokens(batch.column("text"))
-        weight, failed = model.read(tokens)
-        owner = np.repeat(np.arange(len(batch), dtype=np.uint32), sizes)
-        scores = np.bincount(owner, weights=weight, minlength=len(batch))
-        order = np.argsort(tokens, kind="stable")
-        keys, lengths = np.unique(tokens, return_counts=True)
-        # The last bit tells whether the word's own chance counts for the automaton.
-        documents = (owner << np.uint32(1) | failed)[order].astype(np.uint32)
-        rows = [{"chunk": chunk, "doc_ids": batch.column("doc_id").to_pylist(), "lengths": lengths.astype(np.uint32).tobytes(),
-                 "documents": documents.tobytes(), "scores": scores, "sizes": sizes}]
-        rows += [{"chunk": chunk, "task": task, "keys": keys[a:b].tobytes()} for task, a, b in _cuts(keys, tasks)]
-        yield pa.RecordBatch.from_pylist(rows, schema)
+        hashes, sizes = _tokens(batch.column("text"))
+        words, tokens = np.unique(hashes, return_inverse=True)
+        asked = [*_word_rows(words, tasks), *_pair_rows(words, *_pairs(words, tokens, tasks)[:3], tasks)]
+        rows = [{"words": _pack(words), "doc_ids": batch.column("doc_id").to_pylist(), "sizes": sizes, "tokens": _pack(tokens.astype(np.uint32))}]
+        yield pa.RecordBatch.from_pylist([{"chunk": chunk} | row for row in rows + [row for _, _, row in asked]], schema)
         chunk += 1
 
 
-def _answer(asked: pd.DataFrame, counts: pd.DataFrame) -> pd.DataFrame:
-    """The counts of the words that chunks ask for, in their order."""
-    keys, times = _joined(counts["keys"], np.uint64), _joined(counts["counts"], np.int64)
-    found = []
-    for wanted in (np.frombuffer(x, dtype=np.uint64) for x in asked["keys"]):
-        at = np.minimum(np.searchsorted(keys, wanted), max(len(keys) - 1, 0))
-        found.append((np.where(keys[at] == wanted, times[at], 0) if len(keys) else np.zeros(len(wanted), dtype=np.int64)).tobytes())
-    return pd.DataFrame({"chunk": asked["chunk"], "task": asked["task"], "counts": found})
-
-
-def _scores(own: pd.DataFrame, answers: pd.DataFrame, whole: int) -> pd.DataFrame:
-    """Adds up the scores of a chunk's documents from the counts of its words."""
-    row = own.iloc[0]
-    counts = _joined(answers.sort_values("task")["counts"], np.int64)
-    lengths, documents = np.frombuffer(row["lengths"], dtype=np.uint32), np.frombuffer(row["documents"], dtype=np.uint32)
-    owner, failed, size = documents >> 1, documents & 1, len(row["sizes"])
-    chance = np.repeat(np.log10(counts + 1) - np.log10(whole), lengths)
-    add = lambda weights: np.bincount(owner, weights=weights, minlength=size)
-    return pd.DataFrame({"doc_id": pd.array(row["doc_ids"], dtype="Int64"), "n_tokens": row["sizes"],
-                         "n_known": add(np.repeat(counts > 0, lengths)).astype(np.int64),
-                         "base_score": add(chance), "score": row["scores"] + add(chance * failed)})
+def _answer(asked: pd.DataFrame, model: pd.DataFrame) -> pd.DataFrame:
+    """The counts of the words or pairs that are asked for, in their order, and
+    what the failure arcs of words weigh; 0 for those never learnt."""
+    keys, times, weights = _keys(model), _unpack(model["counts"], np.int64), _unpack(model["failures"], np.float64)
+    order = np.argsort(keys)
+    keys, times, counts, failures = np.append(keys[order], np.uint64(0)), np.append(times[order], 0), [], []
+    weights = np.append(weights[order] if len(weights) else np.zeros(len(order)), 0.0)
+    for k in range(len(asked)):
+        wanted = _keys(asked.iloc[k:k + 1])
+        at = np.searchsorted(keys[:-1], wanted)
+        at[keys[at] != wanted] = len(order)
+        counts.append(_pack(times[at]))
+        failures.append(_pack(weights[at]))
+    return pd.DataFrame({"chunk": asked["chunk"], "task": asked["task"], "counts": counts, "failures": failures})
+
+
+def _scores(own: pd.DataFrame, answers: pd.DataFrame, tasks: int, whole: int) -> pd.DataFrame:
+    """Reads a chunk's documents with the counts of their words and pairs."""
+    row, answers = own.iloc[0], answers.sort_values("task")
+    words, tokens, sizes = _unpack(own["words"], np.uint64), _unpack(own["tokens"], np.uint32).astype(np.int64), row["sizes"]
+    first, second, _, place = _pairs(words, tokens, tasks)
+    counts = _unpack(answers["counts"], np.int64)
+    times, pair_times = counts[:len(words)], counts[len(words):]
+    failures = _unpack(answers["failures"], np.float64)[:len(words)]
+    chance = np.log10(times + 1) - np.log10(whole)
+    arc = np.log10(np.maximum(pair_times - DISCOUNT, DISCOUNT) / np.maximum(times[first], 1))
+    weight = np.where(pair_times > 0, arc, failures[first] + chance[second])
+    owner = np.repeat(np.arange(len(sizes)), sizes)
+    add = lambda values: np.bincount(owner, weights=values, minlength=len(sizes))
+    return pd.DataFrame({"doc_id": pd.array(row["doc_ids"], dtype="Int64"), "n_tokens": sizes, "n_known": add(times[tokens] > 0).astype(np.int64),
+                         "base_score": add(chance[tokens]), "score": add(weight[place])})

@@ -8,9 +8,8 @@ from pyspark.sql import functions as F
 from stationpulse.llm import scoring
 
 
-@pytest.mark.parametrize("task_words, rarest", [(8_000_000, 1 << 19), (300, 1000)])
-def test_scores_of_held_out_texts(spark, monkeypatch, task_words, rarest):
-    monkeypatch.setattr(scoring, "RAREST", rarest)
+@pytest.mark.parametrize("task_words", [8_000_000, 300])
+def test_scores_of_held_out_texts(spark, monkeypatch, task_words):
     monkeypatch.setattr(scoring, "TASK_WORDS", task_words)
     rng = random.Random(5)
     word = lambda: "".join(rng.choice(["an", "to", "ri", "É", "s"]) for _ in range(rng.randrange(1, 5)))
@@ -27,7 +26,7 @@ def test_scores_of_held_out_texts(spark, monkeypatch, task_words, rarest):
         assert r.base_score == pytest.approx(e[3]) and r.score < 0
     # The automaton, pair by pair.
     learnt = [ts for i, ts in tokens if i is not None and i % 3]
-    pairs = {p: n for p, n in Counter(p for ts in learnt for p in zip([None, *ts], ts)).items() if n >= whole / rarest}
+    pairs = Counter(p for ts in learnt for p in zip([None, *ts], ts))
     single = lambda t: (counts[t] + 1) / (whole + len(counts) + 1)
     arcs = {v: [w for u, w in pairs if u == v] for v, _ in pairs}
     def chance(v, w):
@@ -39,6 +38,14 @@ def test_scores_of_held_out_texts(spark, monkeypatch, task_words, rarest):
     assert sorted(r.score for r in found) == pytest.approx(expected)
 
 
+def test_a_pair_learnt_once_counts_in_a_large_corpus(spark):
+    table = spark.createDataFrame([(1, "a " * 1_200_000), (2, "b c"), (3, "c d"), (4, "b c"), (5, "b d")], "doc_id long, text string")
+    score = {r.doc_id: r.score for r in scoring.score_texts(table, F.col("doc_id") <= 3).collect()}
+    # Of three texts one begins with b; c follows b always, and ends one text of two.
+    assert score[4] == pytest.approx(math.log10(0.5 / 3 * 0.5 * 0.5 / 2))
+    assert score[5] < score[4] - 3
+
+
 def test_empty_table(spark):
     assert scoring.score_texts(spark.createDataFrame([], "doc_id long, text string"), F.lit(True)).count() == 0
 
