@@ -3,13 +3,14 @@
 Exact phrases are searched as they are. A short notice may hold a few errors:
 cut into one more part than errors are allowed, at least one part must stand
 there exactly (the pigeonhole principle). These parts are searched first, and
-only around them a fuzzy expression verifies the whole notice.
+only around them a fuzzy expression verifies the whole notice. Notices of two
+licenses may differ in a short name alone, so the name has a limit of its own.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
 import regex
@@ -31,6 +32,8 @@ NOTICES = {
     "licensed under cc by": "cc",
     "subject to the terms of the mozilla public license": "mpl",
 }
+#: What names the license in a notice.
+NAMES = ("mit", "apache", "general public", "creative commons", "cc", "mozilla")
 #: One error is allowed for so many characters of a notice.
 CHARS_PER_ERROR = 10
 
@@ -42,12 +45,17 @@ MATCHES = "array<struct<label: string, first_word: long, last_word: long, errors
 class Notice:
     """A notice with its parts and the expression that verifies it."""
 
-    def __init__(self, text: str, label: str):
+    def __init__(self, text: str, label: str, names: Iterable[str] = NAMES):
         self.text, self.label = text.encode(), label
         self.errors = len(text) // CHARS_PER_ERROR
         cuts = [k * len(text) // (self.errors + 1) for k in range(self.errors + 2)]
         self.parts = [(a, self.text[a:b]) for a, b in zip(cuts, cuts[1:])]
-        self.verify = regex.compile(rb"(?b)(?:%s){e<=%d}" % (regex.escape(self.text), self.errors))
+        expression = regex.escape(self.text)
+        for name in (name.encode() for name in names if f" {name} " in f" {text} "):
+            # Most of a name of three letters or more must stand; one of two letters may have one error.
+            within = rb"(?:%s){e<=%d}" % (regex.escape(name), max((len(name) - 1) // 2, 1))
+            expression = re.sub(rb"\b%s\b" % re.escape(regex.escape(name)), lambda _: within, expression)
+        self.verify = regex.compile(rb"(?b)(?:%s){e<=%d}" % (expression, self.errors))
 
     def spans(self, text: bytes) -> dict[int, tuple[int, int]]:
         """Where the notice stands in a text: start to end and errors."""
@@ -63,7 +71,8 @@ class Notice:
         return found
 
 
-def find_licenses(documents: DataFrame, phrases: dict[str, str] = PHRASES, notices: dict[str, str] = NOTICES) -> DataFrame:
+def find_licenses(documents: DataFrame, phrases: dict[str, str] = PHRASES, notices: dict[str, str] = NOTICES,
+                  names: Iterable[str] = NAMES) -> DataFrame:
     """Finds license phrases and notices in whole texts.
 
     Reads ``doc_id`` and ``text``. Words are runs of letters, digits and
@@ -71,9 +80,10 @@ def find_licenses(documents: DataFrame, phrases: dict[str, str] = PHRASES, notic
     ``doc_id``, ``n_words`` and ``matches``: each with its ``label``, the first
     and last word it covers (from 0), its ``errors``, and whether it is a
     ``phrase``, whose words stand there exactly. Every place of a phrase is a
-    match. A null text is empty.
+    match. A null text is empty. ``names`` are the words in notices that tell one
+    license from another; few errors are allowed in them.
     """
-    searched = [Notice(text, label) for text, label in notices.items()]
+    searched = [Notice(text, label, names) for text, label in notices.items()]
     exact = [(re.compile(rb"(?= %s )" % re.escape(phrase.encode())), len(phrase.split()), label) for phrase, label in phrases.items()]
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -34,5 +34,17 @@ def test_misspelt_notices_are_found_with_their_span(spark):
         assert all(28 <= m.first_word <= 32 for m in r.matches if not m.phrase and m.label == labels[r.doc_id])
 
 
+def test_notices_of_other_licenses_are_not_taken_for_a_known_one(spark):
+    """Invented sentences around the names of licenses."""
+    others = [f"This tool is released under the {name} license, see below." for name in ("BSD", "GPL", "ISC", "new", "MPL", "zlib")]
+    others += ["It is subject to the terms of the Nokia Public License.", "Sold and licensed under us by the maker.", "Licensed under the Apple License"]
+    known = ["This tool is released under the MIT license.", "This tool is relesed under the MTI license.", "Released undr the mt license",
+             "It is subject to the terms of the Mozila Public License."]
+    found = {r.doc_id: {m.label for m in r.matches} for r in
+             find_licenses(spark.createDataFrame(list(enumerate(others + known)), "doc_id int, text string")).collect()}
+    assert [found[i] for i in range(len(others))] == [set()] * len(others)
+    assert [found[i + len(others)] for i in range(4)] == [{"mit"}, {"mit"}, {"mit"}, {"mpl"}]
+
+
 def test_empty_table(spark):
     assert find_licenses(spark.createDataFrame([], "doc_id long, text string")).count() == 0
