@@ -1,7 +1,7 @@
 """Quality rules for documents, with the perplexity of their letters.
 
 Plain rules reject short and repetitive texts. For the others a modified
-Kneser-Ney model, counted over the whole corpus, tells how surprising a text's
+Kneser-Ney model, counted over all distinct texts, tells how surprising a text's
 letters are: noise lies far above what is usual in a language, and monotonous
 text far below.
 """
@@ -58,11 +58,12 @@ def judge(documents: DataFrame, spread: float = 6.0, noise: float = 3.0) -> Data
     around its language's median: ``spread`` times the distance from the median
     to the lower or upper quartile of that language, and at least ``noise`` by
     the root of the number of words, as a short text varies more by chance.
+    The model, the median and the quartiles count copies of a text once.
     Null texts have no words; a null language is one of its own.
     """
     rows = documents.select("doc_id", F.col("text").cast("string").alias("text"), F.col("lang").cast("string").alias("lang"))
     spark = documents.sparkSession
-    grams = rows.select("text").mapInArrow(_grams, "code int, count long").groupBy("code").agg(F.sum("count").alias("count"))
+    grams = rows.select("text", F.xxhash64("text").alias("copy")).dropDuplicates(["copy"]).select("text").mapInArrow(_grams, "code int, count long").groupBy("code").agg(F.sum("count").alias("count"))
     shared = spark.sparkContext.broadcast(kneser_ney(*_columns(grams)))
 
     @F.arrow_udf(FACTS)
@@ -71,9 +72,11 @@ def judge(documents: DataFrame, spread: float = 6.0, noise: float = 3.0) -> Data
         parts = [_measure(part.column("text"), table) for part in slices(pa.record_batch([texts], ["text"]))]
         return pa.concat_arrays(parts) if parts else pa.array([], pa.struct([(n, pa.int64()) for n in _COUNTS] + [("bits", pa.float64())]))
 
-    facts = stored(rows.select("doc_id", "lang", measured("text").alias("fact")).select("doc_id", "lang", "fact.*")
+    facts = stored(rows.select("doc_id", "lang", F.xxhash64("text").alias("copy"), measured("text").alias("fact"))
+                   .select("doc_id", "lang", "copy", "fact.*")
                    .withColumn("base_failed", _fails()), "quality")
-    bands = facts.where(~F.col("base_failed")).groupBy(F.col("lang").alias("of")).agg(
+    texts = facts.where(~F.col("base_failed")).groupBy("lang", "copy").agg(F.min("bits").alias("bits"))
+    bands = texts.groupBy(F.col("lang").alias("of")).agg(
         F.percentile_approx("bits", [0.25, 0.5, 0.75], 1000).alias("q"))
     low, middle, high = (F.col("q")[k] for k in range(3))
     chance = noise / F.sqrt(F.greatest("n_words", F.lit(1)))

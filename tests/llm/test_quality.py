@@ -34,6 +34,17 @@ def test_facts_and_bands(spark):
             assert r.kept == (not r.base_failed and r.doc_id < len(texts)), (text, r.bits)
 
 
+def test_copies_do_not_narrow_the_band(spark):
+    rng = random.Random(3)
+    texts = []
+    for _ in range(60):
+        own = rng.sample(["the", "an", "ré", "or", "is", "mo", "tu", "gel", "bra", "ky"], 5)
+        texts.append(" ".join("".join(rng.choice(own) for _ in range(rng.randrange(1, 7))) for _ in range(3000)))
+    rows = list(enumerate(texts)) + [(100 + i, texts[0]) for i in range(300)]
+    found = judge(spark.createDataFrame([(*row, "xx") for row in rows], "doc_id int, text string, lang string"))
+    assert found.where("not kept").count() == 0
+
+
 def test_chances_add_up_to_one():
     rng = np.random.default_rng(1)
     codes, counts = np.unique(rng.integers(0, 5, (400, 4)) @ SIGNS ** np.arange(4), return_counts=True)
