@@ -33,17 +33,17 @@ def learn_languages(labelled: DataFrame, sample_documents: int = 400) -> Languag
     """Learns from labelled documents (``text``, ``lang``).
 
     About ``sample_documents`` whole documents of each language are read, chosen
-    by a hash of their text; all of them if there are fewer. Rows without text
-    or language are left out.
+    by a hash of their text; all of them if there are fewer. Copies of a text
+    count once in each language. Rows without text or language are left out.
     """
-    rows = labelled.select(F.col("text").cast("string").alias("text"), F.col("lang").cast("string").alias("lang")).where("text is not null and lang is not null")
-    counts = {row["lang"]: row["count"] for row in rows.groupBy("lang").count().collect()}
+    rows = labelled.select(F.col("text").cast("string").alias("text"), F.col("lang").cast("string").alias("lang")).where("text is not null and lang is not null").withColumn("copy", F.xxhash64("text"))
+    counts = {row["lang"]: row["count"] for row in rows.select("lang", "copy").distinct().groupBy("lang").count().collect()}
     languages = sorted(counts)
     if not languages:
         return LanguageModel([], ByteModel([], 1))
     known = F.create_map(*(F.lit(x) for k, lang in enumerate(languages) for x in (lang, k)))
     share = F.create_map(*(F.lit(x) for lang in languages for x in (lang, sample_documents / counts[lang])))
-    chosen = rows.where(F.pmod(F.xxhash64("text"), F.lit(1_000_003)) / 1_000_003 < share[F.col("lang")])
+    chosen = rows.where(F.pmod("copy", F.lit(1_000_003)) / 1_000_003 < share[F.col("lang")]).dropDuplicates(["lang", "copy"])
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (part for whole in batches for part in slices(whole)):

@@ -18,6 +18,13 @@ def test_held_out_texts_are_recognised(spark):
     assert all(0 <= r.score <= 1 for r in found)
 
 
+def test_a_language_of_few_texts_with_many_copies_is_learnt(spark):
+    rows = [(" ".join(WORDS["aa"][(i + k * k) % 5] for k in range(i % 40 + 5)), "aa") for i in range(200)]
+    rows += [(text, "bb") for text in ("krsht zrub vlk", "zrub ßt krsht", "vlk ßt zrub") for _ in range(500)]
+    model = learn_languages(spark.createDataFrame(rows, "text string, lang string"), sample_documents=10)
+    assert spark.createDataFrame([("zrub vlk krsht",)], "text string").select(identify(F.col("text"), model, spark).lang).first()[0] == "bb"
+
+
 def test_texts_without_letters(spark):
     model = learn_languages(spark.createDataFrame([("vel aro", "aa"), ("vlk", "bb")], "text string, lang string"))
     texts = spark.createDataFrame([(None,), ("",), ("12 - 3!",), ("a" * 100_000,), ("中",)], "text string")
