@@ -19,6 +19,7 @@ from stationpulse.llm.near_duplicates import near_duplicates
 from stationpulse.llm.packing import pack, token_pieces
 from stationpulse.llm.quality import judge
 from stationpulse.llm.scoring import score_texts
+from stationpulse.llm.sentencepieces import decode, encode
 
 
 def documents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -87,3 +88,13 @@ def documents_without_repeated_passages(spark: SparkSession, tables_dir: str) ->
     """Documents without the passages that stand in an earlier one."""
     return remove_repeated_passages(documents(spark, tables_dir)).select(
         "doc_id", "text", "removed_passages", "removed_lines")
+
+
+def sentencepiece_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Digests of every document's SentencePiece ids and of the text they give
+    back. The model's folder is named by the environment variable ``TOKENIZER_DIR``."""
+    model_file = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    sha256 = lambda text: F.sha2(F.encode(text, "UTF-8"), 256)
+    return decode(encode(documents(spark, tables_dir), model_file), model_file).select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"), sha256(F.array_join(F.col("ids").cast("array<string>"), " ")).alias("ids_sha256"),
+        sha256(F.col("text")).alias("decoded_sha256"))

@@ -12,7 +12,7 @@ tables hold packed arrays, and pairs as places among the words of their row.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
@@ -21,6 +21,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stationpulse.llm.arrays import pack, unpack
 from stationpulse.llm.storage import stored
 from stationpulse.llm.words import scramble, slices, text_bytes, word_hashes
 
@@ -77,22 +78,6 @@ def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.insert(hashes, first[1:], END), np.diff(first) + 1
 
 
-def _pack(values: np.ndarray) -> bytes:
-    """Compresses numbers, with their first bytes together, then their second ones, and so on."""
-    data = np.ascontiguousarray(values).view(np.uint8).reshape(-1, values.itemsize).T.tobytes()
-    return len(data).to_bytes(8, "little") + pa.compress(data, codec="zstd", asbytes=True) if data else b""
-
-
-def _unpack(column: Iterable[bytes], kind: type) -> np.ndarray:
-    """The numbers of all rows, one after another."""
-    parts = [np.zeros(0, dtype=kind)]
-    for packed in column:
-        if packed:
-            data = pa.decompress(packed[8:], int.from_bytes(packed[:8], "little"), codec="zstd", asbytes=True)
-            parts.append(np.frombuffer(data, dtype=np.uint8).reshape(np.dtype(kind).itemsize, -1).T.copy().view(kind).ravel())
-    return np.concatenate(parts)
-
-
 def _steps(tasks: int) -> np.ndarray:
     """Where the ranges of evenly spread keys begin that the tasks after the first have."""
     return np.array([k * 2 ** 64 // tasks for k in range(1, tasks)], dtype=np.uint64)
@@ -105,7 +90,7 @@ def _pair_keys(first: np.ndarray, second: np.ndarray) -> np.ndarray:
 def _word_rows(words: np.ndarray, tasks: int) -> Iterator[tuple[int, int, dict]]:
     """Deals sorted words to tasks: begin, end and row."""
     ends = [0, *np.searchsorted(words, _steps(tasks)), len(words)]
-    return ((a, b, {"task": task, "words": _pack(words[a:b]), "first": b"", "second": b""})
+    return ((a, b, {"task": task, "words": pack(words[a:b]), "first": b"", "second": b""})
             for task, (a, b) in enumerate(zip(ends, ends[1:])) if b > a)
 
 
@@ -125,7 +110,7 @@ def _pairs(words: np.ndarray, tokens: np.ndarray, tasks: int) -> tuple[np.ndarra
 
 def _pair_row(first: np.ndarray, second: np.ndarray) -> dict:
     words, at = np.unique(np.concatenate((first, second)), return_inverse=True)
-    return {"words": _pack(words), "first": _pack(at[:len(first)].astype(np.uint32)), "second": _pack(at[len(first):].astype(np.uint32))}
+    return {"words": pack(words), "first": pack(at[:len(first)].astype(np.uint32)), "second": pack(at[len(first):].astype(np.uint32))}
 
 
 def _pair_rows(words: np.ndarray, first: np.ndarray, second: np.ndarray, task: np.ndarray, tasks: int) -> Iterator[tuple[int, int, dict]]:
@@ -137,14 +122,14 @@ def _pair_rows(words: np.ndarray, first: np.ndarray, second: np.ndarray, task: n
 
 def _both(table: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
     """The first and second words of the pairs in all rows."""
-    rows = [[_unpack([value], kind) for value, kind in zip(row, (np.uint64, np.uint32, np.uint32))]
+    rows = [[unpack([value], kind) for value, kind in zip(row, (np.uint64, np.uint32, np.uint32))]
             for row in zip(table["words"], table["first"], table["second"])]
     return np.concatenate([words[first] for words, first, _ in rows]), np.concatenate([words[second] for words, _, second in rows])
 
 
 def _keys(table: pd.DataFrame) -> np.ndarray:
     """The words of all rows, or the keys of their pairs."""
-    return _pair_keys(*_both(table)) if len(table) and table["first"].iloc[0] else _unpack(table["words"], np.uint64)
+    return _pair_keys(*_both(table)) if len(table) and table["first"].iloc[0] else unpack(table["words"], np.uint64)
 
 
 def _tally(batches: Iterator[pa.RecordBatch], tasks: int) -> Iterator[pa.RecordBatch]:
@@ -153,22 +138,22 @@ def _tally(batches: Iterator[pa.RecordBatch], tasks: int) -> Iterator[pa.RecordB
     schema = pa.schema([("task", pa.int64()), *((name, pa.binary()) for name in ("words", "first", "second", "counts"))])
     for batch in (part for whole in batches for part in slices(whole)):
         words, tokens, counts = np.unique(_tokens(batch.column("text"))[0], return_inverse=True, return_counts=True)
-        rows = [row | {"counts": _pack(counts[a:b])} for a, b, row in _word_rows(words, tasks)]
+        rows = [row | {"counts": pack(counts[a:b])} for a, b, row in _word_rows(words, tasks)]
         first, second, task, place = _pairs(words, tokens, tasks)
         counts = np.bincount(place)
-        rows += [row | {"counts": _pack(counts[a:b])} for a, b, row in _pair_rows(words, first, second, task, tasks)]
+        rows += [row | {"counts": pack(counts[a:b])} for a, b, row in _pair_rows(words, first, second, task, tasks)]
         yield pa.RecordBatch.from_pylist(rows, schema)
 
 
 def _add_up(tallies: pd.DataFrame) -> pd.DataFrame:
     keys, at, place = np.unique(_keys(tallies), return_index=True, return_inverse=True)
-    counts = np.bincount(place, weights=_unpack(tallies["counts"], np.int64)).astype(np.int64)
-    row = {"words": _pack(keys), "first": b"", "second": b""}
+    counts = np.bincount(place, weights=unpack(tallies["counts"], np.int64)).astype(np.int64)
+    row = {"words": pack(keys), "first": b"", "second": b""}
     if tallies["first"].iloc[0]:
         first, second = (words[at] for words in _both(tallies))
         order = np.lexsort((second, first))
         row, counts = _pair_row(first[order], second[order]), counts[order]
-    return pd.DataFrame([{"task": tallies["task"].iloc[0]} | row | {"counts": _pack(counts), "distinct": len(keys), "total": counts.sum()}])
+    return pd.DataFrame([{"task": tallies["task"].iloc[0]} | row | {"counts": pack(counts), "distinct": len(keys), "total": counts.sum()}])
 
 
 def _automaton(counts: DataFrame, tasks: int, whole: int) -> DataFrame:
@@ -179,25 +164,25 @@ def _automaton(counts: DataFrame, tasks: int, whole: int) -> DataFrame:
     def ask(tables: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         schema = pa.schema([("chunk", pa.int64()), ("task", pa.int64()), *((name, pa.binary()) for name in ("words", "first", "second"))])
         for own in (table.slice(k, 1).to_pylist()[0] for table in tables for k in range(len(table))):
-            rows = [{"chunk": own["task"]} | row for _, _, row in _word_rows(_unpack([own["words"]], np.uint64), tasks)]
+            rows = [{"chunk": own["task"]} | row for _, _, row in _word_rows(unpack([own["words"]], np.uint64), tasks)]
             yield pa.RecordBatch.from_pylist(rows, schema)
 
     def arcs(own: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:
         """For each first word the number of its arcs, and the own chances of the words they reach."""
-        first, second = _unpack(own["first"], np.uint32), _unpack(own["second"], np.uint32)
-        chance = (_unpack(answers.sort_values("task")["counts"], np.int64) + 1) / whole
+        first, second = unpack(own["first"], np.uint32), unpack(own["second"], np.uint32)
+        chance = (unpack(answers.sort_values("task")["counts"], np.int64) + 1) / whole
         number, reached = np.bincount(first, minlength=len(chance)), np.bincount(first, weights=chance[second], minlength=len(chance))
         begin = number > 0
         number, reached = number[begin], reached[begin]
-        return pd.DataFrame([{"task": row["task"], "words": row["words"], "number": _pack(number[a:b]), "reached": _pack(reached[a:b])}
-                             for a, b, row in _word_rows(_unpack(own["words"], np.uint64)[begin], tasks)])
+        return pd.DataFrame([{"task": row["task"], "words": row["words"], "number": pack(number[a:b]), "reached": pack(reached[a:b])}
+                             for a, b, row in _word_rows(unpack(own["words"], np.uint64)[begin], tasks)])
 
     def weigh(own: pd.DataFrame, parts: pd.DataFrame) -> pd.DataFrame:
-        keys, times = _unpack(own["words"], np.uint64), _unpack(own["counts"], np.int64)
-        at = np.searchsorted(keys, _unpack(parts["words"], np.uint64))
-        left = DISCOUNT * np.bincount(at, weights=_unpack(parts["number"], np.int64), minlength=len(keys)) / times
-        others = 1 - np.bincount(at, weights=_unpack(parts["reached"], np.float64), minlength=len(keys))
-        return own.assign(failures=[_pack(np.log10(np.maximum(left, 1e-12) / np.maximum(others, 1e-12)))])
+        keys, times = unpack(own["words"], np.uint64), unpack(own["counts"], np.int64)
+        at = np.searchsorted(keys, unpack(parts["words"], np.uint64))
+        left = DISCOUNT * np.bincount(at, weights=unpack(parts["number"], np.int64), minlength=len(keys)) / times
+        others = 1 - np.bincount(at, weights=unpack(parts["reached"], np.float64), minlength=len(keys))
+        return own.assign(failures=[pack(np.log10(np.maximum(left, 1e-12) / np.maximum(others, 1e-12)))])
 
     answers = (pairs.select("task", "words").mapInArrow(ask, f"chunk long, {_KEYS}").groupBy("task")
                .cogroup(words.withColumn("failures", F.lit(b"")).groupBy("task")).applyInPandas(_answer, _ANSWERS))
@@ -217,7 +202,7 @@ def _chunks(batches: Iterator[pa.RecordBatch], tasks: int) -> Iterator[pa.Record
         hashes, sizes = _tokens(batch.column("text"))
         words, tokens = np.unique(hashes, return_inverse=True)
         asked = [*_word_rows(words, tasks), *_pair_rows(words, *_pairs(words, tokens, tasks)[:3], tasks)]
-        rows = [{"words": _pack(words), "doc_ids": batch.column("doc_id").to_pylist(), "sizes": sizes, "tokens": _pack(tokens.astype(np.uint32))}]
+        rows = [{"words": pack(words), "doc_ids": batch.column("doc_id").to_pylist(), "sizes": sizes, "tokens": pack(tokens.astype(np.uint32))}]
         yield pa.RecordBatch.from_pylist([{"chunk": chunk} | row for row in rows + [row for _, _, row in asked]], schema)
         chunk += 1
 
@@ -225,7 +210,7 @@ def _chunks(batches: Iterator[pa.RecordBatch], tasks: int) -> Iterator[pa.Record
 def _answer(asked: pd.DataFrame, model: pd.DataFrame) -> pd.DataFrame:
     """The counts of the words or pairs that are asked for, in their order, and
     what the failure arcs of words weigh; 0 for those never learnt."""
-    keys, times, weights = _keys(model), _unpack(model["counts"], np.int64), _unpack(model["failures"], np.float64)
+    keys, times, weights = _keys(model), unpack(model["counts"], np.int64), unpack(model["failures"], np.float64)
     order = np.argsort(keys)
     keys, times, counts, failures = np.append(keys[order], np.uint64(0)), np.append(times[order], 0), [], []
     weights = np.append(weights[order] if len(weights) else np.zeros(len(order)), 0.0)
@@ -233,19 +218,19 @@ def _answer(asked: pd.DataFrame, model: pd.DataFrame) -> pd.DataFrame:
         wanted = _keys(asked.iloc[k:k + 1])
         at = np.searchsorted(keys[:-1], wanted)
         at[keys[at] != wanted] = len(order)
-        counts.append(_pack(times[at]))
-        failures.append(_pack(weights[at]))
+        counts.append(pack(times[at]))
+        failures.append(pack(weights[at]))
     return pd.DataFrame({"chunk": asked["chunk"], "task": asked["task"], "counts": counts, "failures": failures})
 
 
 def _scores(own: pd.DataFrame, answers: pd.DataFrame, tasks: int, whole: int) -> pd.DataFrame:
     """Reads a chunk's documents with the counts of their words and pairs."""
     row, answers = own.iloc[0], answers.sort_values("task")
-    words, tokens, sizes = _unpack(own["words"], np.uint64), _unpack(own["tokens"], np.uint32).astype(np.int64), row["sizes"]
+    words, tokens, sizes = unpack(own["words"], np.uint64), unpack(own["tokens"], np.uint32).astype(np.int64), row["sizes"]
     first, second, _, place = _pairs(words, tokens, tasks)
-    counts = _unpack(answers["counts"], np.int64)
+    counts = unpack(answers["counts"], np.int64)
     times, pair_times = counts[:len(words)], counts[len(words):]
-    failures = _unpack(answers["failures"], np.float64)[:len(words)]
+    failures = unpack(answers["failures"], np.float64)[:len(words)]
     chance = np.log10(times + 1) - np.log10(whole)
     arc = np.log10(np.maximum(pair_times - DISCOUNT, DISCOUNT) / np.maximum(times[first], 1))
     weight = np.where(pair_times > 0, arc, failures[first] + chance[second])
