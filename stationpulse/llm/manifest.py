@@ -15,10 +15,13 @@ from pyspark.sql import functions as F
 from stationpulse.llm.numbering import numbered
 from stationpulse.llm.storage import stored
 
-_NOTHING = F.lit(bytearray())
 _PROOF = "array<struct<before: binary, after: binary>>"
 
 
+def _no_digest() -> Column:
+    return F.lit(bytearray())
+
+
 def row_digest(*columns: str | Column) -> Column:
     """SHA-256 of a row's values: each as its length in bytes, a colon and its
     text, or ``-`` if null, so that different rows never read alike."""
@@ -39,7 +42,7 @@ def folded(leaf: Column, proof: Column) -> Column:
 
 def siblings(proof: Column) -> Column:
     """All digests of a proof, from the leaf's level to the root's, left to right."""
-    return F.aggregate(proof, _NOTHING, lambda digests, level: F.concat(digests, level["before"], level["after"]))
+    return F.aggregate(proof, _no_digest(), lambda digests, level: F.concat(digests, level["before"], level["after"]))
 
 
 def manifest(leaves: DataFrame, group: str, order: str, children: int = 2) -> DataFrame:
@@ -91,16 +94,16 @@ def _above(place: Column, children: int) -> Column:
 
 def _with_siblings(nodes: DataFrame, children: int) -> DataFrame:
     """Joins each node with the others of its group, by their places."""
-    slot, joined = F.col("place") % children, nodes
-    before, after = [_NOTHING], [_NOTHING]
+    slot, joined, nothing = F.col("place") % children, nodes, _no_digest()
+    before, after = [nothing], [nothing]
     for shift in range(1, children):
         # With two children this is the place with its last bit flipped.
         at = F.col("place") - slot + (slot + shift) % children
         other = nodes.select("tree", F.col("place").alias("at"), F.col("digest").alias(f"shifted_{shift}"))
         joined = joined.withColumn("at", at).join(other, ["tree", "at"], "left").drop("at")
-        digest = F.coalesce(f"shifted_{shift}", _NOTHING)
-        before.append(F.when(slot + shift >= children, digest).otherwise(_NOTHING))
-        after.append(F.when(slot + shift < children, digest).otherwise(_NOTHING))
+        digest = F.coalesce(f"shifted_{shift}", nothing)
+        before.append(F.when(slot + shift >= children, digest).otherwise(nothing))
+        after.append(F.when(slot + shift < children, digest).otherwise(nothing))
     return joined.select("tree", "place", "size", "digest", F.concat(*before).alias("before"), F.concat(*after).alias("after"))
 
 

@@ -18,12 +18,12 @@ from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import xxhash
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 from sentencepiece import SentencePieceProcessor
 
 from stationpulse.llm.arrays import pack, spans, unpack
@@ -67,12 +67,12 @@ def encode(documents: DataFrame, model_file: str) -> DataFrame:
     rows = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     parts = (rows.select(F.sum(F.octet_length("text"))).first()[0] or 0) // PART_BYTES + 1
     chunks = stored(rows.mapInArrow(lambda batches: _chunks(batches, model_file, parts),
-                                    "chunk long, part long, words array<string>, doc_ids array<long>, sizes array<long>, places binary"),
+                                    "chunk long, part long, words binary, doc_ids array<long>, sizes array<long>, places binary"),
                     "sentencepieces")
-    answers = chunks.where("part is not null").select("chunk", "part", "words").groupBy("part").applyInPandas(
+    answers = chunks.where("part is not null").select("chunk", "part", "words").groupBy("part").applyInArrow(
         lambda asked: _word_table(asked, model_file), "chunk long, part long, lengths binary, ids binary")
     return (chunks.where("part is null").select("chunk", "doc_ids", "sizes", "places").groupBy("chunk")
-            .cogroup(answers.groupBy("chunk")).applyInPandas(
+            .cogroup(answers.groupBy("chunk")).applyInArrow(
                 lambda own, answers: _joined(own, answers, model_file), "doc_id long, ids array<int>"))
 
 
@@ -80,16 +80,17 @@ def decode(encoded: DataFrame, model_file: str) -> DataFrame:
     """Adds the ``text`` that the library's ``decode`` gives for ``ids``; null for null."""
     def texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            decoded = [None if ids is None else model(model_file).decode(ids) for ids in batch.column("ids").to_pylist()]
+            lists = batch.column("ids")
+            decoded = [model(model_file).decode(ids.values.to_numpy().tolist()) if ids.is_valid else None for ids in lists]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(decoded, pa.string())], [*batch.schema.names, "text"])
 
-    return encoded.mapInArrow(texts, encoded.schema.simpleString()[len("struct<"):-1] + ",text:string")
+    return encoded.mapInArrow(texts, StructType([*encoded.schema.fields, StructField("text", StringType())]))
 
 
 def _chunks(batches: Iterator[pa.RecordBatch], model_file: str, parts: int) -> Iterator[pa.RecordBatch]:
     """For each chunk of documents a row with the places of their words, and
     its distinct words in a row for each part of the word table."""
-    schema = pa.schema([("chunk", pa.int64()), ("part", pa.int64()), ("words", pa.list_(pa.string())),
+    schema = pa.schema([("chunk", pa.int64()), ("part", pa.int64()), ("words", pa.binary()),
                         ("doc_ids", pa.list_(pa.int64())), ("sizes", pa.list_(pa.int64())), ("places", pa.binary())])
     chunk = TaskContext.get().partitionId() << 32
     for batch in (part for whole in batches for part in slices(whole, limit=CHUNK_BYTES)):
@@ -107,36 +108,38 @@ def _chunks(batches: Iterator[pa.RecordBatch], model_file: str, parts: int) -> I
         rows = [{"chunk": chunk, "doc_ids": batch.column("doc_id").to_pylist(), "sizes": sizes,
                  "places": pack(place[np.concatenate(places)])}]
         ends = np.searchsorted(part[order], np.arange(parts + 1))
-        rows += [{"chunk": chunk, "part": k, "words": [words[i] for i in order[a:b]]}
+        # Marked words hold no spaces.
+        rows += [{"chunk": chunk, "part": k, "words": pack(np.frombuffer(" ".join(words[i] for i in order[a:b]).encode(), np.uint8))}
                  for k, (a, b) in enumerate(zip(ends, ends[1:])) if b > a]
         yield pa.RecordBatch.from_pylist(rows, schema)
         chunk += 1
 
 
-def _word_table(asked: pd.DataFrame, model_file: str) -> pd.DataFrame:
+def _word_table(asked: pa.Table, model_file: str) -> pa.Table:
     """Segments the distinct words of one part of the table, and answers each
     chunk with the ids of its words, in their order."""
     known: dict[str, int] = {}
-    places = [np.array([known.setdefault(word, len(known)) for word in words]) for words in asked["words"]]
+    places = [np.array([known.setdefault(word, len(known)) for word in unpack([packed], np.uint8).tobytes().decode().split(" ")])
+              for packed in asked["words"].to_pylist()]
     found = segment(list(known), model_file)
     lengths = np.array([len(ids) for ids in found])
-    ids = np.concatenate([np.array(one, dtype=np.int32) for one in found])
+    ids = np.fromiter((i for one in found for i in one), np.int32, lengths.sum())
     begins = np.cumsum(lengths) - lengths
-    return pd.DataFrame({
+    return pa.table({
         "chunk": asked["chunk"], "part": asked["part"],
-        "lengths": [pack(lengths[own].astype(np.uint32)) for own in places],
-        "ids": [pack(ids[spans(begins[own], lengths[own])]) for own in places]})
+        "lengths": pa.array([pack(lengths[own].astype(np.uint32)) for own in places], pa.binary()),
+        "ids": pa.array([pack(ids[spans(begins[own], lengths[own])]) for own in places], pa.binary())})
 
 
-def _joined(own: pd.DataFrame, answers: pd.DataFrame, model_file: str) -> pd.DataFrame:
+def _joined(own: pa.Table, answers: pa.Table, model_file: str) -> pa.Table:
     """The ids of each document of a chunk, from those of its words."""
-    row, answers = own.iloc[0], answers.sort_values("part")
-    places, ids = unpack(own["places"], np.uint32), unpack(answers["ids"], np.int32)
-    lengths = unpack(answers["lengths"], np.uint32).astype(np.int64)
-    begins = np.cumsum(lengths) - lengths
-    end, result, first = np.array([model(model_file).eos_id()], dtype=np.int32), [], 0
-    for size in row["sizes"]:
-        words = places[first:first + size]
-        result.append(np.append(ids[spans(begins[words], lengths[words])], end))
-        first += size
-    return pd.DataFrame({"doc_id": pd.array(row["doc_ids"], dtype="Int64"), "ids": result})
+    answers = answers.sort_by("part")
+    ids, lengths = unpack(answers["ids"].to_pylist(), np.int32), unpack(answers["lengths"].to_pylist(), np.uint32).astype(np.int64)
+    # The end of a text is one more word, which every document has last.
+    begins, lengths = np.append(np.cumsum(lengths) - lengths, len(ids)), np.append(lengths, 1)
+    ids = np.append(ids, np.int32(model(model_file).eos_id()))
+    sizes = own["sizes"][0].values.to_numpy()
+    places = np.insert(unpack(own["places"].to_pylist(), np.uint32).astype(np.int64), np.cumsum(sizes), len(lengths) - 1)
+    ends = np.concatenate(([0], np.cumsum(lengths[places])))[np.concatenate(([0], np.cumsum(sizes + 1)))]
+    return pa.table({"doc_id": own["doc_ids"][0].values,
+                     "ids": pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(ids[spans(begins[places], lengths[places])]))})
