@@ -125,41 +125,41 @@ class Bucket:
 
     def __init__(self, vec_ids: bytes, labels: bytes, vectors: bytes, sorted: bytes):
         self.ids, self.labels = unpack([vec_ids], np.int64), unpack([labels], np.int64)
-        self.vectors = unpack([vectors], np.int32).reshape(len(self.ids), -1)
-        lengths, self.shares = _shares(self.vectors)
-        self.longest = lengths.max()
-        self.order = unpack([sorted], np.uint16).reshape(-1, len(self.ids))
-        self.lists = np.take_along_axis(self.shares.T, self.order.astype(np.int64), axis=1)
-        # Floating-point sums below 2^53 are exact.
-        self.safe = (1 << 53) / (max(np.abs(self.vectors).max(initial=1), 1) * max(self.vectors.shape[1], 1))
-        self.exact = self.vectors.astype(np.float64)
-
-    def candidates(self, share: np.ndarray, length: float, score: int) -> np.ndarray | slice:
+        whole = unpack([vectors], np.int32).reshape(len(self.ids), -1)
+        lengths, shares = _shares(whole)
+        self.longest, self.coordinates = lengths.max(), np.ascontiguousarray(shares.T)
+        self.order = unpack([sorted], np.uint16).reshape(-1, len(self.ids)).astype(np.int64)
+        self.lists = np.take_along_axis(self.coordinates, self.order, axis=1)
+        self.largest = int(np.abs(whole).max(initial=1)) * max(whole.shape[1], 1)
+        self.vectors = {kind: whole.astype(kind) for kind in (np.float32, np.int64)}
+
+    def candidates(self, share: np.ndarray, focus: np.ndarray, length: float, score: int) -> np.ndarray | slice:
         """The vectors that may reach a score with an anchor of that length and
-        those coordinates at length 1."""
+        those coordinates at length 1, by the ranges of its ``focus`` coordinates."""
         if score <= 0:
             return slice(None)
         cosine = score / max(length * self.longest, 1e-9)
         if cosine > 1 + 1e-9:
             return slice(0)
-        cosine = min(cosine, 1.0)
-        focus = np.argsort(-np.abs(share[:len(self.lists)]))[:FOCUS]
-        spread = np.sqrt((1 - np.minimum(share[focus] ** 2, 1)) * (1 - cosine ** 2))
-        low = np.where(share[focus] < -cosine, -1.0, share[focus] * cosine - spread) - 1e-9
-        high = np.where(share[focus] > cosine, 1.0, share[focus] * cosine + spread) + 1e-9
-        begins = [np.searchsorted(self.lists[f], a, "left") for f, a in zip(focus, low)]
-        ends = [np.searchsorted(self.lists[f], b, "right") for f, b in zip(focus, high)]
-        if not len(focus):
-            return slice(0)
-        first = np.argmin(np.subtract(ends, begins))
-        found = self.order[focus[first], begins[first]:ends[first]]
-        return found[((self.shares[found][:, focus] >= low) & (self.shares[found][:, focus] <= high)).all(axis=1)]
+        cosine, own = min(cosine, 1.0), share[focus]
+        spread = np.sqrt(np.maximum(1 - own ** 2, 0) * (1 - cosine ** 2))
+        low = np.where(own < -cosine, -1.0, own * cosine - spread) - 1e-9
+        high = np.where(own > cosine, 1.0, own * cosine + spread) + 1e-9
+        ranges = sorted((np.searchsorted(self.lists[f], b, "right") - (begin := np.searchsorted(self.lists[f], a, "left")), begin, f, a, b)
+                        for f, a, b in zip(focus, low, high))
+        size, begin, first, *_ = ranges[0]
+        found = self.order[first, begin:begin + size]
+        for _, _, f, a, b in ranges[1:]:
+            values = self.coordinates[f, found]
+            found = found[(values >= a) & (values <= b)]
+        # Most of a bucket is scored faster in one piece.
+        return found if 4 * len(found) < len(self.ids) else slice(None)
 
     def scores(self, vector: np.ndarray, chosen: np.ndarray | slice) -> np.ndarray:
-        width = min(len(vector), self.vectors.shape[1])
-        if np.abs(vector).max(initial=0) < self.safe:
-            return (self.exact[chosen, :width] @ vector[:width].astype(np.float64)).astype(np.int64)
-        return self.vectors[chosen, :width].astype(np.int64) @ vector[:width].astype(np.int64)
+        # Sums of whole numbers below 2^24 are exact as 32-bit floating-point numbers.
+        kind = np.float32 if int(np.abs(vector).max(initial=0)) * self.largest < 1 << 24 else np.int64
+        width = min(len(vector), len(self.coordinates))
+        return (self.vectors[kind][chosen, :width] @ vector[:width].astype(kind)).astype(np.int64)
 
 
 def _best_in(own: pd.DataFrame, anchors: pd.DataFrame, best: int, same_label: bool) -> pd.DataFrame:
@@ -168,15 +168,18 @@ def _best_in(own: pd.DataFrame, anchors: pd.DataFrame, best: int, same_label: bo
     if len(own) and len(anchors):
         buckets = sorted((Bucket(*row) for row in own[["vec_ids", "labels", "vectors", "sorted"]].itertuples(index=False)), key=lambda b: -b.longest)
         vectors = _matrix(list(anchors["vector"]))
-        for anchor_id, label, ranges, vector, length, share in zip(
-                anchors["anchor_id"], anchors["label"], anchors["ranges"], vectors, *_shares(vectors)):
+        lengths, shares = _shares(vectors)
+        focus = np.argsort(-np.abs(shares[:, :min(len(b.lists) for b in buckets)]), axis=1)[:, :FOCUS]
+        for anchor_id, label, ranges, *anchor in zip(anchors["anchor_id"], anchors["label"], anchors["ranges"], vectors, shares, focus, lengths):
             kept = [(np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.int64))] * len(ranges)
             needed = [r["least"] for r in ranges]
             for bucket in buckets:
-                chosen = bucket.candidates(share, length, min(needed))
-                scores, ids = bucket.scores(vector, chosen), bucket.ids[chosen]
-                wanted = ((bucket.labels[chosen] == label) == same_label) & (ids != anchor_id) & (scores >= min(needed))
-                scores, ids = scores[wanted], ids[wanted]
+                chosen = bucket.candidates(*anchor[1:], min(needed))
+                scores = bucket.scores(anchor[0], chosen)
+                high = np.flatnonzero(scores >= min(needed))
+                ids = bucket.ids[chosen][high]
+                wanted = ((bucket.labels[chosen][high] == label) == same_label) & (ids != anchor_id)
+                scores, ids = scores[high][wanted], ids[wanted]
                 if not len(ids):
                     continue
                 for k, one in enumerate(ranges):

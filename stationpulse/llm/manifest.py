@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 from stationpulse.llm.numbering import numbered
 from stationpulse.llm.storage import stored
 
+#: Levels that are joined in one plan.
+PLAN_LEVELS = 5
 _PROOF = "array<struct<before: binary, after: binary>>"
 
 
@@ -63,10 +65,10 @@ def manifest(leaves: DataFrame, group: str, order: str, children: int = 2) -> Da
                            ["tree"], ["key", "leaf"]), "manifest")
     levels = _levels(rows.withColumnRenamed("leaf", "digest"), children)
 
-    groups = stored(numbered(_last(levels).select(F.lit("").alias("tree"), F.col("tree").alias("key"), "digest"),
+    groups = stored(numbered(levels[-1].select(F.lit("").alias("tree"), F.col("tree").alias("key"), "digest"),
                              ["tree"], ["key"]), "manifest")
     upper = _levels(groups, children)
-    end = _last(upper).select("tree", F.struct(F.col("digest").alias("root")).alias("roots"), F.array().cast(_PROOF).alias("proof"))
+    end = upper[-1].select("tree", F.struct(F.col("digest").alias("root")).alias("roots"), F.array().cast(_PROOF).alias("proof"))
     tops = groups.join(_proofs(upper, end, children), ["tree", "place"]).select(
         F.col("key").alias("tree"), F.struct(F.col("digest").alias("subroot"), "roots.root").alias("roots"), "proof")
     return (rows.join(_proofs(levels, tops, children), ["tree", "place"])
@@ -74,8 +76,8 @@ def manifest(leaves: DataFrame, group: str, order: str, children: int = 2) -> Da
 
 
 def _levels(nodes: DataFrame, children: int) -> list[DataFrame]:
-    """The nodes of every level with their siblings, from the leaves up. A tree
-    is missing on the levels above its root."""
+    """The nodes of every level with their siblings, from the leaves up to where
+    every tree has one node. That of a smaller tree stays as it is until then."""
     nodes = nodes.select("tree", "place", "size", "digest")
     widest, levels = nodes.agg(F.max("size")).first()[0] or 0, []
     while True:
@@ -83,9 +85,9 @@ def _levels(nodes: DataFrame, children: int) -> list[DataFrame]:
         if widest <= 1:
             return levels
         widest = -(-widest // children)
-        nodes = levels[-1].where((F.col("size") > 1) & (F.col("place") % children == 0)).select(
-            "tree", _above(F.col("place"), children), F.ceil(F.col("size") / children).alias("size"),
-            joint_digest(F.concat("digest", "after")).alias("digest"))
+        parent = F.when(F.col("size") > 1, joint_digest(F.concat("digest", "after"))).otherwise(F.col("digest"))
+        nodes = levels[-1].where(F.col("place") % children == 0).select(
+            "tree", _above(F.col("place"), children), F.ceil(F.col("size") / children).alias("size"), parent.alias("digest"))
 
 
 def _above(place: Column, children: int) -> Column:
@@ -107,23 +109,14 @@ def _with_siblings(nodes: DataFrame, children: int) -> DataFrame:
     return joined.select("tree", "place", "size", "digest", F.concat(*before).alias("before"), F.concat(*after).alias("after"))
 
 
-def _last(levels: list[DataFrame]) -> DataFrame:
-    """The root of each tree."""
-    found = levels[0].where("size = 1")
-    for level in levels[1:]:
-        found = found.unionByName(level.where("size = 1"))
-    return found
-
-
 def _proofs(levels: list[DataFrame], roots: DataFrame, children: int) -> DataFrame:
     """Hands the ``roots`` and ``proof`` of each tree's root down to its leaves."""
-    above = None
-    for level in reversed(levels):
-        own = level.where("size = 1").join(roots, "tree").select("tree", "place", "roots", "proof")
-        if above is not None:
-            parents = above.select("tree", F.col("place").alias("parent"), "roots", "proof")
-            own = own.unionByName(
-                level.where("size > 1").withColumn("parent", _above(F.col("place"), children)).join(parents, ["tree", "parent"])
-                .select("tree", "place", "roots", F.concat(F.array(F.struct("before", "after")), "proof").alias("proof")))
-        above = own
+    above = levels[-1].join(roots, "tree").select("tree", "place", "roots", "proof")
+    for k, level in reversed(list(enumerate(levels[:-1]))):
+        parents = above.select("tree", F.col("place").alias("parent"), "roots", "proof")
+        proof = F.when(F.col("size") > 1, F.concat(F.array(F.struct("before", "after")), "proof")).otherwise(F.col("proof"))
+        above = (level.withColumn("parent", _above(F.col("place"), children)).join(parents, ["tree", "parent"])
+                 .select("tree", "place", "roots", proof.alias("proof")))
+        if k % PLAN_LEVELS == PLAN_LEVELS - 1:
+            above = stored(above, "manifest")
     return above

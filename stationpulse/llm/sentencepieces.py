@@ -35,7 +35,7 @@ MARKED_WORD = re.compile(f"{MARKER}*[^{MARKER}]+|{MARKER}+")
 #: Bytes of text that a task reads at a time.
 CHUNK_BYTES = 16 << 20
 #: Bytes of text for each part of the word table.
-PART_BYTES = 64 << 20
+PART_BYTES = 32 << 20
 
 
 @lru_cache(maxsize=1)
@@ -121,9 +121,12 @@ def _word_table(asked: pa.Table, model_file: str) -> pa.Table:
     known: dict[str, int] = {}
     places = [np.array([known.setdefault(word, len(known)) for word in unpack([packed], np.uint8).tobytes().decode().split(" ")])
               for packed in asked["words"].to_pylist()]
-    found = segment(list(known), model_file)
-    lengths = np.array([len(ids) for ids in found])
-    ids = np.fromiter((i for one in found for i in one), np.int32, lengths.sum())
+    words, lengths, ids = list(known), [], []
+    for a in range(0, len(words), 20_000):
+        found = segment(words[a:a + 20_000], model_file)
+        lengths.append(np.array([len(one) for one in found]))
+        ids.append(np.fromiter((i for one in found for i in one), np.int32, lengths[-1].sum()))
+    lengths, ids = np.concatenate(lengths), np.concatenate(ids)
     begins = np.cumsum(lengths) - lengths
     return pa.table({
         "chunk": asked["chunk"], "part": asked["part"],

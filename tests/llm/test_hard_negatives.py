@@ -42,17 +42,18 @@ def test_equals_comparing_all_pairs(spark, monkeypatch, spread):
 
 def test_few_vectors_are_scored_when_the_score_to_beat_is_high():
     random = np.random.default_rng(6)
-    vectors = (100 * random.normal(size=(2000, 16))).astype(np.int32)
-    vectors[:20] = vectors[7] + random.integers(-9, 10, size=(20, 16))
+    shares = random.normal(size=(2000, 16))
+    shares[:20] = shares[7] + random.normal(size=(20, 16)) / 10
+    vectors = (500 * shares / np.linalg.norm(shares, axis=1)[:, None]).astype(np.int32)
     ids = np.arange(2000)
     order = np.argsort(module._shares(vectors)[1], axis=0).T.astype(np.uint16)
     bucket = Bucket(*map(module.pack, (ids, ids, vectors, order)))
     lengths, shares = module._shares(vectors)
     scores = vectors.astype(np.int64) @ vectors[7]
     needed = int(0.9 * scores[7])
-    chosen = set(bucket.candidates(shares[7], lengths[7], needed).tolist())
+    chosen = set(bucket.candidates(shares[7], np.argsort(-np.abs(shares[7]))[:4], lengths[7], needed).tolist())
     reached = set(np.flatnonzero(scores >= needed))
-    assert len(reached) >= 20 and reached <= chosen and len(chosen) < 1000
+    assert len(reached) >= 15 and reached <= chosen and len(chosen) < 500
 
 
 def test_repeated_ids_and_no_rows(spark):
