@@ -31,7 +31,8 @@ def reading_quality_report(readings: DataFrame) -> DataFrame:
     Distinct readings are unpivoted to ``(column, value)`` and counted per
     value first (map-side combined), so even a value held by a third of all
     rows is one partial count per task; the per-column profile is then an
-    aggregate over the distinct values."""
+    aggregate over the distinct values. A table without readings has all
+    columns too, with counts of 0."""
     profiled = [c for c in STATION_FIELDS if c != "number"]
     rows = distinct_readings(readings, *profiled)
     stacked = rows.select(F.explode(F.array(*[
@@ -39,7 +40,7 @@ def reading_quality_report(readings: DataFrame) -> DataFrame:
         for c in profiled])).alias("kv")).select("kv.*")
     per_value = stacked.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n"))
     v = F.col("value")
-    return per_value.groupBy("column_name").agg(
+    profile = per_value.groupBy("column_name").agg(
         F.sum("n").cast("bigint").alias("rows"),
         F.sum(F.when(v.isNull(), F.col("n")).otherwise(0)).cast("bigint").alias("nulls"),
         F.sum(F.when(v == "None", F.col("n")).otherwise(0)).cast("bigint").alias("none_text"),
@@ -47,6 +48,8 @@ def reading_quality_report(readings: DataFrame) -> DataFrame:
         F.sum(F.when(v.isNotNull() & (v != F.regexp_replace(v, r"^\s+|\s+$", "")), F.col("n"))
               .otherwise(0)).cast("bigint").alias("blank_padded"),
         F.count(v).alias("distinct_values"))
+    names = readings.sparkSession.range(1).select(F.explode(F.array(*map(F.lit, profiled))).alias("column_name"))
+    return names.join(profile, "column_name", "left").fillna(0)
 
 
 def quarantine_reason(df: DataFrame) -> DataFrame:

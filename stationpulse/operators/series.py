@@ -4,8 +4,8 @@ flows between consecutive readings.
 A station's series keeps one reading per snapshot (the greatest
 ``reading_id``), ordered by fetch time; see
 :func:`stationpulse.sources.readings.station_series`. Windows are partitioned
-by station, so each holds at most one row per snapshot however many readings
-or duplicates the table has.
+by station. The first one, which leaves one reading per snapshot, also sorts
+the copies of a station's readings; those after it hold one row per snapshot.
 """
 
 from __future__ import annotations
@@ -20,6 +20,13 @@ from stationpulse.sources.readings import station_series
 _MAX_SPAN_MINUTES = 120.0
 
 
+def _minutes_until(following: str | Column, longest: float) -> Column:
+    """How long a reading lasts: until the following one, at most ``longest``
+    minutes. Null for the last reading, which has none."""
+    span = (F.unix_micros(following) - F.unix_micros("fetched_at")) / F.lit(6e7)
+    return F.when(span.isNotNull(), F.least(span, F.lit(longest)))
+
+
 def _ordered() -> Window:
     return Window.partitionBy("number").orderBy("fetched_at", "snapshot_id")
 
@@ -131,10 +138,9 @@ def empty_minutes_per_station_day(readings: DataFrame,
     """Time-weighted minutes empty per station and UTC day. A reading lasts
     until the next one, at most ``max_span_minutes``; the last lasts 0."""
     series = station_series(readings, "fetched_at", "status", "available_bikes")
-    nxt = F.lead("fetched_at").over(_ordered())
-    span = (F.unix_micros(nxt) - F.unix_micros("fetched_at")) / F.lit(6e7)
+    span = _minutes_until(F.lead("fetched_at").over(_ordered()), max_span_minutes)
     empty = F.coalesce(_is_open() & (decimal_value("available_bikes") == 0), F.lit(False))
-    rows = (series.withColumn("_span", F.coalesce(F.least(span, F.lit(max_span_minutes)), F.lit(0.0)))
+    rows = (series.withColumn("_span", F.coalesce(span, F.lit(0.0)))
             .withColumn("_empty", empty)
             .withColumn("day", utc_date("fetched_at")))
     return rows.groupBy("number", "day").agg(
@@ -187,12 +193,11 @@ def unmet_demand_by_station(readings: DataFrame,
     most ``max_span_minutes``; the last lasts 0."""
     series = station_series(readings, "fetched_at", "status", "available_bikes", "available_bike_stands")
     ahead = F.lead(F.struct("fetched_at", "bikes")).over(_ordered())
-    span = (F.unix_micros("_next.fetched_at") - F.unix_micros("fetched_at")) / F.lit(6e7)
     bikes, free, change = F.col("bikes"), F.col("free"), F.col("_next.bikes") - F.col("bikes")
     rows = (series.withColumn("bikes", decimal_value("available_bikes"))
             .withColumn("free", decimal_value("available_bike_stands"))
             .withColumn("_next", ahead)
-            .withColumn("_span", F.least(span, F.lit(max_span_minutes)))
+            .withColumn("_span", _minutes_until("_next.fetched_at", max_span_minutes))
             .withColumn("_change", change))
 
     def total(condition: Column, value: Column) -> Column:

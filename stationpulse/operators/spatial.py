@@ -3,6 +3,8 @@ density, town centroids and k-means clusters."""
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -12,27 +14,37 @@ from stationpulse.session import shared_dir
 from stationpulse.sources.readings import distinct_readings, station_series
 
 EARTH_RADIUS_KM = 6371.0088
-# The neighbour search grows its grid cells tenfold per round, from a size
-# fitted to the stations' density, up to one cell covering the globe, by
-# which every station is settled.
-_GLOBE_CELL = 360.0
-
-
-def _cell_sizes(positions: DataFrame, k: int) -> list[float]:
-    """Cell sizes for the neighbour search: the first holds about ``k + 1``
-    stations per cell on average over the stations' bounding box (one small
-    aggregate), then each round is ten times coarser."""
-    box = positions.agg(F.count(F.lit(1)).alias("n"),
-                        (F.max("lat") - F.min("lat")).alias("h"),
-                        (F.max("lng") - F.min("lng")).alias("w")).first()
-    n = box["n"] or 0
-    area = max((box["h"] or 0.0) * (box["w"] or 0.0), 1e-8)
-    size = min(max(((k + 1) * area / max(n, 1)) ** 0.5, 1e-4), _GLOBE_CELL)
-    sizes = []
-    while size < _GLOBE_CELL / 10:
-        sizes.append(size)
-        size *= 10
-    return sizes + [_GLOBE_CELL]
+# Edges of the cubes that the neighbour search can use, each four times the one
+# before. The last ones all touch each other, wherever on the globe they are.
+_EDGES_KM = [0.05 * 4 ** i for i in range(10)]
+
+
+def _cubes(positions: DataFrame, edge_km: Column | float) -> DataFrame:
+    """Adds ``x``, ``y`` and ``z``, the cube with edges of that length in which a
+    position lies in space. A straight line is never longer than the way over
+    the ground, so positions that are closer than an edge lie in touching cubes,
+    on any part of the globe."""
+    lat, lng = F.radians("lat"), F.radians("lng")
+    axes = {"x": F.cos(lat) * F.cos(lng), "y": F.cos(lat) * F.sin(lng), "z": F.sin(lat)}
+    return positions.select("*", *(F.floor(axis * EARTH_RADIUS_KM / edge_km).alias(name) for name, axis in axes.items()))
+
+
+def _touching(cubes: DataFrame) -> DataFrame:
+    """Each row once for its own cube and for each of the 26 around it."""
+    steps = F.array(*(F.lit(step) for step in (-1, 0, 1)))
+    for name in "xyz":
+        cubes = cubes.withColumn("step", F.explode(steps)).withColumn(name, F.col(name) + F.col("step")).drop("step")
+    return cubes
+
+
+def _first_edge(candidates: DataFrame, k: int) -> int:
+    """The largest edge at which a station shares its cube with about ``k``
+    others on average: it suits where most stations are, wherever a few stand
+    far away. One aggregate over the stations."""
+    edges = F.posexplode(F.array(*map(F.lit, _EDGES_KM))).alias("i", "edge")
+    shared = (_cubes(candidates.select("lat", "lng", edges), F.col("edge")).groupBy("i", "x", "y", "z").count()
+              .groupBy("i").agg((F.sum(F.col("count") * F.col("count")) / F.sum("count")).alias("mean")))
+    return shared.where(F.col("mean") <= k + 1).agg(F.coalesce(F.max("i"), F.lit(0))).first()[0]
 
 
 def haversine_km(lat1: Column, lng1: Column, lat2: Column, lng2: Column) -> Column:
@@ -73,108 +85,54 @@ def station_positions(readings: DataFrame, materialize: bool = False) -> DataFra
             .select("number", "lat", "lng", "commune", "readings"))
 
 
-def _cells(df: DataFrame, size: float) -> DataFrame:
-    return (df.withColumn("cx", F.floor(F.col("lat") / size).cast("bigint"))
-              .withColumn("cy", F.floor(F.col("lng") / size).cast("bigint")))
-
-
-def _safe_radius_km(lat: Column, lng: Column, size: float) -> Column:
-    """A lower bound on the distance from (lat, lng) to any point outside the
-    3 x 3 block of cells around it: the latitude margin is a meridian
-    distance, and the longitude margin is the distance to the nearest
-    bounding meridian, asin(cos(lat) * sin(margin))."""
-    cx = F.floor(lat / size)
-    cy = F.floor(lng / size)
-    m_lat = F.least(lat - (cx - 1) * size, (cx + 2) * size - lat)
-    m_lng = F.least(lng - (cy - 1) * size, (cy + 2) * size - lng)
-    lat_km = F.radians(m_lat) * F.lit(EARTH_RADIUS_KM)
-    lng_km = F.asin(F.cos(F.radians(lat)) * F.sin(F.radians(F.least(m_lng, F.lit(90.0))))) \
-        * F.lit(EARTH_RADIUS_KM)
-    return F.least(lat_km, lng_km)
-
-
 def nearest_stations(positions: DataFrame, k: int = 3) -> DataFrame:
     """For each station, its ``k`` nearest other stations by great-circle
     distance (ties to the smaller number), exactly and without comparing
     all pairs.
 
-    Each round buckets stations into square cells and compares every
-    unsettled station with the stations of its 3 x 3 block only. A station
-    is settled when it has ``min(k, others)`` candidates and the k-th lies
-    within the distance that any station outside the block must exceed;
-    unsettled ones move to the next, coarser round. Stations sharing one
-    exact position are reduced to their ``k + 1`` smallest numbers on the
-    candidate side, since no other member can rank among anyone's k nearest,
-    which keeps a crowded spot from turning into a quadratic join. The
-    unsettled stations are checkpointed after each round (station-sized), so
-    a round never recomputes the earlier ones, and the search stops as soon
-    as every station is settled."""
-    pts = positions.select("number", "lat", "lng")
-    others = pts.select((F.count(F.lit(1)) - 1).alias("n")).scalar()
-    need = F.least(F.lit(k), others)
+    Each round compares the stations not yet settled with those in touching
+    cubes. A station is settled when its k-th neighbour is no further than a
+    cube's edge, since all others are; the rest moves on to cubes four times as
+    wide. Stations sharing one exact position are reduced to their ``k + 1``
+    smallest numbers on the candidate side, since no other member can rank among
+    anyone's k nearest, which keeps a crowded spot from turning into a quadratic
+    join. The unsettled stations are checkpointed after each round
+    (station-sized), so a round never recomputes the earlier ones."""
+    pending = positions.select("number", "lat", "lng")
     same_spot = Window.partitionBy("lat", "lng").orderBy("number")
-    cand_base = (pts.withColumn("_spot_rank", F.row_number().over(same_spot))
-                 .where(F.col("_spot_rank") <= k + 1).drop("_spot_rank"))
-    offsets = F.array(*[F.struct(F.lit(dx).alias("dx"), F.lit(dy).alias("dy"))
-                        for dx in (-1, 0, 1) for dy in (-1, 0, 1)])
-    pending = pts
+    candidates = pending.withColumn("spot_rank", F.row_number().over(same_spot)).where(F.col("spot_rank") <= k + 1).drop("spot_rank")
     settled = []
-    sizes = _cell_sizes(pts, k)
-    for i, size in enumerate(sizes):
-        last = i == len(sizes) - 1
-        q = (_cells(pending, size)
-             .select(F.col("number").alias("q_number"), F.col("lat").alias("q_lat"),
-                     F.col("lng").alias("q_lng"), "cx", "cy", F.explode(offsets).alias("o"))
-             .select("q_number", "q_lat", "q_lng", (F.col("cx") + F.col("o.dx")).alias("cx"),
-                     (F.col("cy") + F.col("o.dy")).alias("cy")))
-        c = _cells(cand_base, size).select(F.col("number").alias("neighbour"),
-                                           F.col("lat").alias("c_lat"), F.col("lng").alias("c_lng"),
-                                           "cx", "cy")
-        pairs = (q.join(c, ["cx", "cy"]).where(F.col("q_number") != F.col("neighbour"))
-                 .withColumn("distance_km", haversine_km(F.col("q_lat"), F.col("q_lng"),
-                                                         F.col("c_lat"), F.col("c_lng"))))
-        order = Window.partitionBy("q_number").orderBy("distance_km", "neighbour")
-        ranked = (pairs.withColumn("rank", F.row_number().over(order))
+    for edge in _EDGES_KM[_first_edge(candidates, k):]:
+        near = _pairs(pending, candidates, edge)
+        of_station = Window.partitionBy("number")
+        ranked = (near.withColumn("rank", F.row_number().over(of_station.orderBy("distance_km", "neighbour")))
                   .where(F.col("rank") <= k)
-                  .withColumn("found", F.count(F.lit(1)).over(Window.partitionBy("q_number")))
-                  .withColumn("kth", F.max("distance_km").over(Window.partitionBy("q_number"))))
-        safe = F.lit(float("inf")) if last else _safe_radius_km(F.col("q_lat"), F.col("q_lng"), size)
-        ok = (F.col("found") >= need) & (F.col("kth") < safe)
-        settled.append(ranked.where(ok).select(F.col("q_number").alias("number"),
-                                               F.col("rank").cast("int").alias("rank"),
-                                               "neighbour", "distance_km"))
-        if last:
+                  .withColumn("done", (F.count(F.lit(1)).over(of_station) == k) & (F.max("distance_km").over(of_station) <= edge)))
+        # In the widest cubes a station has met all others.
+        done = F.lit(True) if edge == _EDGES_KM[-1] else F.col("done")
+        settled.append(ranked.where(done).select("number", "rank", "neighbour", "distance_km"))
+        if edge == _EDGES_KM[-1]:
             break
-        done = settled[-1].select("number").distinct()
-        pending = pending.join(done, "number", "left_anti").checkpoint()
+        pending = pending.join(settled[-1].select("number").distinct(), "number", "left_anti").checkpoint()
         if pending.isEmpty():
             break
-    result = settled[0]
-    for part in settled[1:]:
-        result = result.unionByName(part)
-    return result
+    return reduce(DataFrame.unionByName, settled)
+
+
+def _pairs(asking: DataFrame, candidates: DataFrame, edge_km: float) -> DataFrame:
+    """Distances between different stations in touching cubes."""
+    around = _touching(_cubes(asking.select("number", "lat", "lng"), edge_km * (1 + 1e-9)))
+    others = _cubes(candidates.select(F.col("number").alias("neighbour"), "lat", "lng"), edge_km * (1 + 1e-9)).select(
+        "x", "y", "z", "neighbour", F.col("lat").alias("other_lat"), F.col("lng").alias("other_lng"))
+    distance = haversine_km(F.col("lat"), F.col("lng"), F.col("other_lat"), F.col("other_lng"))
+    return (around.join(others, ["x", "y", "z"]).where(F.col("number") != F.col("neighbour"))
+            .select("number", "neighbour", distance.alias("distance_km")))
 
 
 def stations_within(positions: DataFrame, radius_km: float) -> DataFrame:
     """Pairs of different stations at most ``radius_km`` apart: ``number``,
-    ``neighbour`` and ``distance_km``.
-
-    Stations are placed in cubes with edges of that length, by their position
-    in space. A straight line is never longer than the way over the ground, so
-    only stations in touching cubes are compared, on any part of the globe."""
-    lat, lng = F.radians("lat"), F.radians("lng")
-    edge = max(radius_km, 1e-3) * (1 + 1e-9)
-    axes = [F.cos(lat) * F.cos(lng), F.cos(lat) * F.sin(lng), F.sin(lat)]
-    cubes = positions.select("number", "lat", "lng", *(
-        F.floor(axis * EARTH_RADIUS_KM / edge).alias(name) for axis, name in zip(axes, "xyz")))
-    steps = F.array(*(F.lit(step) for step in (-1, 0, 1)))
-    asking = cubes.select(F.col("number").alias("asking"), F.col("lat").alias("a_lat"), F.col("lng").alias("a_lng"), "x", "y", "z")
-    for name in "xyz":
-        asking = asking.withColumn("step", F.explode(steps)).withColumn(name, F.col(name) + F.col("step")).drop("step")
-    distance = haversine_km(F.col("a_lat"), F.col("a_lng"), F.col("lat"), F.col("lng"))
-    return (asking.join(cubes, ["x", "y", "z"]).where(F.col("asking") != F.col("number"))
-            .select(F.col("asking").alias("number"), F.col("number").alias("neighbour"), distance.alias("distance_km"))
-            .where(F.col("distance_km") <= radius_km))
+    ``neighbour`` and ``distance_km``."""
+    return _pairs(positions, positions, max(radius_km, 1e-3)).where(F.col("distance_km") <= radius_km)
 
 
 def empty_station_alternatives(readings: DataFrame, positions: DataFrame, radius_km: float = 0.5) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from stationpulse.operators import similarity
 from stationpulse.operators import spatial as sp
 from stationpulse.plans.common import readings
 from stationpulse.session import shared_dir
@@ -31,6 +32,11 @@ def empty_station_alternatives(spark: SparkSession, tables_dir: str, radius_km:
     return sp.empty_station_alternatives(readings(spark, tables_dir), _positions(spark, tables_dir), radius_km)
 
 
+def station_similarity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each station, the five of its town whose availability moves most alike."""
+    return similarity.station_similarity(readings(spark, tables_dir), _positions(spark, tables_dir))
+
+
 def station_grid_density(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stations and mean availability per cell of one hundredth of a degree."""
     return sp.station_grid_density(readings(spark, tables_dir), _positions(spark, tables_dir))

@@ -6,7 +6,7 @@ WITH ser AS (
 ), s AS (
   SELECT number, CAST(timezone('UTC', fetched_at) AS DATE) AS day,
     coalesce(status = 'OPEN' AND (CASE WHEN regexp_full_match(available_bikes, '\s*[+-]?[0-9]+(\.[0-9]+)?\s*') THEN CAST(regexp_extract(available_bikes, '([+-]?[0-9]+(\.[0-9]+)?)', 1) AS DOUBLE) END) = 0, false) AS e,
-    coalesce(least((epoch_us(lead(fetched_at) OVER w) - epoch_us(fetched_at)) / 6e7, 120.0), 0.0) AS span
+    CASE WHEN lead(fetched_at) OVER w IS NULL THEN 0.0 ELSE least((epoch_us(lead(fetched_at) OVER w) - epoch_us(fetched_at)) / 6e7, 120.0) END AS span
   FROM ser WINDOW w AS (PARTITION BY number ORDER BY fetched_at, snapshot_id)
 ),
 epd AS (

@@ -6,7 +6,7 @@ WITH one AS (
   QUALIFY row_number() OVER (PARTITION BY number, snapshot_id ORDER BY reading_id DESC) = 1
 ), spans AS (
   SELECT *, hour(timezone('UTC', fetched_at)) AS h, lead(bikes) OVER w - bikes AS change,
-    least((epoch_us(lead(fetched_at) OVER w) - epoch_us(fetched_at)) / 6e7, 120.0) AS minutes
+    CASE WHEN lead(fetched_at) OVER w IS NOT NULL THEN least((epoch_us(lead(fetched_at) OVER w) - epoch_us(fetched_at)) / 6e7, 120.0) END AS minutes
   FROM one WINDOW w AS (PARTITION BY number ORDER BY fetched_at, snapshot_id)
 ), hours AS (
   SELECT number, h,

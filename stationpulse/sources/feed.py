@@ -33,6 +33,19 @@ FEED_SCHEMA = T.StructType([
 ])
 
 
+SNAPSHOT_FILE_SCHEMA = T.StructType([
+    T.StructField("snapshot_id", T.LongType()),
+    T.StructField("fetched_at", T.TimestampType()),
+    T.StructField("source_path", T.StringType()),
+    T.StructField("body", T.BinaryType()),
+])
+
+
+def read_snapshot_files(spark: SparkSession, path: str) -> DataFrame:
+    """Archived files that name the stored snapshot they belong to."""
+    return spark.read.schema(SNAPSHOT_FILE_SCHEMA).parquet(path)
+
+
 def read_feed_documents(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(FEED_DOCUMENT_SCHEMA).parquet(path)
 
@@ -57,6 +70,9 @@ def stream_table(spark: SparkSession, path: str, schema: T.StructType,
 # Archive file names: <root>/YYYY-MM-DD/feed-HHMMSS.json, the fetch time in UTC.
 ARCHIVE_FILE = r"([0-9]{4})-([0-9]{2})-([0-9]{2})/feed-([0-9]{2})([0-9]{2})([0-9]{2})\.json$"
 
+# Exported snapshots carry the fetch time in a folder's name instead.
+EXPORT_FOLDER = r"/fetched_micros=([0-9]+)/"
+
 _BINARY_FILE_SCHEMA = T.StructType([
     T.StructField("path", T.StringType()),
     T.StructField("modificationTime", T.TimestampType()),
@@ -67,16 +83,18 @@ _BINARY_FILE_SCHEMA = T.StructType([
 
 def _archive_documents(files: DataFrame, root: str) -> DataFrame:
     """Archive files as feed documents: ``source_path`` relative to the
-    archive's parent folder, ``fetched_at`` from the file name (the file's
-    modification time when the name does not carry it), ``doc_id`` a 64-bit
+    archive's parent folder, ``fetched_at`` from the name of the file or of an
+    exported snapshot's folder (the file's modification time when neither
+    carries it), ``doc_id`` a 64-bit
     hash of the source path, and the bytes as they are."""
     base = os.path.basename(root.rstrip("/"))
     source = F.regexp_extract(F.col("path"), f"/({re.escape(base)}/.*)$", 1)
     part = [F.regexp_extract(F.col("path"), ARCHIVE_FILE, i).cast("int") for i in range(1, 7)]
     named = F.try_make_timestamp(*part, F.lit("UTC"))
+    exported = F.timestamp_micros(F.regexp_extract(F.col("path"), EXPORT_FOLDER, 1).try_cast("bigint"))
     return files.select(
         F.xxhash64(source).alias("doc_id"),
-        F.coalesce(named, F.col("modificationTime")).alias("fetched_at"),
+        F.coalesce(exported, named, F.col("modificationTime")).alias("fetched_at"),
         source.alias("source_path"),
         F.col("content").alias("body"))
 

@@ -7,7 +7,7 @@ import math
 
 import duckdb
 
-TABLES = ["station_readings", "feed_documents", "station_catalog"]
+TABLES = ["station_readings", "feed_documents", "station_catalog", "snapshot_files"]
 
 
 def norm(v):

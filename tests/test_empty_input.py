@@ -9,8 +9,10 @@ from stationpulse.operators import quality as q
 from stationpulse.operators import series as se
 from stationpulse.operators import spatial as sp
 from stationpulse.operators import stations as stn
+from stationpulse.operators.archive import snapshot_documents
 from stationpulse.operators.reports import availability_report, station_summaries
-from stationpulse.sources.readings import READINGS_SCHEMA
+from stationpulse.operators.similarity import station_similarity
+from stationpulse.sources.readings import READINGS_SCHEMA, STATION_FIELDS
 
 JOBS = [
     lambda df: av.availability_by_town(df),
@@ -19,7 +21,6 @@ JOBS = [
     lambda df: av.town_rolling_availability(df),
     lambda df: av.merge_partial_means(av.sum_count_by_town(df)),
     lambda df: stn.station_count(df).where("snapshot_id IS NOT NULL"),
-    lambda df: q.reading_quality_report(df),
     lambda df: q.delivery_latency_stats(df, materialize=False),
     lambda df: se.empty_station_episodes(df),
     lambda df: se.town_net_flow_hourly(df),
@@ -29,6 +30,8 @@ JOBS = [
     lambda df: se.unmet_demand_by_station(df),
     lambda df: sp.empty_station_alternatives(df, sp.station_positions(df)),
     lambda df: md.station_rebalancing_needs(md.bike_series(df)),
+    lambda df: station_similarity(df, sp.station_positions(df)),
+    lambda df: snapshot_documents(df),
 ]
 
 
@@ -38,6 +41,12 @@ def test_empty_readings(spark, job):
     assert JOBS[job](empty).collect() == []
 
 
+def test_quality_report_lists_every_column_of_an_empty_table(spark):
+    rows = q.reading_quality_report(spark.createDataFrame([], READINGS_SCHEMA)).collect()
+    assert sorted(r.column_name for r in rows) == sorted(c for c in STATION_FIELDS if c != "number")
+    assert all(set(r[1:]) == {0} for r in rows)
+
+
 def test_empty_report_keeps_heading_and_footer(spark):
     empty = spark.createDataFrame([], READINGS_SCHEMA)
     when = F.lit("2026-03-04 07:05:09").cast("timestamp")

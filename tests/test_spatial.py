@@ -17,6 +17,13 @@ def hav(a, b):
     return 2 * R * math.asin(min(1.0, math.sqrt(h)))
 
 
+def test_neighbours_across_the_180th_meridian_and_at_the_poles(spark):
+    pts = [("A", 10.0, 179.999), ("B", 10.0, -179.999), ("C", 10.0, 179.9), ("D", 89.999, 0.0), ("E", 89.999, 180.0), ("F", 80.0, 0.0)]
+    df = spark.createDataFrame(pts, "number string, lat double, lng double")
+    nearest = {r.number: r.neighbour for r in sp.nearest_stations(df, k=1).collect()}
+    assert nearest == {"A": "B", "B": "A", "C": "A", "D": "E", "E": "D", "F": "D"}
+
+
 def test_nearest_matches_brute_force(spark):
     random.seed(7)
     pts = [(f"S{i:03d}", 45.7 + random.random() * 0.1, 4.8 + random.random() * 0.1) for i in range(60)]
