@@ -31,9 +31,14 @@ NOTICES = {
     "licensed under a creative commons attribution": "cc",
     "licensed under cc by": "cc",
     "subject to the terms of the mozilla public license": "mpl",
+    "released under the bsd license": "bsd",
+    "permission to use copy modify and or distribute this software": "isc",
+    "made available under the terms of the eclipse public license": "epl",
+    "distributed under the boost software license": "boost",
+    "free and unencumbered software released into the public domain": "unlicense",
 }
 #: What names the license in a notice.
-NAMES = ("mit", "apache", "general public", "creative commons", "cc", "mozilla")
+NAMES = ("mit", "apache", "general public", "creative commons", "cc", "mozilla", "bsd", "eclipse", "boost")
 #: One error is allowed for so many characters of a notice.
 CHARS_PER_ERROR = 10
 
@@ -50,26 +55,43 @@ class Notice:
         self.errors = len(text) // CHARS_PER_ERROR
         cuts = [k * len(text) // (self.errors + 1) for k in range(self.errors + 2)]
         self.parts = [(a, self.text[a:b]) for a, b in zip(cuts, cuts[1:])]
-        expression = regex.escape(self.text)
+        expression, self.named = regex.escape(self.text), []
         for name in (name.encode() for name in names if f" {name} " in f" {text} "):
-            # Most of a name of three letters or more must stand; one of two letters may have one error.
-            within = rb"(?:%s){e<=%d}" % (regex.escape(name), max((len(name) - 1) // 2, 1))
+            # Most of a name of three letters or more must stand; one of two letters must be a word as it is.
+            errors = min((len(name) - 1) // 2, self.errors) if len(name) > 2 else 0
+            within = rb"(?:%s){e<=%d}" % (regex.escape(name), errors)
             expression = re.sub(rb"\b%s\b" % re.escape(regex.escape(name)), lambda _: within, expression)
+            cuts = [k * len(name) // (errors + 1) for k in range(errors + 2)]
+            self.named.append([name[a:b] for a, b in zip(cuts, cuts[1:])] if errors else [b" %s " % name])
         self.verify = regex.compile(rb"(?b)(?:%s){e<=%d}" % (expression, self.errors))
 
     def spans(self, text: bytes) -> dict[int, tuple[int, int]]:
         """Where the notice stands in a text: start to end and errors."""
         found: dict[int, tuple[int, int]] = {}
-        for offset, part in self.parts:
-            at = text.find(part)
-            while at >= 0:
-                begin = max(at - offset - self.errors, 0)
-                match = self.verify.search(text, begin, at - offset + len(self.text) + self.errors)
-                if match:
-                    found[match.start()] = min(found.get(match.start(), (match.end(), self.errors)), (match.end(), sum(match.fuzzy_counts)))
-                at = text.find(part, at + 1)
+        known: dict[bytes, tuple[int, int, int] | None] = {}
+        covered = 0
+        for at, offset in sorted((match.start(), offset) for offset, part in self.parts for match in re.finditer(re.escape(part), text)):
+            if at < covered:
+                continue
+            begin = max(at - offset - self.errors, 0)
+            around = text[begin:at - offset + len(self.text) + self.errors]
+            if around not in known:
+                known[around] = self._verified(around)
+            if known[around]:
+                start, end, errors = known[around]
+                found[begin + start], covered = (begin + end, errors), begin + end
         return found
 
+    def _verified(self, around: bytes) -> tuple[int, int, int] | None:
+        """Start, end and errors of the notice in the text around a part of it."""
+        at = around.find(self.text)
+        if at >= 0:
+            return at, at + len(self.text), 0
+        # By the same principle a part of each name must stand exactly, too.
+        if all(any(part in around for part in name) for name in self.named) and (match := self.verify.search(around)):
+            return match.start(), match.end(), sum(match.fuzzy_counts)
+        return None
+
 
 def find_licenses(documents: DataFrame, phrases: dict[str, str] = PHRASES, notices: dict[str, str] = NOTICES,
                   names: Iterable[str] = NAMES) -> DataFrame:

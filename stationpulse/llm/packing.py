@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 from array import array
 from collections.abc import Iterator
 from functools import lru_cache
@@ -29,6 +30,9 @@ from stationpulse.llm.words import slices
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: A text holding this is left to the slower tokenizer, which knows it as one token.
 SPECIAL = "<|endoftext|>"
+#: So is one with a longer run of white space, on which the fast one gives up.
+LONGEST_SPACE = 100_000
+_LONG_SPACE = re.compile(r"(?<!\s)\s{%d}" % LONGEST_SPACE)
 END_ID = 0
 
 
@@ -43,7 +47,7 @@ def _encoders(folder: str) -> tuple[tiktoken.Encoding, Tokenizer]:
 def token_ids(text: str, tokenizer_dir: str) -> array:
     """The ids of ``byte_bpe_50k.json`` for a text, without special tokens added."""
     fast, full = _encoders(tokenizer_dir)
-    if SPECIAL in text:
+    if SPECIAL in text or len(text) >= LONGEST_SPACE and _LONG_SPACE.search(text):
         return array("I", full.encode(text, add_special_tokens=False).ids)
     return array("I", fast.encode_ordinary(text))
 
@@ -165,7 +169,7 @@ def pack(pieces: DataFrame, length: int = 2048) -> DataFrame:
     kept. Adds ``sequence_id`` and ``offset``, the piece's place in it; the
     pieces of a sequence follow each other from 0 without gaps.
     """
-    kept = stored(pieces.withColumn("rank_part", F.spark_partition_id()), "packing")
+    kept = stored(pieces.select(F.struct("*").alias("piece"), "length", F.spark_partition_id().alias("rank_part")), "packing")
     key = ["length", "rank_part"]
     counts = kept.groupBy(*key).count()
     totals = counts.groupBy("length").agg(F.sum("count").alias("n")).collect()
@@ -174,7 +178,7 @@ def pack(pieces: DataFrame, length: int = 2048) -> DataFrame:
     ranked = (kept.withColumn("rank", F.row_number().over(Window.partitionBy(*key).orderBy("rank_part")) - 1)
               .join(before, key))
     return (ranked.withColumn("placed", place("length", F.col("rank_before") + F.col("rank")))
-            .select(*pieces.columns, "placed.sequence_id", "placed.offset"))
+            .select("piece.*", "placed.sequence_id", "placed.offset"))
 
 
 def _placement(runs: list[tuple[int, int, int, int, int]]):

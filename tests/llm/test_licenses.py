@@ -1,5 +1,6 @@
 import random
 import re
+import time
 
 from stationpulse.llm.licenses import NOTICES, PHRASES, find_licenses
 
@@ -23,8 +24,10 @@ def test_misspelt_notices_are_found_with_their_span(spark):
     rows, labels = [], {}
     for i, (notice, label) in enumerate(list(NOTICES.items()) * 5):
         chars = list(notice)
+        # A name of two letters must stand as it is, and its notice may have errors elsewhere.
+        places = [k for k in range(1, len(chars) - 1) if " cc " not in notice[max(k - 3, 0):k + 4]]
         for _ in range(len(notice) // 10):
-            chars[rng.randrange(1, len(chars) - 1)] = rng.choice(["", "q"])
+            chars[rng.choice(places)] = rng.choice(["", "q"])
         filler = [" ".join("".join(rng.choice("bdfgkmo") for _ in range(5)) for _ in range(30)) for _ in range(2)]
         rows.append((i, f"{filler[0]}. {''.join(chars).capitalize()}, {filler[1]}"))
         labels[i] = label
@@ -36,14 +39,23 @@ def test_misspelt_notices_are_found_with_their_span(spark):
 
 def test_notices_of_other_licenses_are_not_taken_for_a_known_one(spark):
     """Invented sentences around the names of licenses."""
-    others = [f"This tool is released under the {name} license, see below." for name in ("BSD", "GPL", "ISC", "new", "MPL", "zlib")]
-    others += ["It is subject to the terms of the Nokia Public License.", "Sold and licensed under us by the maker.", "Licensed under the Apple License"]
+    others = [f"This tool is released under the {name} license, see below." for name in ("GPL", "ISC", "new", "MPL", "zlib")]
+    others += ["Licensed under acc by.", "Licensed under MC by law.", "It is subject to the terms of the Nokia Public License.", "Sold and licensed under us by the maker.", "Licensed under the Apple License"]
     known = ["This tool is released under the MIT license.", "This tool is relesed under the MTI license.", "Released undr the mt license",
-             "It is subject to the terms of the Mozila Public License."]
+             "It is subject to the terms of the Mozila Public License.", "This tool is released under the BSD license."]
     found = {r.doc_id: {m.label for m in r.matches} for r in
              find_licenses(spark.createDataFrame(list(enumerate(others + known)), "doc_id int, text string")).collect()}
     assert [found[i] for i in range(len(others))] == [set()] * len(others)
-    assert [found[i + len(others)] for i in range(4)] == [{"mit"}, {"mit"}, {"mit"}, {"mpl"}]
+    assert [found[i + len(others)] for i in range(5)] == [{"mit"}, {"mit"}, {"mit"}, {"mpl"}, {"bsd"}]
+
+
+def test_repeated_notices_take_time_in_proportion(spark):
+    """A megabyte of notices that end in the middle of another license's."""
+    text = "Licensed under CC BY and more. Relesed under the mti license. " * 16_000
+    begin = time.monotonic()
+    row = find_licenses(spark.createDataFrame([(1, text)], "doc_id int, text string")).first()
+    assert time.monotonic() - begin < 30
+    assert {label: sum(m.label == label for m in row.matches) for label in ("cc", "mit")} == {"cc": 16_000, "mit": 16_000}
 
 
 def test_empty_table(spark):

@@ -5,7 +5,7 @@ from collections import defaultdict
 import numpy as np
 from tokenizers import Tokenizer
 
-from stationpulse.llm.packing import best_fit, pack, token_pieces
+from stationpulse.llm.packing import best_fit, pack, token_ids, token_pieces
 
 TOKENIZER_DIR = os.environ.get("TOKENIZER_DIR", "")
 
@@ -71,3 +71,16 @@ def test_packed_documents_hold_all_tokens(spark):
 
 def test_empty_table(spark):
     assert pack(token_pieces(spark.createDataFrame([], "doc_id long, text string"), TOKENIZER_DIR)).count() == 0
+
+
+def test_long_runs_of_white_space_have_the_ids_of_the_full_tokenizer():
+    full = Tokenizer.from_file(os.path.join(TOKENIZER_DIR, "byte_bpe_50k.json"))
+    for text in ("a" + " " * 3_000_000 + "b", "\n" * 3_000_000, "a \t\n" + " \n" * 60_000 + " b", " " * 99_999 + "b"):
+        assert token_ids(text, TOKENIZER_DIR).tolist() == full.encode(text, add_special_tokens=False).ids
+
+
+def test_all_columns_of_pieces_are_kept(spark):
+    pieces = spark.createDataFrame([(5, "a", "b", "c"), (3, "d", "e", "f")], "length long, rank string, rank_part string, placed string")
+    packed = pack(pieces, length=8).collect()
+    assert sorted(r[:4] for r in packed) == [(3, "d", "e", "f"), (5, "a", "b", "c")]
+    assert sorted((r.sequence_id, r.offset) for r in packed) == [(0, 0), (0, 5)]
