@@ -5,6 +5,10 @@ length. Output slots are dealt to shards at random, so the number of blocks a
 shard takes from a source is a multinomial draw, and each slot reads a block
 through a pseudorandom permutation of the source's block indexes: no block is
 read once more before all others have been.
+
+The permutation is a swap-or-not shuffle (Hoang, Morris and Rogaway, 2012): each
+round pairs up the indexes and swaps half of the pairs, by a hash. It permutes
+any number of indexes, and each one is found without the others.
 """
 
 from __future__ import annotations
@@ -13,12 +17,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stationpulse.llm.expressions import let
+from stationpulse.llm.storage import stored
 
 WORD = r"[^\x20\x09-\x0D]+"
 #: Documents of a source whose places are worked out by one task at a time.
 STRETCH_ROWS = 20_000
-#: A prime above the number of blocks of any source, so it shares no factor with it.
-_STRIDE = 2_305_843_009_213_693_951
+#: Slots that one task makes.
+TASK_SLOTS = 100_000
+#: Rounds of the shuffle. Each halves how much an index still tells of its slot.
+SHUFFLE_ROUNDS = 32
 
 
 def n_words(text: Column) -> Column:
@@ -72,7 +79,9 @@ def mix(documents: DataFrame, weights: list[int], most_repeats: int = 3, block_w
     """
     rows = documents.select("doc_id", F.xxhash64("text").alias("text_key"), F.col("source").cast("string").alias("source"),
                             n_words(F.col("text")).alias("size"))
-    rows = rows.withColumn("stretch", F.pmod(F.xxhash64("doc_id", "text_key"), F.lit(_stretches(documents))))
+    rows = stored(rows, "mixing")  # narrow, so texts are read once
+    found = rows.agg(F.count("*"), F.sum("size")).first()
+    rows = rows.withColumn("stretch", F.pmod(F.xxhash64("doc_id", "text_key"), F.lit(found[0] // STRETCH_ROWS + 1)))
 
     stretches = rows.groupBy("source", "stretch").agg(F.sum("size").alias("stretch_size"))
     sources = source_targets(stretches.groupBy("source").agg(F.sum("stretch_size").alias("source_size")), weights, most_repeats)
@@ -94,35 +103,44 @@ def mix(documents: DataFrame, weights: list[int], most_repeats: int = 3, block_w
         .withColumn("from", F.greatest("place", F.col("block") * block))
         .select("doc_id", "source", "place", "block", (F.col("from") - F.col("place")).alias("piece_start"),
                 (F.least(last + 1, (F.col("block") + 1) * block) - F.col("from")).alias("piece_words")))
-    readings = _readings(sources, block_words, shards, seed)
+    # The planner takes the readings for as few as the sources, so it is told not to broadcast them.
+    readings = _readings(sources, block_words, shards, seed, (found[1] or 0) // block_words // TASK_SLOTS + 1).hint("merge")
     pieces = (
         cut.join(readings.withColumnRenamed("source", "s"), F.col("source").eqNullSafe(F.col("s")) & (F.col("block") == F.col("index")))
         .select("doc_id", "source", "place", "piece_start", "piece_words", "times", "shards"))
     return placed, pieces
 
 
-def _readings(sources: DataFrame, block_words: int, shards: int, seed: int) -> DataFrame:
+def _readings(sources: DataFrame, block_words: int, shards: int, seed: int, tasks: int) -> DataFrame:
     """How often the mix reads each block of each source, and into which shards."""
-    slot_tasks = 10_000
-    blocks = F.ceil(F.col("source_size") / block_words)
+    group_slots = TASK_SLOTS // 10
     slots = (
-        sources.where("source_size > 0").withColumn("blocks", blocks)
+        sources.where("source_size > 0").withColumn("blocks", F.ceil(F.col("source_size") / block_words))
         .withColumn("slots", F.round(F.col("target") / F.col("source_size") * F.col("blocks")).cast("long"))
         .where("slots > 0")
-        .withColumn("group", F.explode(F.sequence(F.lit(0).cast("long"), F.floor((F.col("slots") - 1) / slot_tasks))))
-        .repartition("source", "group")
-        .withColumn("slot", F.explode(F.sequence(F.col("group") * slot_tasks,
-                                                 F.least(F.col("slots"), (F.col("group") + 1) * slot_tasks) - 1))))
-    start = F.pmod(F.xxhash64("source", F.lit(seed)), F.col("blocks"))
-    index = F.pmod((F.pmod(F.col("slot"), F.col("blocks")).cast("decimal(19,0)") * F.lit(_STRIDE).cast("decimal(19,0)") + start).cast("decimal(38,0)"),
-                   F.col("blocks").cast("decimal(38,0)")).cast("long")
+        .withColumn("group", F.explode(F.sequence(F.lit(0).cast("long"), F.floor((F.col("slots") - 1) / group_slots))))
+        .repartition(tasks, "source", "group")
+        .withColumn("slot", F.explode(F.sequence(F.col("group") * group_slots,
+                                                 F.least(F.col("slots"), (F.col("group") + 1) * group_slots) - 1))))
+    index = shuffled(F.pmod(F.col("slot"), F.col("blocks")), F.col("blocks"), F.xxhash64("source", F.lit(seed)))
     shard = F.pmod(F.xxhash64("source", "slot", F.lit(seed)), F.lit(shards)).cast("int")
     return (slots.select("source", index.alias("index"), shard.alias("shard"))
             .groupBy("source", "index").agg(F.count("*").alias("times"), F.sort_array(F.collect_list("shard")).alias("shards")))
 
 
-def _stretches(documents: DataFrame) -> int:
-    return documents.count() // STRETCH_ROWS + 1
+def shuffled(index: Column, size: Column, key: Column) -> Column:
+    """Where an index from 0 to ``size - 1`` goes in the permutation of a key."""
+    def swapped(index: Column, turn: Column) -> Column:
+        other = F.pmod(F.pmod(F.xxhash64(key, turn), size) - index, size)
+        return F.when(F.xxhash64(key, turn, F.greatest(index, other)) % 2 == 0, other).otherwise(index)
+
+    return F.aggregate(F.array(*map(F.lit, range(SHUFFLE_ROUNDS))), index.cast("long"), swapped)
+
+
+def by_shard(mixed: tuple[DataFrame, DataFrame]) -> DataFrame:
+    """The pieces that each output shard reads: ``shard``, ``doc_id``, ``source``,
+    ``piece_start`` and ``piece_words``, once for each reading."""
+    return mixed[1].select(F.explode("shards").alias("shard"), "doc_id", "source", "piece_start", "piece_words")
 
 
 def taken_words(mixed: tuple[DataFrame, DataFrame]) -> DataFrame:

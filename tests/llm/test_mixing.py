@@ -2,8 +2,9 @@ import random
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
-from stationpulse.llm.mixing import mix, mixed_documents, source_targets, taken_words
+from stationpulse.llm.mixing import by_shard, mix, mixed_documents, shuffled, source_targets, taken_words
 
 
 def fill(sizes, weights, repeats):
@@ -48,6 +49,27 @@ def test_mix_takes_targets_and_repeats(spark):
     assert sorted(map(str, found)) == sorted(map(str, taken_words(mix(documents.repartition(5), [1, 2, 3])).collect()))
 
 
+@pytest.mark.parametrize("size", [1, 2, 7, 990, 1024])
+def test_indexes_are_permuted_without_long_runs(spark, size):
+    found = spark.range(size).select(*(shuffled(F.col("id"), F.lit(size), F.lit(key)).alias(f"k{key}") for key in range(3))).collect()
+    orders = list(zip(*found))
+    assert all(sorted(order) == list(range(size)) for order in orders)
+    if size > 100:
+        assert len(set(orders)) == 3
+        assert all(sum(abs(a - b) == 1 for a, b in zip(order, order[1:])) < 15 for order in orders)
+        # The first half of the slots reads blocks from all over the source.
+        assert all(abs(sum(i < size // 2 for i in order[:size // 2]) - size / 4) < size / 15 for order in orders)
+
+
+def test_shards_together_hold_the_mix(spark):
+    documents = spark.createDataFrame([(i, "ab"[i % 2], "w " * 64 * (1 + i % 3)) for i in range(600)], "doc_id long, source string, text string")
+    mixed = mix(documents, [1, 2, 3], shards=8)
+    shards = {r["shard"]: r["words"] for r in by_shard(mixed).groupBy("shard").agg(F.sum("piece_words").alias("words")).collect()}
+    taken = taken_words(mixed).agg(F.sum("taken")).first()[0]
+    assert sum(shards.values()) == taken and len(shards) == 8
+    assert all(abs(words - taken / 8) < taken / 30 for words in shards.values())
+
+
 def test_empty_table(spark):
     assert taken_words(mix(spark.createDataFrame([], "doc_id long, source string, text string"), [1])).count() == 0
 
