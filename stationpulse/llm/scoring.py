@@ -4,10 +4,10 @@ The model is a weighted automaton over words. Every word that was learnt is a
 state, with an arc for each word seen after it; any other word is reached over a
 failure arc, by its own chance. A text is read once from left to right.
 
-States and arcs grow with the corpus and are never gathered in one place:
-documents are read in chunks, each chunk asks for the counts of its distinct
-words and pairs, and the answers are joined to the chunk again. To save disk,
-tables hold packed arrays, and pairs as places among the words of their row.
+States and arcs grow with the corpus and are never gathered in one place.
+Documents are read in chunks. Each chunk sends the keys of its distinct words
+and pairs, and how often it teaches them, to the tasks that count these; the
+same tasks answer with the counts of the whole corpus.
 """
 
 from __future__ import annotations
@@ -15,7 +15,6 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
@@ -27,21 +26,15 @@ from stationpulse.llm.words import scramble, slices, text_bytes, word_hashes
 
 #: Stands for the end of a text among the words.
 END = np.uint64(0x656E64)
-#: What the arcs of a state leave to its failure arc, for each arc.
-DISCOUNT = 0.5
-#: Words of the corpus for each task that adds up their counts, and for each
-#: that adds up those of their pairs.
+#: How many words a state draws from the words' own chances, beside those seen after it.
+PRIOR_WORDS = 1000
+#: Words of the corpus for each task that counts words, and for each that counts pairs.
 TASK_WORDS = 4_000_000
 #: Bytes of text that a task reads at a time.
-CHUNK_BYTES = 4 << 20
+CHUNK_BYTES = 8 << 20
 
-#: A row holds sorted words, or pairs as places among these.
-_KEYS = "task long, words binary, first binary, second binary"
-_TALLY = _KEYS + ", counts binary"
-_ANSWERS = "chunk long, task long, counts binary, failures binary"
 
-
-def score_texts(documents: DataFrame, learn_from: Column) -> DataFrame:
+def score_texts(documents: DataFrame, learn_from: Column, prior_words: float = PRIOR_WORDS) -> DataFrame:
     """Scores texts by models learnt from the rows where ``learn_from`` holds.
 
     Reads ``doc_id`` and ``text``. Tokens are words (white space separates them,
@@ -51,190 +44,105 @@ def score_texts(documents: DataFrame, learn_from: Column) -> DataFrame:
     own chances, from counts plus one; all words never learnt are one) and
     ``score`` (log10 of the text's chance under the automaton). Null and repeated
     ids are scored row by row.
+
+    After a word seen c times, another has the chance (times it followed +
+    ``prior_words`` * its own chance) / (c + ``prior_words``).
     """
     rows = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"),
                             F.coalesce(learn_from, F.lit(False)).alias("learnt"))
-    learnt = rows.where("learnt").select("text")
     tasks = (rows.select(F.sum(F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+")))).first()[0] or 0) // TASK_WORDS + 1
 
-    counts = stored(learnt.mapInArrow(lambda batches: _tally(batches, tasks), _TALLY).groupBy("task").applyInPandas(
-        _add_up, _TALLY + ", distinct long, total long"), "scoring")
-    seen = counts.where(F.col("task") < tasks).agg(F.sum("distinct").alias("distinct"), F.sum("total").alias("total")).first()
+    chunks = stored(rows.mapInArrow(_chunks, "chunk long, doc_ids array<long>, learnt array<boolean>, sizes array<long>, words binary, tokens binary"),
+                    "scoring")
+    answers = stored(chunks.select("chunk", "learnt", "sizes", "words", "tokens")
+                     .mapInArrow(lambda batches: _asked(batches, tasks), "chunk long, task long, keys binary, counts binary")
+                     .groupBy("task").applyInArrow(_answer, "chunk long, task long, counts binary, distinct long, total long"), "scoring")
+    seen = answers.where(F.col("task") < tasks).agg(F.sum("distinct").alias("distinct"), F.sum("total").alias("total")).first()
     total, whole = seen["total"] or 0, (seen["total"] or 0) + (seen["distinct"] or 0) + 1
-
-    chunks = stored(rows.mapInArrow(lambda batches: _chunks(batches, tasks),
-                                    f"chunk long, {_KEYS}, doc_ids array<long>, sizes array<long>, tokens binary"), "scoring")
-    answers = (chunks.where("task is not null").drop("doc_ids", "sizes", "tokens").groupBy("task")
-               .cogroup(_automaton(counts.drop("distinct", "total"), tasks, whole).groupBy("task")).applyInPandas(_answer, _ANSWERS))
-    return (chunks.where("task is null").select("chunk", "words", "doc_ids", "sizes", "tokens").groupBy("chunk").cogroup(answers.groupBy("chunk"))
-            .applyInPandas(lambda own, answers: _scores(own, answers, tasks, whole),
-                           "doc_id long, n_tokens long, n_known long, base_score double, score double")
+    return (chunks.select("chunk", "doc_ids", "sizes", "words", "tokens").groupBy("chunk")
+            .cogroup(answers.select("chunk", "task", "counts").groupBy("chunk"))
+            .applyInArrow(lambda own, answers: _scores(own, answers, whole, prior_words),
+                          "doc_id long, n_tokens long, n_known long, base_score double, score double")
             .select("doc_id", "n_tokens", "n_known", F.lit(total).cast("long").alias("train_tokens"), "base_score", "score"))
 
 
-def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The words of each text with an end after them, and the number of both."""
-    hashes, first = word_hashes(*text_bytes(texts))
-    return np.insert(hashes, first[1:], END), np.diff(first) + 1
-
-
-def _steps(tasks: int) -> np.ndarray:
-    """Where the ranges of evenly spread keys begin that the tasks after the first have."""
-    return np.array([k * 2 ** 64 // tasks for k in range(1, tasks)], dtype=np.uint64)
+def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each chunk of documents with its sorted distinct words (an end after each
+    text) and its tokens as places among these."""
+    chunk = TaskContext.get().partitionId() << 32
+    for batch in (part for whole in batches for part in slices(whole, limit=CHUNK_BYTES)):
+        hashes, first = word_hashes(*text_bytes(batch.column("text")))
+        words, tokens = np.unique(np.insert(hashes, first[1:], END), return_inverse=True)
+        yield pa.RecordBatch.from_pydict({
+            "chunk": pa.array([chunk], pa.int64()), "doc_ids": pa.array([batch.column("doc_id")], pa.list_(pa.int64())),
+            "learnt": pa.array([batch.column("learnt")], pa.list_(pa.bool_())), "sizes": pa.array([np.diff(first) + 1], pa.list_(pa.int64())),
+            "words": pa.array([_pack_keys(words)], pa.binary()), "tokens": pa.array([pack(tokens.astype(np.uint32))], pa.binary())})
+        chunk += 1
 
 
-def _pair_keys(first: np.ndarray, second: np.ndarray) -> np.ndarray:
-    return scramble(first * np.uint64(0x9E3779B97F4A7C15) + second)
+def _pack_keys(keys: np.ndarray) -> bytes:
+    """Sorted keys as the steps between them."""
+    return pack(np.diff(keys, prepend=np.uint64(0)))
 
 
-def _word_rows(words: np.ndarray, tasks: int) -> Iterator[tuple[int, int, dict]]:
-    """Deals sorted words to tasks: begin, end and row."""
-    ends = [0, *np.searchsorted(words, _steps(tasks)), len(words)]
-    return ((a, b, {"task": task, "words": pack(words[a:b]), "first": b"", "second": b""})
-            for task, (a, b) in enumerate(zip(ends, ends[1:])) if b > a)
+def _unpack_keys(packed: bytes) -> np.ndarray:
+    return np.cumsum(unpack([packed], np.uint64), dtype=np.uint64)
 
 
-def _pairs(words: np.ndarray, tokens: np.ndarray, tasks: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """The distinct pairs of a token and the one before it (an end stands before
-    each text), in the order of their tasks: the places of both among ``words``,
-    the task, and for each token the place of its pair."""
-    before = np.concatenate(([np.searchsorted(words, END)], tokens[:-1])).astype(np.int64)
+def _pairs(words: np.ndarray, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The sorted keys of the distinct pairs of a token and the one before it (an
+    end stands before each text), the places of both words, and for each token
+    the place of its pair."""
+    before = np.concatenate(([np.searchsorted(words, END)], tokens[:-1]))
     codes, at = np.unique(before << 32 | tokens, return_inverse=True)
     first, second = codes >> 32, codes & 0xFFFFFFFF
-    task = np.searchsorted(_steps(tasks), _pair_keys(words[first], words[second]), side="right")
-    order = np.argsort(task, kind="stable")
+    keys = scramble(words[first] * np.uint64(0x9E3779B97F4A7C15) + words[second])
+    order = np.argsort(keys)
     place = np.empty_like(order)
     place[order] = np.arange(len(order))
-    return first[order], second[order], task[order], place[at]
-
-
-def _pair_row(first: np.ndarray, second: np.ndarray) -> dict:
-    words, at = np.unique(np.concatenate((first, second)), return_inverse=True)
-    return {"words": pack(words), "first": pack(at[:len(first)].astype(np.uint32)), "second": pack(at[len(first):].astype(np.uint32))}
-
-
-def _pair_rows(words: np.ndarray, first: np.ndarray, second: np.ndarray, task: np.ndarray, tasks: int) -> Iterator[tuple[int, int, dict]]:
-    """Deals pairs to tasks, which come after those for words: begin, end and row."""
-    ends = np.searchsorted(task, np.arange(tasks + 1))
-    return ((a, b, {"task": tasks + k} | _pair_row(words[first[a:b]], words[second[a:b]]))
-            for k, (a, b) in enumerate(zip(ends, ends[1:])) if b > a)
-
-
-def _both(table: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """The first and second words of the pairs in all rows."""
-    rows = [[unpack([value], kind) for value, kind in zip(row, (np.uint64, np.uint32, np.uint32))]
-            for row in zip(table["words"], table["first"], table["second"])]
-    return np.concatenate([words[first] for words, first, _ in rows]), np.concatenate([words[second] for words, _, second in rows])
-
-
-def _keys(table: pd.DataFrame) -> np.ndarray:
-    """The words of all rows, or the keys of their pairs."""
-    return _pair_keys(*_both(table)) if len(table) and table["first"].iloc[0] else unpack(table["words"], np.uint64)
-
-
-def _tally(batches: Iterator[pa.RecordBatch], tasks: int) -> Iterator[pa.RecordBatch]:
-    """Counts the words and the pairs of each part of a batch. Larger parts than
-    those read for scores repeat fewer pairs."""
-    schema = pa.schema([("task", pa.int64()), *((name, pa.binary()) for name in ("words", "first", "second", "counts"))])
-    for batch in (part for whole in batches for part in slices(whole)):
-        words, tokens, counts = np.unique(_tokens(batch.column("text"))[0], return_inverse=True, return_counts=True)
-        rows = [row | {"counts": pack(counts[a:b])} for a, b, row in _word_rows(words, tasks)]
-        first, second, task, place = _pairs(words, tokens, tasks)
-        counts = np.bincount(place)
-        rows += [row | {"counts": pack(counts[a:b])} for a, b, row in _pair_rows(words, first, second, task, tasks)]
-        yield pa.RecordBatch.from_pylist(rows, schema)
-
-
-def _add_up(tallies: pd.DataFrame) -> pd.DataFrame:
-    keys, at, place = np.unique(_keys(tallies), return_index=True, return_inverse=True)
-    counts = np.bincount(place, weights=unpack(tallies["counts"], np.int64)).astype(np.int64)
-    row = {"words": pack(keys), "first": b"", "second": b""}
-    if tallies["first"].iloc[0]:
-        first, second = (words[at] for words in _both(tallies))
-        order = np.lexsort((second, first))
-        row, counts = _pair_row(first[order], second[order]), counts[order]
-    return pd.DataFrame([{"task": tallies["task"].iloc[0]} | row | {"counts": pack(counts), "distinct": len(keys), "total": counts.sum()}])
-
-
-def _automaton(counts: DataFrame, tasks: int, whole: int) -> DataFrame:
-    """Adds to the words what their failure arcs weigh. The pairs ask for the
-    counts of their words, as chunks do."""
-    words, pairs = counts.where(F.col("task") < tasks), counts.where(F.col("task") >= tasks)
-
-    def ask(tables: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        schema = pa.schema([("chunk", pa.int64()), ("task", pa.int64()), *((name, pa.binary()) for name in ("words", "first", "second"))])
-        for own in (table.slice(k, 1).to_pylist()[0] for table in tables for k in range(len(table))):
-            rows = [{"chunk": own["task"]} | row for _, _, row in _word_rows(unpack([own["words"]], np.uint64), tasks)]
-            yield pa.RecordBatch.from_pylist(rows, schema)
-
-    def arcs(own: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:
-        """For each first word the number of its arcs, and the own chances of the words they reach."""
-        first, second = unpack(own["first"], np.uint32), unpack(own["second"], np.uint32)
-        chance = (unpack(answers.sort_values("task")["counts"], np.int64) + 1) / whole
-        number, reached = np.bincount(first, minlength=len(chance)), np.bincount(first, weights=chance[second], minlength=len(chance))
-        begin = number > 0
-        number, reached = number[begin], reached[begin]
-        return pd.DataFrame([{"task": row["task"], "words": row["words"], "number": pack(number[a:b]), "reached": pack(reached[a:b])}
-                             for a, b, row in _word_rows(unpack(own["words"], np.uint64)[begin], tasks)])
-
-    def weigh(own: pd.DataFrame, parts: pd.DataFrame) -> pd.DataFrame:
-        keys, times = unpack(own["words"], np.uint64), unpack(own["counts"], np.int64)
-        at = np.searchsorted(keys, unpack(parts["words"], np.uint64))
-        left = DISCOUNT * np.bincount(at, weights=unpack(parts["number"], np.int64), minlength=len(keys)) / times
-        others = 1 - np.bincount(at, weights=unpack(parts["reached"], np.float64), minlength=len(keys))
-        return own.assign(failures=[pack(np.log10(np.maximum(left, 1e-12) / np.maximum(others, 1e-12)))])
-
-    answers = (pairs.select("task", "words").mapInArrow(ask, f"chunk long, {_KEYS}").groupBy("task")
-               .cogroup(words.withColumn("failures", F.lit(b"")).groupBy("task")).applyInPandas(_answer, _ANSWERS))
-    parts = (pairs.drop("counts").groupBy("task").cogroup(answers.groupBy("chunk"))
-             .applyInPandas(arcs, "task long, words binary, number binary, reached binary"))
-    weighed = words.groupBy("task").cogroup(parts.groupBy("task")).applyInPandas(weigh, _TALLY + ", failures binary")
-    return weighed.unionByName(pairs.withColumn("failures", F.lit(b"")))
-
-
-def _chunks(batches: Iterator[pa.RecordBatch], tasks: int) -> Iterator[pa.RecordBatch]:
-    """For each chunk of documents a row with its tokens as places among its
-    words, and rows that ask for the counts of these and of its pairs, by task."""
-    schema = pa.schema([("chunk", pa.int64()), ("task", pa.int64()), *((name, pa.binary()) for name in ("words", "first", "second")),
-                        ("doc_ids", pa.list_(pa.int64())), ("sizes", pa.list_(pa.int64())), ("tokens", pa.binary())])
-    chunk = TaskContext.get().partitionId() << 32
-    for batch in (part for whole in batches for part in slices(whole, limit=CHUNK_BYTES)):
-        hashes, sizes = _tokens(batch.column("text"))
-        words, tokens = np.unique(hashes, return_inverse=True)
-        asked = [*_word_rows(words, tasks), *_pair_rows(words, *_pairs(words, tokens, tasks)[:3], tasks)]
-        rows = [{"words": pack(words), "doc_ids": batch.column("doc_id").to_pylist(), "sizes": sizes, "tokens": pack(tokens.astype(np.uint32))}]
-        yield pa.RecordBatch.from_pylist([{"chunk": chunk} | row for row in rows + [row for _, _, row in asked]], schema)
-        chunk += 1
-
-
-def _answer(asked: pd.DataFrame, model: pd.DataFrame) -> pd.DataFrame:
-    """The counts of the words or pairs that are asked for, in their order, and
-    what the failure arcs of words weigh; 0 for those never learnt."""
-    keys, times, weights = _keys(model), unpack(model["counts"], np.int64), unpack(model["failures"], np.float64)
-    order = np.argsort(keys)
-    keys, times, counts, failures = np.append(keys[order], np.uint64(0)), np.append(times[order], 0), [], []
-    weights = np.append(weights[order] if len(weights) else np.zeros(len(order)), 0.0)
-    for k in range(len(asked)):
-        wanted = _keys(asked.iloc[k:k + 1])
-        at = np.searchsorted(keys[:-1], wanted)
-        at[keys[at] != wanted] = len(order)
-        counts.append(pack(times[at]))
-        failures.append(pack(weights[at]))
-    return pd.DataFrame({"chunk": asked["chunk"], "task": asked["task"], "counts": counts, "failures": failures})
-
-
-def _scores(own: pd.DataFrame, answers: pd.DataFrame, tasks: int, whole: int) -> pd.DataFrame:
+    return keys[order], first[order], second[order], place[at]
+
+
+def _asked(batches: Iterator[pa.RecordBatch], tasks: int) -> Iterator[pa.RecordBatch]:
+    """The words and the pairs of each chunk with how often they are learnt from
+    it, dealt to tasks by ranges of their keys. Those for pairs come after those
+    for words."""
+    steps = np.array([k * 2 ** 64 // tasks for k in range(1, tasks)], dtype=np.uint64)
+    schema = pa.schema([("chunk", pa.int64()), ("task", pa.int64()), ("keys", pa.binary()), ("counts", pa.binary())])
+    for row in (row for batch in batches for k in range(len(batch)) for row in batch.slice(k, 1).to_pylist()):
+        words, tokens = _unpack_keys(row["words"]), unpack([row["tokens"]], np.uint32).astype(np.int64)
+        learnt = np.repeat(np.array(row["learnt"], dtype=bool), row["sizes"])
+        pairs, _, _, place = _pairs(words, tokens)
+        for first, keys, own in ((0, words, tokens), (tasks, pairs, place)):
+            counts = np.bincount(own[learnt], minlength=len(keys)).astype(np.uint32)
+            ends = [0, *np.searchsorted(keys, steps), len(keys)]
+            yield pa.RecordBatch.from_pylist([
+                {"chunk": row["chunk"], "task": first + k, "keys": _pack_keys(keys[a:b]), "counts": pack(counts[a:b])}
+                for k, (a, b) in enumerate(zip(ends, ends[1:])) if b > a], schema)
+
+
+def _answer(asked: pa.Table) -> pa.Table:
+    """Adds up the counts of all chunks and answers each with those of its keys."""
+    keys = [_unpack_keys(packed) for packed in asked["keys"].to_pylist()]
+    known, at = np.unique(np.concatenate(keys), return_inverse=True)
+    counts = np.bincount(at, weights=unpack(asked["counts"].to_pylist(), np.uint32), minlength=len(known)).astype(np.int64)
+    ends = np.cumsum([len(own) for own in keys])
+    once = np.arange(len(keys)) == 0
+    return pa.table({
+        "chunk": asked["chunk"], "task": asked["task"], "counts": pa.array([pack(counts[own]) for own in np.split(at, ends[:-1])], pa.binary()),
+        "distinct": once * np.count_nonzero(counts), "total": once * counts.sum()})
+
+
+def _scores(own: pa.Table, answers: pa.Table, whole: int, prior_words: float) -> pa.Table:
     """Reads a chunk's documents with the counts of their words and pairs."""
-    row, answers = own.iloc[0], answers.sort_values("task")
-    words, tokens, sizes = unpack(own["words"], np.uint64), unpack(own["tokens"], np.uint32).astype(np.int64), row["sizes"]
-    first, second, _, place = _pairs(words, tokens, tasks)
-    counts = unpack(answers["counts"], np.int64)
+    words, tokens = _unpack_keys(own["words"][0].as_py()), unpack(own["tokens"].to_pylist(), np.uint32).astype(np.int64)
+    sizes = own["sizes"][0].values.to_numpy()
+    _, first, second, place = _pairs(words, tokens)
+    counts = unpack(answers.sort_by("task")["counts"].to_pylist(), np.int64)
     times, pair_times = counts[:len(words)], counts[len(words):]
-    failures = unpack(answers["failures"], np.float64)[:len(words)]
-    chance = np.log10(times + 1) - np.log10(whole)
-    arc = np.log10(np.maximum(pair_times - DISCOUNT, DISCOUNT) / np.maximum(times[first], 1))
-    weight = np.where(pair_times > 0, arc, failures[first] + chance[second])
+    chance = (times + 1) / whole
+    weight = np.log10((pair_times + prior_words * chance[second]) / (times[first] + prior_words))
     owner = np.repeat(np.arange(len(sizes)), sizes)
     add = lambda values: np.bincount(owner, weights=values, minlength=len(sizes))
-    return pd.DataFrame({"doc_id": pd.array(row["doc_ids"], dtype="Int64"), "n_tokens": sizes, "n_known": add(times[tokens] > 0).astype(np.int64),
-                         "base_score": add(chance[tokens]), "score": add(weight[place])})
+    return pa.table({"doc_id": own["doc_ids"][0].values, "n_tokens": sizes, "n_known": add(times[tokens] > 0).astype(np.int64),
+                     "base_score": add(np.log10(chance)[tokens]), "score": add(weight[place])})

@@ -8,15 +8,16 @@ from pyspark.sql import functions as F
 from stationpulse.llm import scoring
 
 
-@pytest.mark.parametrize("task_words", [8_000_000, 300])
-def test_scores_of_held_out_texts(spark, monkeypatch, task_words):
+@pytest.mark.parametrize("task_words, chunk_bytes, prior", [(8_000_000, 8 << 20, 1000), (300, 1000, 3)])
+def test_scores_of_held_out_texts(spark, monkeypatch, task_words, chunk_bytes, prior):
     monkeypatch.setattr(scoring, "TASK_WORDS", task_words)
+    monkeypatch.setattr(scoring, "CHUNK_BYTES", chunk_bytes)
     rng = random.Random(5)
     word = lambda: "".join(rng.choice(["an", "to", "ri", "É", "s"]) for _ in range(rng.randrange(1, 5)))
     rows = [(i, " ".join(word() for _ in range(rng.randrange(60)))) for i in range(300)]
     rows += [(1000, None), (1001, " \t"), (1002, "AN an\vTo \n"), (None, "an"), (7, "an ri"), (1003, "zzz " * 3000)]
     table = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
-    found = scoring.score_texts(table, F.col("doc_id") % 3 != 0).collect()
+    found = scoring.score_texts(table, F.col("doc_id") % 3 != 0, prior).collect()
     tokens = [(i, [*(t or "").encode().lower().split(), None]) for i, t in rows]
     counts = Counter(t for i, ts in tokens if i is not None and i % 3 for t in ts)
     whole = sum(counts.values())
@@ -28,21 +29,18 @@ def test_scores_of_held_out_texts(spark, monkeypatch, task_words):
     learnt = [ts for i, ts in tokens if i is not None and i % 3]
     pairs = Counter(p for ts in learnt for p in zip([None, *ts], ts))
     single = lambda t: (counts[t] + 1) / (whole + len(counts) + 1)
-    arcs = {v: [w for u, w in pairs if u == v] for v, _ in pairs}
-    def chance(v, w):
-        if (v, w) in pairs:
-            return (pairs[v, w] - 0.5) / counts[v]
-        left = lambda share: 1 - sum(map(share, arcs.get(v, [])))
-        return left(lambda x: (pairs[v, x] - 0.5) / counts[v]) / left(single) * single(w)
+    chance = lambda v, w: (pairs[v, w] + prior * single(w)) / (counts[v] + prior)
+    words = [*counts, "never learnt"]
+    assert all(sum(chance(v, w) for w in words) == pytest.approx(1) for v in [None, *words[:20], words[-1]])
     expected = sorted(sum(math.log10(chance(*p)) for p in zip([None, *ts], ts)) for _, ts in tokens)
     assert sorted(r.score for r in found) == pytest.approx(expected)
 
 
 def test_a_pair_learnt_once_counts_in_a_large_corpus(spark):
     table = spark.createDataFrame([(1, "a " * 1_200_000), (2, "b c"), (3, "c d"), (4, "b c"), (5, "b d")], "doc_id long, text string")
-    score = {r.doc_id: r.score for r in scoring.score_texts(table, F.col("doc_id") <= 3).collect()}
+    score = {r.doc_id: r.score for r in scoring.score_texts(table, F.col("doc_id") <= 3, prior_words=1).collect()}
     # Of three texts one begins with b; c follows b always, and ends one text of two.
-    assert score[4] == pytest.approx(math.log10(0.5 / 3 * 0.5 * 0.5 / 2))
+    assert score[4] == pytest.approx(math.log10(1 / 4 * 1 / 2 * 1 / 3), abs=1e-4)
     assert score[5] < score[4] - 3
 
 
@@ -59,5 +57,5 @@ def test_learnt_pairs_help_on_held_out_texts(spark):
         while len(words) < 40:
             words.append(rng.choice(after[words[-1]]))
         rows.append((i, " ".join(words)))
-    found = scoring.score_texts(spark.createDataFrame(rows, "doc_id long, text string"), F.col("doc_id") < 200).where("doc_id >= 200")
+    found = scoring.score_texts(spark.createDataFrame(rows, "doc_id long, text string"), F.col("doc_id") < 200, prior_words=10).where("doc_id >= 200")
     assert found.where("score < base_score / 2").count() == 0
