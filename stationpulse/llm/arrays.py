@@ -8,10 +8,11 @@ import numpy as np
 import pyarrow as pa
 
 
-def pack(values: np.ndarray) -> bytes:
-    """Compresses numbers, with their first bytes together, then their second ones, and so on."""
+def pack(values: np.ndarray, level: int = 1) -> bytes:
+    """Compresses numbers, with their first bytes together, then their second ones,
+    and so on. A higher ``level`` takes more time and less space."""
     data = np.ascontiguousarray(values).view(np.uint8).reshape(-1, values.itemsize).T.tobytes()
-    return len(data).to_bytes(8, "little") + pa.compress(data, codec="zstd", asbytes=True) if data else b""
+    return len(data).to_bytes(8, "little") + pa.Codec("zstd", level).compress(data, asbytes=True) if data else b""
 
 
 def unpack(column: Iterable[bytes], kind: type) -> np.ndarray:

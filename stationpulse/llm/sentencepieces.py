@@ -36,6 +36,8 @@ MARKED_WORD = re.compile(f"{MARKER}*[^{MARKER}]+|{MARKER}+")
 CHUNK_BYTES = 16 << 20
 #: Bytes of text for each part of the word table.
 PART_BYTES = 32 << 20
+#: How hard words and places are compressed: they are most of what a job writes.
+LEVEL = 9
 
 
 @lru_cache(maxsize=1)
@@ -67,11 +69,11 @@ def encode(documents: DataFrame, model_file: str) -> DataFrame:
     rows = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     parts = (rows.select(F.sum(F.octet_length("text"))).first()[0] or 0) // PART_BYTES + 1
     chunks = stored(rows.mapInArrow(lambda batches: _chunks(batches, model_file, parts),
-                                    "chunk long, part long, words binary, doc_ids array<long>, sizes array<long>, places binary"),
+                                    "chunk long, part long, words binary, doc_ids array<long>, sizes array<long>, places binary, groups binary"),
                     "sentencepieces")
     answers = chunks.where("part is not null").select("chunk", "part", "words").groupBy("part").applyInArrow(
         lambda asked: _word_table(asked, model_file), "chunk long, part long, lengths binary, ids binary")
-    return (chunks.where("part is null").select("chunk", "doc_ids", "sizes", "places").groupBy("chunk")
+    return (chunks.where("part is null").select("chunk", "doc_ids", "sizes", "places", "groups").groupBy("chunk")
             .cogroup(answers.groupBy("chunk")).applyInArrow(
                 lambda own, answers: _joined(own, answers, model_file), "doc_id long, ids array<int>"))
 
@@ -91,7 +93,7 @@ def _chunks(batches: Iterator[pa.RecordBatch], model_file: str, parts: int) -> I
     """For each chunk of documents a row with the places of their words, and
     its distinct words in a row for each part of the word table."""
     schema = pa.schema([("chunk", pa.int64()), ("part", pa.int64()), ("words", pa.binary()),
-                        ("doc_ids", pa.list_(pa.int64())), ("sizes", pa.list_(pa.int64())), ("places", pa.binary())])
+                        ("doc_ids", pa.list_(pa.int64())), ("sizes", pa.list_(pa.int64())), ("places", pa.binary()), ("groups", pa.binary())])
     chunk = TaskContext.get().partitionId() << 32
     for batch in (part for whole in batches for part in slices(whole, limit=CHUNK_BYTES)):
         known: dict[str, int] = {}
@@ -100,16 +102,21 @@ def _chunks(batches: Iterator[pa.RecordBatch], model_file: str, parts: int) -> I
             words = MARKED_WORD.findall(model(model_file).normalize(text or ""))
             sizes.append(len(words))
             places.append(np.fromiter((known.setdefault(word, len(known)) for word in words), np.uint32, len(words)))
-        words = list(known)
+        words, places = sorted(known), np.concatenate(places)
+        first = np.fromiter((known[word] for word in words), np.int64, len(words))
         part = np.fromiter((xxhash.xxh3_64_intdigest(word) % parts for word in words), np.int64, len(words))
-        order = np.argsort(part, kind="stable")
+        # Frequent words have low places, and words seen about as often are in alphabetical order, which saves space.
+        rarity = 32 - np.frexp(np.bincount(places, minlength=len(words))[first])[1]
+        order = np.lexsort((part, rarity))
         place = np.empty(len(order), dtype=np.uint32)
-        place[order] = np.arange(len(order), dtype=np.uint32)
+        place[first[order]] = np.arange(len(order), dtype=np.uint32)
+        groups = np.bincount(rarity * parts + part, minlength=33 * parts).astype(np.uint32)
         rows = [{"chunk": chunk, "doc_ids": batch.column("doc_id").to_pylist(), "sizes": sizes,
-                 "places": pack(place[np.concatenate(places)])}]
+                 "places": pack(place[places], LEVEL), "groups": pack(groups)}]
+        order = np.lexsort((rarity, part))
         ends = np.searchsorted(part[order], np.arange(parts + 1))
         # Marked words hold no spaces.
-        rows += [{"chunk": chunk, "part": k, "words": pack(np.frombuffer(" ".join(words[i] for i in order[a:b]).encode(), np.uint8))}
+        rows += [{"chunk": chunk, "part": k, "words": pack(np.frombuffer(" ".join(words[i] for i in order[a:b]).encode(), np.uint8), LEVEL)}
                  for k, (a, b) in enumerate(zip(ends, ends[1:])) if b > a]
         yield pa.RecordBatch.from_pylist(rows, schema)
         chunk += 1
@@ -138,8 +145,12 @@ def _joined(own: pa.Table, answers: pa.Table, model_file: str) -> pa.Table:
     """The ids of each document of a chunk, from those of its words."""
     answers = answers.sort_by("part")
     ids, lengths = unpack(answers["ids"].to_pylist(), np.int32), unpack(answers["lengths"].to_pylist(), np.uint32).astype(np.int64)
+    # Answers come by part and then by rarity, and places count by rarity and then by part.
+    groups = unpack(own["groups"].to_pylist(), np.uint32).astype(np.int64).reshape(33, -1)
+    before = (np.cumsum(groups.T).reshape(groups.T.shape) - groups.T).T
+    order, begins = spans(before.ravel(), groups.ravel()), np.cumsum(lengths) - lengths
     # The end of a text is one more word, which every document has last.
-    begins, lengths = np.append(np.cumsum(lengths) - lengths, len(ids)), np.append(lengths, 1)
+    begins, lengths = np.append(begins[order], len(ids)), np.append(lengths[order], 1)
     ids = np.append(ids, np.int32(model(model_file).eos_id()))
     sizes = own["sizes"][0].values.to_numpy()
     places = np.insert(unpack(own["places"].to_pylist(), np.uint32).astype(np.int64), np.cumsum(sizes), len(lengths) - 1)
