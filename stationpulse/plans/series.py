@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from stationpulse.operators import level_shifts
 from stationpulse.operators import series as se
 from stationpulse.plans.common import readings
 
@@ -56,3 +57,8 @@ def town_rebalancing_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
 def unmet_demand_by_station(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rentals lost at empty and returns lost at full stations, to decide where stands are needed."""
     return se.unmet_demand_by_station(readings(spark, tables_dir))
+
+
+def station_level_shifts(spark: SparkSession, tables_dir: str, penalty: float = 0.1) -> DataFrame:
+    """Days on which a station's usual availability moved to a new level, such as after works or a closure."""
+    return level_shifts.station_level_shifts(readings(spark, tables_dir), penalty)

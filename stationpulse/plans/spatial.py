@@ -5,7 +5,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stationpulse.operators import similarity
+from stationpulse.operators import outlines, similarity
 from stationpulse.operators import spatial as sp
 from stationpulse.plans.common import readings
 from stationpulse.session import shared_dir
@@ -47,6 +47,11 @@ def town_centroids(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sp.town_centroids(_positions(spark, tables_dir))
 
 
+def town_outlines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each town's service area for maps: the corners of the outline around its stations."""
+    return outlines.town_outlines(_positions(spark, tables_dir))
+
+
 def station_clusters(spark: SparkSession, tables_dir: str, k: int = 8) -> DataFrame:
     """k-means clusters of station positions with their final centres."""
     return sp.station_clusters(_positions(spark, tables_dir), k)

@@ -10,9 +10,12 @@ from stationpulse.operators import series as se
 from stationpulse.operators import spatial as sp
 from stationpulse.operators import stations as stn
 from stationpulse.operators.archive import snapshot_documents
+from stationpulse.operators.level_shifts import station_level_shifts
+from stationpulse.operators.outlines import town_outlines
 from stationpulse.operators.reports import availability_report, station_summaries
 from stationpulse.operators.similarity import station_similarity
 from stationpulse.sources.readings import READINGS_SCHEMA, STATION_FIELDS
+from stationpulse.streaming.refills import refill_times
 
 JOBS = [
     lambda df: av.availability_by_town(df),
@@ -32,6 +35,9 @@ JOBS = [
     lambda df: md.station_rebalancing_needs(md.bike_series(df)),
     lambda df: station_similarity(df, sp.station_positions(df)),
     lambda df: snapshot_documents(df),
+    lambda df: station_level_shifts(df),
+    lambda df: town_outlines(sp.station_positions(df)),
+    lambda df: refill_times(df),
 ]
 
 
