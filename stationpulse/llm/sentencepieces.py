@@ -8,7 +8,8 @@ position.
 Documents are read in chunks. A chunk keeps its distinct words and, for each
 position, the place of its word among them. The words go to the part of the
 word table that their hash names, are segmented there, and their ids return to
-the chunk.
+the chunk. Chunks are stored in buckets, so the places of their words stay where
+they are and only words and ids move.
 """
 
 from __future__ import annotations
@@ -27,7 +28,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 from sentencepiece import SentencePieceProcessor
 
 from stationpulse.llm.arrays import pack, spans, unpack
-from stationpulse.llm.storage import stored
+from stationpulse.llm.storage import stored_by
 from stationpulse.llm.words import slices
 
 MARKER = "▁"
@@ -36,6 +37,8 @@ MARKED_WORD = re.compile(f"{MARKER}*[^{MARKER}]+|{MARKER}+")
 CHUNK_BYTES = 8 << 20
 #: Bytes of text for each part of the word table.
 PART_BYTES = 32 << 20
+#: Buckets of stored chunks: about one for each chunk, up to this number.
+MOST_BUCKETS = 10_000
 #: How hard words and places are compressed: they are most of what a job writes.
 LEVEL = 9
 
@@ -67,10 +70,11 @@ def encode(documents: DataFrame, model_file: str) -> DataFrame:
     kept row by row. The model's file must be readable on every executor.
     """
     rows = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    parts = (rows.select(F.sum(F.octet_length("text"))).first()[0] or 0) // PART_BYTES + 1
-    chunks = stored(rows.mapInArrow(lambda batches: _chunks(batches, model_file, parts),
-                                    "chunk long, part long, words binary, doc_ids array<long>, sizes array<long>, places binary, groups binary"),
-                    "sentencepieces")
+    size = rows.select(F.sum(F.octet_length("text"))).first()[0] or 0
+    parts, buckets = size // PART_BYTES + 1, min(size // CHUNK_BYTES + 1, MOST_BUCKETS)
+    chunks = stored_by(rows.mapInArrow(lambda batches: _chunks(batches, model_file, parts),
+                                       "chunk long, part long, words binary, doc_ids array<long>, sizes array<long>, places binary, groups binary"),
+                       "sentencepieces", "chunk", buckets)
     answers = chunks.where("part is not null").select("chunk", "part", "words").groupBy("part").applyInArrow(
         lambda asked: _word_table(asked, model_file), "chunk long, part long, lengths binary, ids binary")
     return (chunks.where("part is null").select("chunk", "doc_ids", "sizes", "places", "groups").groupBy("chunk")
