@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from stationpulse.functions.times import utc_date
 from stationpulse.operators import quality as q
+from stationpulse.operators.repair import repaired_readings
 from stationpulse.plans.common import readings
 from stationpulse.session import job_dir
 from stationpulse.versions import new_version_dir
@@ -51,6 +52,17 @@ def reading_quarantine_counts(spark: SparkSession, tables_dir: str,
     return quarantine_counts(reading_quarantine(spark, tables_dir, output_dir))
 
 
+def reading_repair(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Mends the town, position and capacity of readings that lack them, and
+    writes every reading with all its columns and the mended values as a new
+    version below ``output_dir``. Returns the mended values read back."""
+    target = new_version_dir(output_dir or os.path.join(job_dir(spark, "reading_repair"), "readings"))
+    repaired = repaired_readings(readings(spark, tables_dir))
+    repaired.write.mode("errorifexists").parquet(target)
+    return (spark.read.schema(repaired.schema).parquet(target)
+            .select("reading_id", "number", "town", "position.lat", "position.lng", "capacity", "mended"))
+
+
 def capacity_mismatch(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Readings with a negative count, or more bikes and free stands than the station's capacity."""
     return q.capacity_mismatch(readings(spark, tables_dir))
