@@ -5,6 +5,8 @@ from __future__ import annotations
 
 from functools import reduce
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -129,27 +131,85 @@ def _pairs(asking: DataFrame, candidates: DataFrame, edge_km: float) -> DataFram
             .select("number", "neighbour", distance.alias("distance_km")))
 
 
-def stations_within(positions: DataFrame, radius_km: float) -> DataFrame:
-    """Pairs of different stations at most ``radius_km`` apart: ``number``,
-    ``neighbour`` and ``distance_km``."""
-    return _pairs(positions, positions, max(radius_km, 1e-3)).where(F.col("distance_km") <= radius_km)
+def nearest_points(asking: np.ndarray, offering: np.ndarray, radius_km: float) -> np.ndarray:
+    """For each row of ``asking`` the index of the nearest row of ``offering``, both
+    x, y and z in km, or -1 if none is within the radius.
+
+    A point looks in touching cubes, which get wider until its nearest neighbour is
+    no further than an edge. The first cubes hold about two points of ``offering``,
+    so the work does not grow with their density."""
+    nearest, best = np.full(len(asking), -1), np.full(len(asking), np.inf)
+    if not len(asking) or not len(offering):
+        return nearest
+    both = np.vstack((asking, offering))
+    low, finest = both.min(axis=0), np.ptp(both, axis=0).max() / 2 ** 19
+    edge = widest = max(radius_km, finest, 1e-6) * (1 + 1e-9)
+
+    def cubes(points: np.ndarray) -> np.ndarray:
+        # Numbers of cubes above each other are consecutive.
+        return (np.floor((points - low) / edge).astype(np.int64) + 1) @ [1 << 40, 1 << 20, 1]
+
+    while edge > 2 * max(finest, 1e-6) and 2 * len(np.unique(cubes(offering))) < len(offering):
+        edge /= 2
+    pending = np.arange(len(asking))
+    while True:
+        own, others = cubes(asking[pending]), cubes(offering)
+        order = np.argsort(others)
+        others = others[order]
+        for column in (x * (1 << 40) + y * (1 << 20) for x in (-1, 0, 1) for y in (-1, 0, 1)):
+            first = np.searchsorted(others, own + column - 1)
+            count = np.searchsorted(others, own + column + 1, "right") - first
+            starts = np.cumsum(count) - count
+            who = np.repeat(pending, count)
+            which = order[np.arange(len(who)) + np.repeat(first - starts, count)]
+            distance = np.sqrt(((asking[who] - offering[which]) ** 2).sum(axis=1))
+            before = best.copy()
+            np.minimum.at(best, who, distance)
+            closer = (distance == best[who]) & (distance < before[who])
+            nearest[who[closer]] = which[closer]
+        if edge >= widest:
+            return np.where(best <= widest, nearest, -1)
+        pending = pending[best[pending] > edge]
+        edge = min(2 * edge, widest)
+
+
+def _nearest_offers(snapshot: pd.DataFrame, radius_km: float) -> pd.DataFrame:
+    """The empty stations of a snapshot, each with the position of the nearest
+    station that has a bike."""
+    empty = snapshot[~snapshot["offers"]]
+    offers = snapshot.loc[snapshot["offers"], ["lat", "lng"]].drop_duplicates().to_numpy()
+
+    def in_space(places: np.ndarray) -> np.ndarray:
+        lat, lng = np.radians(places).T
+        return EARTH_RADIUS_KM * np.column_stack((np.cos(lat) * np.cos(lng), np.cos(lat) * np.sin(lng), np.sin(lat)))
+
+    found = nearest_points(in_space(empty[["lat", "lng"]].to_numpy()), in_space(offers), radius_km)
+    other = np.vstack((offers, [np.nan, np.nan]))[found]
+    return empty[["number", "lat", "lng"]].assign(other_lat=other[:, 0], other_lng=other[:, 1])
 
 
 def empty_station_alternatives(readings: DataFrame, positions: DataFrame, radius_km: float = 0.5) -> DataFrame:
     """For riders at an empty station: how often another station within
     ``radius_km`` had a bike in the same snapshot, and how far the nearest such
     station was on average. One row per station with a position that was ever
-    empty while open."""
+    empty while open.
+
+    Each snapshot's open stations meet in one group, where every empty one looks
+    for its nearest. So no table holds the pairs of neighbours, whose number grows
+    with the square of a town's stations."""
     bikes = decimal_value("available_bikes")
-    series = (station_series(readings, "fetched_at", "status", "available_bikes").where(F.col("status") == "OPEN")
-              .select("number", "snapshot_id", bikes.alias("bikes")))
-    empty = series.where(F.col("bikes") == 0).join(positions.select("number"), "number").select("number", "snapshot_id")
-    offers = series.where(F.col("bikes") >= 1).select(F.col("number").alias("neighbour"), "snapshot_id")
-    nearest = (empty.join(stations_within(positions, radius_km), "number").join(offers, ["snapshot_id", "neighbour"])
-               .groupBy("number", "snapshot_id").agg(F.min("distance_km").alias("distance_km"))
-               .groupBy("number").agg(F.count("*").alias("with_alternative"), F.avg("distance_km").alias("mean_distance_km")))
-    return (empty.groupBy("number").agg(F.count("*").alias("empty_readings")).join(nearest, "number", "left")
-            .select("number", "empty_readings", F.coalesce("with_alternative", F.lit(0)).cast("long").alias("with_alternative"), "mean_distance_km"))
+    open_stations = (station_series(readings, "fetched_at", "status", "available_bikes")
+                     .where((F.col("status") == "OPEN") & ((bikes == 0) | (bikes >= 1)))
+                     .select("number", "snapshot_id", (bikes >= 1).alias("offers"))
+                     .join(positions.select("number", "lat", "lng"), "number"))
+    found = open_stations.groupBy("snapshot_id").applyInPandas(
+        lambda snapshot: _nearest_offers(snapshot, radius_km),
+        "number string, lat double, lng double, other_lat double, other_lng double")
+    away = haversine_km(F.col("lat"), F.col("lng"), F.col("other_lat"), F.col("other_lng"))
+    distance = F.when(F.col("other_lat").isNotNull() & (away <= radius_km), away)
+    return (found.select("number", distance.alias("distance_km")).groupBy("number")
+            .agg(F.count("*").alias("empty_readings"), F.count("distance_km").alias("with_alternative"),
+                 F.avg("distance_km").alias("mean_distance_km")))
 
 
 def station_grid_density(readings: DataFrame, positions: DataFrame) -> DataFrame:

@@ -6,6 +6,9 @@ import random
 import numpy as np
 
 from stationpulse.operators import spatial as sp
+from stationpulse.sources.readings import READINGS_SCHEMA
+
+from tests.test_streaming import r
 
 R = 6371.0088
 
@@ -41,6 +44,26 @@ def test_nearest_matches_brute_force(spark):
     assert all(math.isclose(g[3], w[3], abs_tol=1e-9) for g, w in zip(got, want))
 
 
+def test_alternatives_in_a_crowded_town_match_brute_force_without_pairs(spark):
+    random.seed(5)
+    places = {f"S{i:03d}": (45.7 + random.random() * 0.02, 4.8 + random.random() * 0.02) for i in range(150)}
+    places |= {"S900": (45.71, 4.81), "S901": (45.71, 4.81), "S950": (48.85, 2.35)}
+    bikes = {(n, t): random.choice([0, 0, 0, 0, 2]) for n in places for t in range(4)}
+    rows = [r(i, n, t, bikes=str(b)) for i, ((n, t), b) in enumerate(bikes.items())]
+    positions = spark.createDataFrame([(n, *p) for n, p in places.items()], "number string, lat double, lng double")
+    result = sp.empty_station_alternatives(spark.createDataFrame(rows, READINGS_SCHEMA), positions, radius_km=0.3)
+    # Only positions are joined: pairs of neighbours grow with the square of a town's stations.
+    assert result._jdf.queryExecution().optimizedPlan().toString().count("Join") == 1
+    got = {x.number: (x.empty_readings, x.with_alternative, x.mean_distance_km) for x in result.collect()}
+    assert set(got) == {n for (n, _), b in bikes.items() if b == 0}
+    for n, (empty, found, mean) in got.items():
+        times = [t for t in range(4) if bikes[n, t] == 0]
+        nearest = [min(hav(places[n], places[m]) for m in places if bikes[m, t]) for t in times]
+        near = [d for d in nearest if d <= 0.3]
+        assert (empty, found) == (len(times), len(near))
+        assert mean is None if not near else math.isclose(mean, sum(near) / len(near), abs_tol=1e-9)
+
+
 def test_kmeans_matches_lloyd(spark):
     rng = np.random.default_rng(3)
     pts = [(f"{i:03d}", float(x), float(y)) for i, (x, y) in enumerate(rng.normal(size=(80, 2)))]
