@@ -14,12 +14,25 @@ from stationpulse.plans.common import readings
 from stationpulse.session import job_dir
 from stationpulse.versions import new_version_dir
 
+#: Parts into which the readings of a day are dealt for validation.
+DAY_SLICES = 16
+
 
 def reading_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per raw text column: rows, nulls, 'None', empty, padded and distinct values."""
     return q.reading_quality_report(readings(spark, tables_dir))
 
 
+def validated_by_day(readings_df: DataFrame) -> DataFrame:
+    """Distinct readings with their quarantine reason, outcome and fetch day. Copies
+    of a reading share day and slice, so one shuffle both finds them and brings the
+    rows of a day together, which are then written as few files."""
+    dealt = (readings_df.withColumn("day", utc_date("fetched_at"))
+             .withColumn("slice", F.pmod(F.hash("reading_id"), F.lit(DAY_SLICES))).repartition("day", "slice"))
+    outcome = F.when(F.col("reason").isNull(), "clean").otherwise("quarantine")
+    return q.validated_readings(dealt).drop("slice").withColumn("outcome", outcome)
+
+
 def reading_quarantine(spark: SparkSession, tables_dir: str,
                        output_dir: str | None = None) -> DataFrame:
     """Validates every distinct reading and writes them once, as a new version
@@ -28,13 +41,8 @@ def reading_quarantine(spark: SparkSession, tables_dir: str,
     partition keeps all columns and the reason. Returns the quarantined
     readings read back from storage."""
     target = new_version_dir(output_dir or os.path.join(job_dir(spark, "reading_quarantine"), "readings"))
-    validated = (q.validated_readings(readings(spark, tables_dir))
-                 .withColumn("outcome", F.when(F.col("reason").isNull(), "clean")
-                             .otherwise("quarantine"))
-                 .withColumn("day", utc_date("fetched_at")))
-    # Rows of one outcome and day come together, so they are written as few files.
-    (validated.hint("rebalance", "outcome", "day").write.mode("errorifexists")
-     .partitionBy("outcome", "day").parquet(target))
+    validated = validated_by_day(readings(spark, tables_dir))
+    validated.write.mode("errorifexists").partitionBy("outcome", "day").parquet(target)
     stored = spark.read.schema(validated.schema).parquet(target)
     return (stored.where(F.col("outcome") == "quarantine")
             .select("reading_id", "number", "reason"))
