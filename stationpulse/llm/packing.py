@@ -37,19 +37,24 @@ END_ID = 0
 
 
 @lru_cache(maxsize=1)
-def _encoders(folder: str) -> tuple[tiktoken.Encoding, Tokenizer]:
+def _fast_tokenizer(folder: str) -> tiktoken.Encoding:
     with open(os.path.join(folder, "byte_bpe_50k.tiktoken"), "rb") as file:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, file)}
-    return (tiktoken.Encoding("byte_bpe_50k", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={}),
-            Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json")))
+    return tiktoken.Encoding("byte_bpe_50k", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+
+
+@lru_cache(maxsize=1)
+def full_tokenizer(folder: str) -> Tokenizer:
+    """The slower tokenizer. It takes three times the memory of the fast one, in each
+    Python worker, so only a text that needs it loads it."""
+    return Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
 
 
 def token_ids(text: str, tokenizer_dir: str) -> array:
     """The ids of ``byte_bpe_50k.json`` for a text, without special tokens added."""
-    fast, full = _encoders(tokenizer_dir)
     if SPECIAL in text or len(text) >= LONGEST_SPACE and _LONG_SPACE.search(text):
-        return array("I", full.encode(text, add_special_tokens=False).ids)
-    return array("I", fast.encode_ordinary(text))
+        return array("I", full_tokenizer(tokenizer_dir).encode(text, add_special_tokens=False).ids)
+    return array("I", _fast_tokenizer(tokenizer_dir).encode_ordinary(text))
 
 
 def token_pieces(documents: DataFrame, tokenizer_dir: str, length: int = 2048) -> DataFrame:

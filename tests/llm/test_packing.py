@@ -5,7 +5,7 @@ from collections import defaultdict
 import numpy as np
 from tokenizers import Tokenizer
 
-from stationpulse.llm.packing import best_fit, pack, token_ids, token_pieces
+from stationpulse.llm.packing import best_fit, full_tokenizer, pack, token_ids, token_pieces
 
 TOKENIZER_DIR = os.environ.get("TOKENIZER_DIR", "")
 
@@ -84,3 +84,11 @@ def test_all_columns_of_pieces_are_kept(spark):
     packed = pack(pieces, length=8).collect()
     assert sorted(r[:4] for r in packed) == [(3, "d", "e", "f"), (5, "a", "b", "c")]
     assert sorted((r.sequence_id, r.offset) for r in packed) == [(0, 0), (0, 5)]
+
+
+def test_the_slower_tokenizer_is_loaded_only_for_texts_that_need_it():
+    full_tokenizer.cache_clear()
+    token_ids("An ordinary sentence, made up for the test.", TOKENIZER_DIR)
+    assert full_tokenizer.cache_info().currsize == 0
+    token_ids("Made up, with <|endoftext|> inside.", TOKENIZER_DIR)
+    assert full_tokenizer.cache_info().currsize == 1
