@@ -7,14 +7,18 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stationpulse.functions.numbers import decimal_value
-from stationpulse.sources.readings import distinct_readings
+from stationpulse.sources.readings import distinct_readings, distinct_wide_readings
 
 
-def _town_spellings(rows: DataFrame) -> DataFrame:
-    """The most frequent spelling of each town, ties to the smaller one. Towns
-    that differ only by case are one."""
-    return (rows.where("spelling is not null").groupBy("folded", "spelling").count()
-            .groupBy("folded").agg(F.min(F.struct(-F.col("count"), "spelling")).getField("spelling").alias("town")))
+def _town_names(readings: DataFrame) -> DataFrame:
+    """The town that each ``commune`` means, under its most frequent spelling, ties
+    to the smaller one. Towns that differ only by case are one."""
+    trimmed = F.regexp_replace("commune", r"^\s+|\s+$", "")
+    spellings = (distinct_readings(readings, "commune").groupBy("commune").count()
+                 .withColumn("spelling", trimmed).where("spelling != ''").withColumn("folded", F.upper("spelling"))
+                 .withColumn("readings", F.sum("count").over(Window.partitionBy("folded", "spelling"))))
+    most = F.min(F.struct(-F.col("readings"), "spelling")).over(Window.partitionBy("folded"))
+    return spellings.select("commune", most.getField("spelling").alias("town"))
 
 
 def repaired_readings(readings: DataFrame) -> DataFrame:
@@ -25,15 +29,14 @@ def repaired_readings(readings: DataFrame) -> DataFrame:
     last earlier reading of its station that has it, else from the first later one;
     it is null if there is none. ``mended`` tells whether anything came from another
     reading or the town is written otherwise."""
-    trimmed = F.regexp_replace("commune", r"^\s+|\s+$", "")
-    spelling = F.when(trimmed != "", trimmed)
-    lat, lng, stands = decimal_value("lat"), decimal_value("lng"), decimal_value("bike_stands")
+    lat, lng, stands = (F.col(f"_{name}") for name in ("lat", "lng", "bike_stands"))
     placed = lat.isNotNull() & lng.isNotNull() & ((lat != 0) | (lng != 0))
-    towns = _town_spellings(distinct_readings(readings, spelling.alias("spelling"), F.upper(spelling).alias("folded")))
-    rows = (distinct_readings(readings, *readings.columns).withColumn("folded", F.upper(spelling))
-            .join(towns, "folded", "left").drop("folded")
+    rows = (distinct_wide_readings(readings, *readings.columns)
+            .join(F.broadcast(_town_names(readings)), "commune", "left")
+            .withColumns({f"_{name}": decimal_value(name) for name in ("lat", "lng", "bike_stands")})
             .withColumn("position", F.when(placed, F.struct(lat.alias("lat"), lng.alias("lng"))))
-            .withColumn("capacity", F.when(stands >= 0, stands)))
+            .withColumn("capacity", F.when(stands >= 0, stands))
+            .drop("_lat", "_lng", "_bike_stands"))
     in_time = Window.partitionBy("number").orderBy("fetched_at", "reading_id")
     until_now = in_time.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     all_times = in_time.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
