@@ -42,9 +42,16 @@ def catalog_as_of(catalog: DataFrame, at: Column, columns: list[str] = VERSION_C
 
 def latest_readings(readings: DataFrame, *columns: str) -> DataFrame:
     """Each station's latest reading: greatest fetched_at, then received_at,
-    then reading_id, as one aggregate over an ordering struct."""
+    then reading_id.
+
+    An aggregate over whole rows sorts all that a task reads, so only readings of
+    a station's latest fetch enter it. Those times, one for each station, go to
+    every task."""
+    newest = readings.groupBy(F.col("number").alias("_number")).agg(F.max("fetched_at").alias("_newest"))
+    at_newest = F.col("number").eqNullSafe(F.col("_number")) & F.col("fetched_at").eqNullSafe(F.col("_newest"))
     packed = F.struct("fetched_at", "received_at", "reading_id", *columns)
-    return readings.groupBy("number").agg(F.max(packed).alias("r")).select("number", "r.*")
+    return (readings.join(F.broadcast(newest), at_newest, "left_semi")
+            .groupBy("number").agg(F.max(packed).alias("r")).select("number", "r.*"))
 
 
 def _text6(c: Column) -> Column:

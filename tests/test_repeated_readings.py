@@ -5,6 +5,7 @@ import datetime as dt
 
 import pytest
 
+from stationpulse.operators.catalog import latest_readings
 from stationpulse.sources import readings as source
 
 NOON = dt.datetime(2026, 3, 2, 12, tzinfo=dt.timezone.utc)
@@ -28,3 +29,10 @@ def test_each_reading_once_whatever_shares_a_bit(spark, scratch, monkeypatch, bi
     assert single | {r.reading_id for r in others.collect()} == set(range(200))
     wide = source.distinct_wide_readings(readings, *readings.columns)
     assert sorted(wide.collect()) == sorted(readings.distinct().collect())
+
+
+def test_only_latest_readings_enter_the_aggregate_over_whole_rows(spark, scratch):
+    readings = _readings(spark, scratch, [*range(20), 19])
+    latest = latest_readings(readings, "available_bikes")
+    assert "LeftSemi" in latest._jdf.queryExecution().executedPlan().toString()
+    assert sorted((r.number, r.available_bikes) for r in latest.collect()) == [("0", "16"), ("1", "17"), ("2", "18"), ("3", "19")]
