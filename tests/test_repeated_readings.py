@@ -31,6 +31,13 @@ def test_each_reading_once_whatever_shares_a_bit(spark, scratch, monkeypatch, bi
     assert sorted(wide.collect()) == sorted(readings.distinct().collect())
 
 
+def test_ids_already_stored_count_as_repeated(spark, scratch):
+    readings = _readings(spark, scratch, range(20))
+    once, others = source.split_repeated(readings, readings.where("reading_id < 5"))
+    assert sorted(r.reading_id for r in others.collect()) == [0, 1, 2, 3, 4]
+    assert once.count() == 15
+
+
 def test_only_latest_readings_enter_the_aggregate_over_whole_rows(spark, scratch):
     readings = _readings(spark, scratch, [*range(20), 19])
     latest = latest_readings(readings, "available_bikes")
