@@ -17,8 +17,10 @@ from stationpulse.functions.numbers import decimal_value
 from stationpulse.functions.ratios import open_only_ratio
 from stationpulse.sources.readings import station_series
 
-#: Stations of a block, and snapshots that a task multiplies at a time.
-BLOCK_STATIONS = 100
+#: Stations and readings of a block, and snapshots that a task multiplies at a
+#: time. A series is copied once for each block of its town, so blocks are large.
+BLOCK_STATIONS = 500
+BLOCK_READINGS = 1_000_000
 SLICE_SNAPSHOTS = 4096
 #: Correlations that agree in so many decimals are a tie.
 DECIMALS = 12
@@ -33,10 +35,12 @@ def station_similarity(readings: DataFrame, positions: DataFrame, best: int = 5,
     left out. Ties go to the smaller number."""
     ratio = open_only_ratio(F.col("status"), decimal_value("available_bikes"), decimal_value("available_bike_stands"))
     series = (station_series(readings, "fetched_at", "status", "available_bikes", "available_bike_stands")
-              .groupBy("number").agg(F.collect_list(F.struct("snapshot_id", ratio.alias("ratio"))).alias("series")))
+              .groupBy("number").agg(F.collect_list(F.struct("snapshot_id", ratio.alias("ratio"))).alias("series"))
+              .select("number", F.col("series.snapshot_id").alias("snapshots"), F.col("series.ratio").alias("ratios")))
 
-    towns = positions.where(F.col("commune").isNotNull()).select("number", F.col("commune").alias("town"))
-    blocks = towns.groupBy("town").agg(F.ceil(F.count("*") / BLOCK_STATIONS).cast("int").alias("blocks"))
+    towns = positions.where(F.col("commune").isNotNull()).select("number", F.col("commune").alias("town"), "readings")
+    needed = F.greatest(F.count("*") / BLOCK_STATIONS, F.sum("readings") / BLOCK_READINGS)
+    blocks = towns.groupBy("town").agg(F.ceil(needed).cast("int").alias("blocks"))
     dealt = (towns.join(blocks, "town").withColumn("own", F.pmod(F.xxhash64("number"), "blocks").cast("int"))
              .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
              .select("number", "town", "own", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j")))
@@ -54,8 +58,7 @@ def correlate(stations: pd.DataFrame, best: int, min_common: int) -> pd.DataFram
     numbers = stations["number"].to_numpy()
     left = np.flatnonzero(stations["own"] == stations["i"])
     right = left if one_block else np.flatnonzero(stations["own"] == stations["j"])
-    ids = [np.array([r["snapshot_id"] for r in series]) for series in stations["series"]]
-    ratios = [np.array([r["ratio"] for r in series]) for series in stations["series"]]
+    ids, ratios = list(stations["snapshots"]), list(stations["ratios"])
     snapshots = np.unique(np.concatenate(ids))
 
     n, x, y, xx, yy, xy = np.zeros((6, len(left), len(right)))
@@ -80,7 +83,8 @@ def correlate(stations: pd.DataFrame, best: int, min_common: int) -> pd.DataFram
     result = []
     for own, others, matrix in ((left, right, correlation), *(() if one_block else ((right, left, correlation.T),))):
         for i, row in zip(own, matrix):
-            partners = np.flatnonzero(np.isfinite(row))
+            least = np.partition(row, -best)[-best] if len(row) > best else -np.inf
+            partners = np.flatnonzero(np.isfinite(row) & (row >= least - 10.0 ** (1 - DECIMALS)))
             order = sorted(partners, key=lambda j: (-round(row[j], DECIMALS), numbers[others[j]]))[:best]
             common = n if own is left else n.T
             result += [(numbers[i], numbers[others[j]], row[j], int(common[np.flatnonzero(own == i)[0], j])) for j in order]

@@ -36,3 +36,15 @@ def test_blocks_find_what_all_pairs_find(spark, monkeypatch):
             expected[f"S{i}", rank] = (other, common, -r)
     actual = {(r.number, r["rank"]): (r.other, r.common, round(r.correlation, 10)) for r in similarity.station_similarity(readings, positions).collect()}
     assert actual == expected
+
+
+def test_blocks_are_as_small_as_their_readings_require(spark, monkeypatch):
+    random, names = np.random.default_rng(3), READINGS_SCHEMA.names
+    rows = [{"reading_id": 100 * i + s, "snapshot_id": s, "fetched_at": dt.datetime(2026, 3, 2) + dt.timedelta(minutes=s), "number": f"S{i}",
+             "status": "OPEN", "available_bikes": str(random.integers(0, 9)), "available_bike_stands": "5"} for i in range(12) for s in range(60)]
+    readings = spark.createDataFrame([tuple(r.get(n) for n in names) for r in rows], READINGS_SCHEMA)
+    positions = spark.createDataFrame([(f"S{i}", "A", 60) for i in range(12)], "number string, commune string, readings long")
+    found = lambda: sorted((r.number, r["rank"], r.other, round(r.correlation, 10)) for r in similarity.station_similarity(readings, positions).collect())
+    one_block = found()
+    monkeypatch.setattr(similarity, "BLOCK_READINGS", 200)
+    assert len(one_block) == 60 and found() == one_block
