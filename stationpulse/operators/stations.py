@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stationpulse.functions.numbers import decimal_value
-from stationpulse.sources.readings import STATION_FIELDS, distinct_readings
+from stationpulse.sources.readings import STATION_FIELDS, distinct_readings, distinct_wide_readings
 
 STATIONS_VIEW = "stations"
 
@@ -68,7 +68,7 @@ def filter_town(readings: DataFrame, town: str | None) -> DataFrame:
 def stations_typed(readings: DataFrame) -> DataFrame:
     """The typed station table: one row per reading, ``town`` renamed from
     ``commune``, counts and coordinates as doubles (null when unusable)."""
-    return distinct_readings(
+    return distinct_wide_readings(
         readings,
         "status",
         F.col("commune").alias("town"),

@@ -6,6 +6,7 @@ import datetime as dt
 import pytest
 
 from stationpulse.operators.catalog import latest_readings
+from stationpulse.operators.stations import stations_typed
 from stationpulse.sources import readings as source
 
 NOON = dt.datetime(2026, 3, 2, 12, tzinfo=dt.timezone.utc)
@@ -19,6 +20,13 @@ def _readings(spark, folder, ids, **values):
     return source.read_readings(spark, f"{folder}/readings")
 
 
+def _shuffled_columns(df):
+    """The columns of each shuffle, as the plan lists them."""
+    plan = df._jdf.queryExecution().explainString(df.sparkSession._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted"))
+    blocks = plan.split("\n\n")
+    return [b for b in blocks if ") Exchange" in b.split("\n")[0]]
+
+
 @pytest.mark.parametrize("bits", [64, 1 << 26])
 def test_each_reading_once_whatever_shares_a_bit(spark, scratch, monkeypatch, bits):
     monkeypatch.setattr(source, "FILTER_BITS", bits)
@@ -38,6 +46,13 @@ def test_ids_already_stored_count_as_repeated(spark, scratch):
     assert once.count() == 15
 
 
+def test_typed_stations_shuffle_only_ids_and_copies(spark, scratch):
+    typed = stations_typed(_readings(spark, scratch, [*range(20), 3, 3]))
+    wide = [b for b in _shuffled_columns(typed) if "address" in b]
+    assert len(wide) == 1 and "LeftSemi" in typed._jdf.queryExecution().executedPlan().toString()
+    assert sorted(r.reading_id for r in typed.collect()) == list(range(20))
+
+
 def test_only_latest_readings_enter_the_aggregate_over_whole_rows(spark, scratch):
     readings = _readings(spark, scratch, [*range(20), 19])
     latest = latest_readings(readings, "available_bikes")
