@@ -11,7 +11,7 @@ from stationpulse.functions.times import utc_date
 from stationpulse.operators import quality as q
 from stationpulse.operators.repair import repaired_readings
 from stationpulse.plans.common import readings
-from stationpulse.session import job_dir
+from stationpulse.session import job_dir, unsorted_partitions
 from stationpulse.versions import new_version_dir
 
 #: Parts into which the readings of a day are dealt for validation.
@@ -42,7 +42,8 @@ def reading_quarantine(spark: SparkSession, tables_dir: str,
     readings read back from storage."""
     target = new_version_dir(output_dir or os.path.join(job_dir(spark, "reading_quarantine"), "readings"))
     validated = validated_by_day(readings(spark, tables_dir))
-    validated.write.mode("errorifexists").partitionBy("outcome", "day").parquet(target)
+    with unsorted_partitions(spark):
+        validated.write.mode("errorifexists").partitionBy("outcome", "day").parquet(target)
     stored = spark.read.schema(validated.schema).parquet(target)
     return (stored.where(F.col("outcome") == "quarantine")
             .select("reading_id", "number", "reason"))

@@ -7,6 +7,7 @@ import pytest
 
 from stationpulse.operators.catalog import latest_readings
 from stationpulse.operators.stations import stations_typed
+from stationpulse.session import unsorted_partitions
 from stationpulse.sources import readings as source
 
 NOON = dt.datetime(2026, 3, 2, 12, tzinfo=dt.timezone.utc)
@@ -58,3 +59,14 @@ def test_only_latest_readings_enter_the_aggregate_over_whole_rows(spark, scratch
     latest = latest_readings(readings, "available_bikes")
     assert "LeftSemi" in latest._jdf.queryExecution().executedPlan().toString()
     assert sorted((r.number, r.available_bikes) for r in latest.collect()) == [("0", "16"), ("1", "17"), ("2", "18"), ("3", "19")]
+
+
+def test_tables_partitioned_by_few_values_are_written_unsorted(spark, scratch):
+    key = "spark.sql.maxConcurrentOutputFileWriters"
+    before = spark.conf.get(key)
+    with pytest.raises(ZeroDivisionError), unsorted_partitions(spark, 3):
+        assert spark.conf.get(key) == "3"
+        spark.range(100).selectExpr("id", "id % 7 as part").write.partitionBy("part").parquet(f"{scratch}/table")
+        1 / 0
+    assert spark.conf.get(key) == before
+    assert sorted(tuple(r) for r in spark.read.parquet(f"{scratch}/table").select("id", "part").collect()) == [(i, i % 7) for i in range(100)]
