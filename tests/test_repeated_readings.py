@@ -5,10 +5,11 @@ import datetime as dt
 
 import pytest
 
-from stationpulse.operators.catalog import latest_readings
+from stationpulse.operators.catalog import catalog_drift, latest_readings
 from stationpulse.operators.stations import stations_typed
 from stationpulse.session import unsorted_partitions
 from stationpulse.sources import readings as source
+from stationpulse.sources.catalog import CATALOG_SCHEMA
 
 NOON = dt.datetime(2026, 3, 2, 12, tzinfo=dt.timezone.utc)
 
@@ -70,3 +71,14 @@ def test_tables_partitioned_by_few_values_are_written_unsorted(spark, scratch):
         1 / 0
     assert spark.conf.get(key) == before
     assert sorted(tuple(r) for r in spark.read.parquet(f"{scratch}/table").select("id", "part").collect()) == [(i, i % 7) for i in range(100)]
+
+
+def test_the_last_received_reading_of_the_latest_fetch_is_compared_with_the_register(spark, scratch):
+    early = _readings(spark, f"{scratch}/early", [8], number="1", name="Old", fetched_at=NOON, received_at=NOON + dt.timedelta(hours=9))
+    first = _readings(spark, f"{scratch}/first", [7], number="1", name="Wrong", fetched_at=NOON + dt.timedelta(hours=1))
+    last = _readings(spark, f"{scratch}/last", [5, 5], number="1", name="New", fetched_at=NOON + dt.timedelta(hours=1), received_at=NOON + dt.timedelta(hours=2))
+    version = {"version_id": 1, "number": "1", "name": "Old", "address": "a", "commune": "Lyon", "valid_from": NOON}
+    register = spark.createDataFrame([tuple(version.get(f) for f in CATALOG_SCHEMA.names)], CATALOG_SCHEMA)
+    drift = catalog_drift(early.unionByName(first).unionByName(last), register)
+    assert [tuple(r) for r in drift.collect()] == [("1", "name", "Old", "New")]
+    assert "LeftSemi" in drift._jdf.queryExecution().executedPlan().toString()
