@@ -5,6 +5,7 @@ import datetime as dt
 
 import pytest
 
+from stationpulse.operators.archive import snapshot_documents
 from stationpulse.operators.catalog import catalog_drift, latest_readings
 from stationpulse.operators.stations import stations_typed
 from stationpulse.session import unsorted_partitions
@@ -55,6 +56,13 @@ def test_typed_stations_shuffle_only_ids_and_copies(spark, scratch):
     assert sorted(r.reading_id for r in typed.collect()) == list(range(20))
 
 
+def test_snapshots_are_put_together_in_one_shuffle(spark, scratch):
+    documents = snapshot_documents(_readings(spark, scratch, [*range(20), 3, 3]))
+    assert len(_shuffled_columns(documents)) == 1
+    assert {r.snapshot_id: [v.available_bikes for v in r["values"]] for r in documents.collect()} == {
+        s: [str(i) for i in range(3 * s, min(3 * s + 3, 20))] for s in range(7)}
+
+
 def test_only_latest_readings_enter_the_aggregate_over_whole_rows(spark, scratch):
     readings = _readings(spark, scratch, [*range(20), 19])
     latest = latest_readings(readings, "available_bikes")
