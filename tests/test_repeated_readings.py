@@ -7,6 +7,7 @@ import pytest
 
 from stationpulse.operators.archive import snapshot_documents
 from stationpulse.operators.catalog import catalog_drift, latest_readings
+from stationpulse.operators.reports import station_summaries
 from stationpulse.operators.stations import stations_typed
 from stationpulse.session import unsorted_partitions
 from stationpulse.sources import readings as source
@@ -63,6 +64,13 @@ def test_snapshots_are_put_together_in_one_shuffle(spark, scratch):
         s: [str(i) for i in range(3 * s, min(3 * s + 3, 20))] for s in range(7)}
 
 
+def test_summaries_shuffle_only_ids_positions_and_copies(spark, scratch):
+    summaries = station_summaries(_readings(spark, scratch, [*range(20), 3, 3], lat="45.5", lng="4.5"))
+    wide = [b for b in _shuffled_columns(summaries) if "address" in b]
+    assert len(wide) == 1 and "LeftSemi" in summaries._jdf.queryExecution().executedPlan().toString()
+    assert sorted(r.reading_id for r in summaries.collect()) == list(range(20))
+
+
 def test_only_latest_readings_enter_the_aggregate_over_whole_rows(spark, scratch):
     readings = _readings(spark, scratch, [*range(20), 19])
     latest = latest_readings(readings, "available_bikes")
